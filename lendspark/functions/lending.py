@@ -99,7 +99,7 @@ class Scorecard:
         age: Column,
         employment_type: Column,
     ) -> Column:
-        """Default probability as a double; NULL for an unknown category or a missing score."""
+        """Default probability as an exact decimal; NULL for an unknown category or a missing score."""
         annual = F.greatest(monthly_income.cast("decimal(38,0)") * 12, F.lit(1).cast("decimal(38,0)"))
         amount = loan_amount.cast("decimal(38,0)")
         lev = None
@@ -126,7 +126,7 @@ class Scorecard:
         p = p + emp.otherwise(_d(0))
         clamped = F.when(p < _d(self.floor), _d(self.floor)).when(p > _d(self.cap), _d(self.cap)).otherwise(p)
         known = weight.isNotNull() & credit_score.isNotNull()
-        return F.when(known, clamped).cast("double")
+        return F.when(known, clamped)
 
 
 DEFAULT_SCORECARD = Scorecard()

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from lendspark.schema import MISSED
 
 _UNB = Window.unboundedPreceding
+# Helper columns of the scan, dropped from its output.
+_INTERNAL = ("_x", "_s", "_m", "_me", "_blk", "_ls", "_lm", "_lme", "_off", "_pmin")
 
 
 def miss_step(status: Column) -> Column:
@@ -67,7 +69,7 @@ def decaying_streak(
     zero = F.lit(0)
     out = x.withColumn("missed_streak", (s - F.least(zero, m)).cast("int"))
     out = out.withColumn("prior_streak", ((s - F.col("_x")) - F.least(zero, F.coalesce(me, zero))).cast("int"))
-    return out.drop(*[c for c in out.columns if c.startswith("_")])
+    return out.drop(*_INTERNAL)
 
 
 def last_record_streak(

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.plans import analyses as A
+from lendspark.plans import rules as R
 from lendspark.sources.portfolio import load_portfolio
 
 
@@ -94,3 +95,55 @@ def loan_status_breakdown(spark: SparkSession, location: str) -> DataFrame:
 def category_default_counts(spark: SparkSession, location: str) -> DataFrame:
     """Loans and defaults per category."""
     return A.category_default_counts(load_portfolio(spark, location).loans)
+
+
+# Lending rules ---------------------------------------------------------------
+
+
+def default_probability(spark: SparkSession, location: str) -> DataFrame:
+    """Scorecard default probability per loan."""
+    p = load_portfolio(spark, location)
+    return R.default_probability(p.loans, p.customers)
+
+
+def flat_rate_emi(spark: SparkSession, location: str) -> DataFrame:
+    """Flat-interest monthly instalment per loan."""
+    return R.flat_rate_emi(load_portfolio(spark, location).loans)
+
+
+def loan_seasoning(spark: SparkSession, location: str) -> DataFrame:
+    """Thirty-day periods run per loan at the reporting date."""
+    return R.loan_seasoning(load_portfolio(spark, location).loans)
+
+
+def loan_lifecycle(spark: SparkSession, location: str) -> DataFrame:
+    """Derived status and instalments due per loan at the reporting date."""
+    p = load_portfolio(spark, location)
+    return R.loan_lifecycle(p.loans, p.payments)
+
+
+def repayment_schedule(spark: SparkSession, location: str) -> DataFrame:
+    """Instalment schedule of every loan up to the reporting date."""
+    return R.repayment_schedule(load_portfolio(spark, location).loans)
+
+
+def classify_payments(spark: SparkSession, location: str) -> DataFrame:
+    """Status and days late implied by each record's dates."""
+    return R.classify_payments(load_portfolio(spark, location).payments)
+
+
+def missed_streak(spark: SparkSession, location: str) -> DataFrame:
+    """Decaying miss counter after every current record."""
+    return R.missed_streak(load_portfolio(spark, location).payments)
+
+
+def miss_probability(spark: SparkSession, location: str) -> DataFrame:
+    """Modelled miss chance of each current record of a scored loan."""
+    p = load_portfolio(spark, location)
+    return R.miss_probability(p.loans, p.customers, p.payments)
+
+
+def projected_missed_instalments(spark: SparkSession, location: str) -> DataFrame:
+    """Expected future misses of each active loan."""
+    p = load_portfolio(spark, location)
+    return R.projected_missed_instalments(p.loans, p.payments)
