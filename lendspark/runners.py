@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.plans import analyses as A
+from lendspark.plans import quality as Q
 from lendspark.plans import rules as R
 from lendspark.sources.portfolio import load_portfolio
 
@@ -147,3 +148,64 @@ def projected_missed_instalments(spark: SparkSession, location: str) -> DataFram
     """Expected future misses of each active loan."""
     p = load_portfolio(spark, location)
     return R.projected_missed_instalments(p.loans, p.payments)
+
+
+# Data quality ----------------------------------------------------------------
+
+
+def duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Primary-key values stored more than once."""
+    p = load_portfolio(spark, location)
+    return Q.duplicate_keys(p.customers, p.loans, p.payments)
+
+
+def orphan_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Loans without a customer and records without a loan, per missing id."""
+    p = load_portfolio(spark, location)
+    return Q.orphan_rows(p.customers, p.loans, p.payments)
+
+
+def null_violations(spark: SparkSession, location: str) -> DataFrame:
+    """NULL counts of the columns declared NOT NULL."""
+    p = load_portfolio(spark, location)
+    return Q.null_violations(p.customers, p.loans, p.payments)
+
+
+def domain_violations(spark: SparkSession, location: str) -> DataFrame:
+    """Violations of the book's value ranges and product rules."""
+    p = load_portfolio(spark, location)
+    return Q.domain_violations(p.customers, p.loans, p.payments, p.products)
+
+
+def payment_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """Instalment numbers missing from each loan's history."""
+    p = load_portfolio(spark, location)
+    return Q.payment_gaps(p.loans, p.payments)
+
+
+def emi_amount_mismatch(spark: SparkSession, location: str) -> DataFrame:
+    """Instalment amounts that disagree with the formula or with their loan."""
+    p = load_portfolio(spark, location)
+    return Q.emi_amount_mismatch(p.loans, p.payments)
+
+
+def payment_status_consistency(spark: SparkSession, location: str) -> DataFrame:
+    """Records whose status or lateness disagree with their dates."""
+    return Q.payment_status_consistency(load_portfolio(spark, location).payments)
+
+
+def loan_status_consistency(spark: SparkSession, location: str) -> DataFrame:
+    """Loans whose status contradicts tenure, seasoning or history."""
+    p = load_portfolio(spark, location)
+    return Q.loan_status_consistency(p.loans, p.payments)
+
+
+def repeated_payment_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Feed rows loaded more than once as exact copies."""
+    return Q.repeated_payment_rows(load_portfolio(spark, location).payments)
+
+
+def label_variants(spark: SparkSession, location: str) -> DataFrame:
+    """City and category labels differing only in case or blanks."""
+    p = load_portfolio(spark, location)
+    return Q.label_variants(p.customers, p.loans)
