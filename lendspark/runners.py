@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.plans import analyses as A
 from lendspark.plans import quality as Q
+from lendspark.plans import reports as P
 from lendspark.plans import rules as R
 from lendspark.sources.portfolio import load_portfolio
 
@@ -209,3 +210,86 @@ def label_variants(spark: SparkSession, location: str) -> DataFrame:
     """City and category labels differing only in case or blanks."""
     p = load_portfolio(spark, location)
     return Q.label_variants(p.customers, p.loans)
+
+
+# Portfolio reports -----------------------------------------------------------
+
+
+def days_late_distribution(spark: SparkSession, location: str) -> DataFrame:
+    """Late payments per number of days late, with shares."""
+    p = load_portfolio(spark, location)
+    return P.days_late_distribution(p.loans, p.payments)
+
+
+def scheduled_instalment_cashflow(spark: SparkSession, location: str) -> DataFrame:
+    """Instalments scheduled per calendar month over active loans' tenures."""
+    return P.scheduled_instalment_cashflow(load_portfolio(spark, location).loans)
+
+
+def months_to_default_distribution(spark: SparkSession, location: str) -> DataFrame:
+    """Instalments run before default, per category."""
+    p = load_portfolio(spark, location)
+    return P.months_to_default_distribution(p.loans, p.payments)
+
+
+def late_arrival_report(spark: SparkSession, location: str) -> DataFrame:
+    """Feed records arriving long after their event, per load month."""
+    return P.late_arrival_report(load_portfolio(spark, location).payments)
+
+
+def vintage_default_curve(spark: SparkSession, location: str) -> DataFrame:
+    """Cumulative default rate per disbursal-quarter cohort by months on book."""
+    p = load_portfolio(spark, location)
+    return P.vintage_default_curve(p.loans, p.payments)
+
+
+def loan_payment_features(spark: SparkSession, location: str) -> DataFrame:
+    """One row of repayment behaviour per loan."""
+    p = load_portfolio(spark, location)
+    return P.loan_payment_features(p.loans, p.payments)
+
+
+def customer_exposure_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Loans by status, principal and running instalments per borrower."""
+    p = load_portfolio(spark, location)
+    return P.customer_exposure_summary(p.customers, p.loans)
+
+
+def repeat_defaulters(spark: SparkSession, location: str) -> DataFrame:
+    """Borrowers with two or more defaulted loans."""
+    return P.repeat_defaulters(load_portfolio(spark, location).loans)
+
+
+def collections_worklist(spark: SparkSession, location: str) -> DataFrame:
+    """Active loans with a current miss streak of two or more."""
+    p = load_portfolio(spark, location)
+    return P.collections_worklist(p.loans, p.payments)
+
+
+def monthly_collections_report(spark: SparkSession, location: str) -> DataFrame:
+    """Instalments due, paid and missed, and amounts collected per due month."""
+    p = load_portfolio(spark, location)
+    return P.monthly_collections_report(p.loans, p.payments)
+
+
+def category_vintage_default_rates(spark: SparkSession, location: str) -> DataFrame:
+    """Default rate per category and disbursal quarter."""
+    return P.category_vintage_default_rates(load_portfolio(spark, location).loans)
+
+
+def score_band_by_category(spark: SparkSession, location: str) -> DataFrame:
+    """Default rate per credit-score band within each category."""
+    p = load_portfolio(spark, location)
+    return P.score_band_by_category(p.loans, p.customers)
+
+
+def early_miss_by_category(spark: SparkSession, location: str) -> DataFrame:
+    """Default rate by first-miss timing within each category."""
+    p = load_portfolio(spark, location)
+    return P.early_miss_by_category(p.loans, p.payments)
+
+
+def portfolio_kpi_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    """One-row health summary of the book."""
+    p = load_portfolio(spark, location)
+    return P.portfolio_kpi_snapshot(p.customers, p.loans, p.payments)
