@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.plans import analyses as A
+from lendspark.plans import approx as X
+from lendspark.plans import models as M
 from lendspark.plans import quality as Q
 from lendspark.plans import reports as P
 from lendspark.plans import rules as R
@@ -293,3 +295,52 @@ def portfolio_kpi_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """One-row health summary of the book."""
     p = load_portfolio(spark, location)
     return P.portfolio_kpi_snapshot(p.customers, p.loans, p.payments)
+
+
+# Approximate summaries, sampling and learned models --------------------------
+
+
+def approx_borrowers_per_city(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct borrowers with a loan per city."""
+    p = load_portfolio(spark, location)
+    return X.approx_borrowers_per_city(p.customers, p.loans)
+
+
+def approx_days_late_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate days-late percentiles per employment type."""
+    p = load_portfolio(spark, location)
+    return X.approx_days_late_quantiles(p.customers, p.loans, p.payments)
+
+
+def approx_loan_amount_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate amount quartiles per category."""
+    return X.approx_loan_amount_quantiles(load_portfolio(spark, location).loans)
+
+
+def approx_risk_score_cutoffs(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate composite-score quartile cut-offs."""
+    p = load_portfolio(spark, location)
+    return X.approx_risk_score_cutoffs(p.customers, p.loans, p.payments)
+
+
+def loan_audit_sample(spark: SparkSession, location: str) -> DataFrame:
+    """Repeatable 1% sample of loans stratified by category."""
+    return X.loan_audit_sample(load_portfolio(spark, location).loans)
+
+
+def default_classifier(spark: SparkSession, location: str) -> DataFrame:
+    """Learned default score per loan with its hold-out flag."""
+    p = load_portfolio(spark, location)
+    return M.default_classifier(p.customers, p.loans, p.payments)
+
+
+def instalment_miss_model(spark: SparkSession, location: str) -> DataFrame:
+    """Learned miss score per instalment record with its hold-out flag."""
+    p = load_portfolio(spark, location)
+    return M.instalment_miss_model(p.customers, p.loans, p.payments)
+
+
+def default_scorecard_fit(spark: SparkSession, location: str) -> DataFrame:
+    """Maximum-likelihood re-fit of the scorecard's factor weights."""
+    p = load_portfolio(spark, location)
+    return M.default_scorecard_fit(p.loans, p.customers)
