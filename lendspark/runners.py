@@ -5,15 +5,19 @@ lazy DataFrame (jobs that write output do so and return their own summary).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.plans import analyses as A
 from lendspark.plans import approx as X
+from lendspark.plans import jobs as J
 from lendspark.plans import models as M
 from lendspark.plans import quality as Q
 from lendspark.plans import reports as P
 from lendspark.plans import rules as R
-from lendspark.sources.portfolio import load_portfolio
+from lendspark.sources import jdbc
+from lendspark.sources.portfolio import load_portfolio, register_views, scan_report, store_root
 
 
 def category_default_ranking(spark: SparkSession, location: str) -> DataFrame:
@@ -344,3 +348,61 @@ def default_scorecard_fit(spark: SparkSession, location: str) -> DataFrame:
     """Maximum-likelihood re-fit of the scorecard's factor weights."""
     p = load_portfolio(spark, location)
     return M.default_scorecard_fit(p.loans, p.customers)
+
+
+# Loading, exports and scheduled runs ---------------------------------------
+
+
+def _source_tag(location: str) -> str:
+    """A short stable tag of a source folder, so each source keeps its own job state."""
+    return hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
+
+
+def _database_location(spark: SparkSession, database: str) -> str:
+    return f"{store_root(spark)}/warehouse/{database}.db"
+
+
+def read_portfolio(spark: SparkSession, location: str) -> DataFrame:
+    """Schema-checked scan of the four tables: rows and columns read per table."""
+    return scan_report(load_portfolio(spark, location))
+
+
+def sql_view_registration(spark: SparkSession, location: str) -> DataFrame:
+    """Register the four tables as SQL views and count each through SQL."""
+    return register_views(spark, load_portfolio(spark, location))
+
+
+def portfolio_load(spark: SparkSession, location: str) -> DataFrame:
+    """Replace the lending tables of the ``lendbook`` analysis database with the source rows."""
+    database = "lendbook"
+    return J.portfolio_load(spark, load_portfolio(spark, location), database, _database_location(spark, database))
+
+
+def validated_portfolio_load(spark: SparkSession, location: str) -> DataFrame:
+    """Load the lending tables into ``lendbook_validated``, quarantining rows that break the rules."""
+    database = "lendbook_validated"
+    return J.validated_portfolio_load(spark, load_portfolio(spark, location), database, _database_location(spark, database))
+
+
+def payments_upsert(spark: SparkSession, location: str) -> DataFrame:
+    """Merge the instalment feed, yearly load windows in order, into the store's payments table."""
+    root = f"{store_root(spark)}/payments_current/{_source_tag(location)}"
+    return J.payments_upsert(spark, load_portfolio(spark, location).payments, root)
+
+
+def payments_partitioned_export(spark: SparkSession, location: str) -> DataFrame:
+    """Publish current instalment records partitioned by due month."""
+    root = f"{store_root(spark)}/payments_by_due_month/{_source_tag(location)}"
+    return J.payments_partitioned_export(spark, load_portfolio(spark, location).payments, root)
+
+
+def risk_report_run(spark: SparkSession, location: str) -> DataFrame:
+    """Write the ten risk analyses of one snapshot as tables of ``lendbook_risk``."""
+    database = "lendbook_risk"
+    return J.risk_report_run(spark, load_portfolio(spark, location), database, _database_location(spark, database))
+
+
+def jdbc_export_portfolio(spark: SparkSession, location: str) -> DataFrame:
+    """Bulk-insert the lending tables into the database named by ``spark.lendspark.jdbc.url``."""
+    url = spark.conf.get("spark.lendspark.jdbc.url")
+    return jdbc.export_portfolio(spark, load_portfolio(spark, location), url)
