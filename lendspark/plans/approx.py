@@ -37,9 +37,11 @@ def approx_borrowers_per_city(customers: DataFrame, loans: DataFrame, rsd: float
     return out.select("city", F.col("approx_borrowers").cast("long"))
 
 
-def _quantiles(value: Column, probs, names, cast: str, accuracy: int):
-    q = F.percentile_approx(value, list(probs), accuracy)
-    return [q[i].cast(cast).alias(n) for i, n in enumerate(names)]
+# The default method is exact, so its result is the exact distinct count.
+APPROX_BORROWERS_PER_CITY_SQL = """
+SELECT c.city, COUNT(DISTINCT l.customer_id) AS approx_borrowers
+FROM loans l JOIN customers c ON c.customer_id = l.customer_id GROUP BY c.city
+"""
 
 
 def approx_days_late_quantiles(

@@ -20,6 +20,7 @@ from lendspark.operators.current import current_records
 from lendspark.plans import analyses as A
 from lendspark.schema import PAYMENTS_SCHEMA, REQUIRED_COLUMNS, TABLE_SCHEMAS
 from lendspark.sources import versions
+from lendspark.plans.sqltext import CURRENT_RECORDS_CTE
 from lendspark.sources.portfolio import Portfolio, ensure_database, write_portfolio
 
 
@@ -34,6 +35,13 @@ def portfolio_load(spark: SparkSession, portfolio: Portfolio, database: str, loc
     return write_portfolio(spark, tables, database, location)
 
 
+PORTFOLIO_LOAD_SQL = """
+SELECT 'customers' AS table_name, COUNT(*) AS rows_written FROM customers
+UNION ALL SELECT 'loans', COUNT(*) FROM loans
+UNION ALL SELECT 'emi_payments', COUNT(*) FROM emi_payments
+"""
+
+
 def _reason(*checks: tuple) -> F.Column:
     expr = None
     for cond, label in checks:
@@ -137,6 +145,42 @@ def validated_portfolio_load(
     )
 
 
+VALIDATED_PORTFOLIO_LOAD_SQL = f"""
+WITH {CURRENT_RECORDS_CTE},
+cd AS (SELECT customer_id FROM customers GROUP BY customer_id HAVING COUNT(*) > 1),
+c_ok AS (
+    SELECT * FROM customers c
+    WHERE c.customer_id NOT IN (SELECT customer_id FROM cd)
+      AND c.customer_id IS NOT NULL AND c.age IS NOT NULL AND c.monthly_income IS NOT NULL
+      AND c.employment_type IS NOT NULL AND c.city IS NOT NULL AND c.credit_score IS NOT NULL
+),
+ld AS (SELECT loan_id FROM loans GROUP BY loan_id HAVING COUNT(*) > 1),
+l_ok AS (
+    SELECT * FROM loans l
+    WHERE l.loan_id NOT IN (SELECT loan_id FROM ld)
+      AND l.loan_id IS NOT NULL AND l.customer_id IS NOT NULL AND l.loan_category IS NOT NULL
+      AND l.loan_amount IS NOT NULL AND l.interest_rate IS NOT NULL AND l.tenure_months IS NOT NULL
+      AND l.disbursed_date IS NOT NULL AND l.emi_amount IS NOT NULL AND l.loan_status IS NOT NULL
+      AND l.customer_id IN (SELECT customer_id FROM c_ok)
+),
+p_ok AS (
+    SELECT * FROM cur e
+    WHERE e.emi_id IS NOT NULL AND e.loan_id IS NOT NULL AND e.month_number IS NOT NULL AND e.due_date IS NOT NULL
+      AND e.emi_amount IS NOT NULL AND e.payment_status IS NOT NULL AND e.loaded_at IS NOT NULL
+      AND e.loan_id IN (SELECT loan_id FROM l_ok)
+)
+SELECT 'customers' AS table_name, (SELECT COUNT(*) FROM customers) AS rows_read, (SELECT COUNT(*) FROM c_ok) AS rows_loaded,
+       (SELECT COUNT(*) FROM customers) - (SELECT COUNT(*) FROM c_ok) AS rows_quarantined, CAST(0 AS BIGINT) AS rows_superseded
+UNION ALL
+SELECT 'loans', (SELECT COUNT(*) FROM loans), (SELECT COUNT(*) FROM l_ok),
+       (SELECT COUNT(*) FROM loans) - (SELECT COUNT(*) FROM l_ok), 0
+UNION ALL
+SELECT 'emi_payments', (SELECT COUNT(*) FROM emi_payments), (SELECT COUNT(*) FROM p_ok),
+       (SELECT COUNT(*) FROM cur) - (SELECT COUNT(*) FROM p_ok),
+       (SELECT COUNT(*) FROM emi_payments) - (SELECT COUNT(*) FROM cur)
+"""
+
+
 def load_windows(payments: DataFrame, months: int = 12) -> list[tuple[_dt.datetime | None, _dt.datetime]]:
     """Consecutive ``loaded_at`` windows of ``months`` calendar months covering the feed.
 
@@ -200,6 +244,12 @@ def payments_upsert(
     return spark.read.parquet(last.path).select(*cols)
 
 
+PAYMENTS_UPSERT_SQL = f"""
+WITH {CURRENT_RECORDS_CTE}
+SELECT emi_id, loan_id, month_number, due_date, emi_amount, payment_status, paid_date, days_late, loaded_at FROM cur
+"""
+
+
 def payments_partitioned_export(spark: SparkSession, payments: DataFrame, root: str, tasks: int | None = None) -> DataFrame:
     """Write current records to ``root`` in one folder per due month, published atomically.
 
@@ -219,6 +269,12 @@ def payments_partitioned_export(spark: SparkSession, payments: DataFrame, root:
     return written.groupBy(F.col("due_month").cast("string").alias("due_month")).agg(F.count(F.lit(1)).alias("rows_written"))
 
 
+PAYMENTS_PARTITIONED_EXPORT_SQL = f"""
+WITH {CURRENT_RECORDS_CTE}
+SELECT strftime(due_date, '%Y-%m') AS due_month, COUNT(*) AS rows_written FROM cur GROUP BY 1
+"""
+
+
 def read_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
     """The latest published export under ``root``, with its ``due_month`` partition column."""
     return versions.read_latest(spark, root)
@@ -238,6 +294,12 @@ RISK_ANALYSES: tuple[tuple[str, Callable[[Portfolio], DataFrame]], ...] = (
 )
 
 
+RISK_REPORT_RUN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS analysis, COUNT(*) AS row_count FROM ({getattr(A, name.upper() + '_SQL')}) AS r{i}"
+    for i, (name, _) in enumerate(RISK_ANALYSES)
+)
+
+
 def risk_report_run(spark: SparkSession, portfolio: Portfolio, database: str, location: str | None = None) -> DataFrame:
     """Run the ten risk analyses on one snapshot and replace one result table per analysis.
 

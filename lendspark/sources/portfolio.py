@@ -94,6 +94,14 @@ def scan_report(portfolio: Portfolio, tables=("customers", "loans", "emi_payment
     return out
 
 
+READ_PORTFOLIO_SQL = """
+SELECT 'customers' AS table_name, COUNT(*) AS row_count, 6 AS column_count FROM customers
+UNION ALL SELECT 'loans', COUNT(*), 9 FROM loans
+UNION ALL SELECT 'emi_payments', COUNT(*), 9 FROM emi_payments
+UNION ALL SELECT 'loan_products', COUNT(*), 7 FROM loan_products
+"""
+
+
 def register_views(spark: SparkSession, portfolio: Portfolio, tables=("customers", "loans", "emi_payments", "loan_products")) -> DataFrame:
     """Register each table as a temporary SQL view under its own name.
 
@@ -112,6 +120,14 @@ def register_views(spark: SparkSession, portfolio: Portfolio, tables=("customers
     return out
 
 
+SQL_VIEW_REGISTRATION_SQL = """
+SELECT 'customers' AS view_name, COUNT(*) AS row_count FROM customers
+UNION ALL SELECT 'loans', COUNT(*) FROM loans
+UNION ALL SELECT 'emi_payments', COUNT(*) FROM emi_payments
+UNION ALL SELECT 'loan_products', COUNT(*) FROM loan_products
+"""
+
+
 def store_root(spark: SparkSession) -> str:
     """Shared folder that holds the library's own tables and stream state.
 

@@ -10,13 +10,14 @@ versions stay until an operator's retention job removes them.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 
 from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 _COMMITS = "_commits"
-_COMMIT_SCHEMA = "seq long, path string, batch long, upper string, committed_at string"
+_COMMIT_SCHEMA = "seq long, path string, batch long, upper string, extra string, committed_at string"
 
 
 def new_version_path(root: str, label: str = "v") -> str:
@@ -43,11 +44,20 @@ def latest_commit(spark: SparkSession, root: str) -> Row | None:
     return commits.orderBy(F.col("seq").desc()).first()
 
 
-def commit(spark: SparkSession, root: str, path: str, batch: int = 0, upper: str | None = None) -> Row:
-    """Publish ``path`` as the newest version under ``root`` and return the commit record."""
+def commit(
+    spark: SparkSession, root: str, path: str, batch: int = 0, upper: str | None = None, extra: dict | None = None
+) -> Row:
+    """Publish ``path`` (and the named ``extra`` paths) as the newest version under ``root``."""
     last = latest_commit(spark, root)
     seq = (last.seq + 1) if last else 1
-    record = Row(seq=seq, path=path, batch=batch, upper=upper, committed_at=_dt.datetime.now(_dt.timezone.utc).isoformat())
+    record = Row(
+        seq=seq,
+        path=path,
+        batch=batch,
+        upper=upper,
+        extra=json.dumps(extra or {}),
+        committed_at=_dt.datetime.now(_dt.timezone.utc).isoformat(),
+    )
     spark.createDataFrame([record], _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{_COMMITS}")
     return record
 
@@ -58,3 +68,19 @@ def read_latest(spark: SparkSession, root: str, fmt: str = "parquet"):
     if last is None:
         raise FileNotFoundError(f"no committed version under {root}")
     return spark.read.format(fmt).load(last.path)
+
+
+def extra_path(record: Row, name: str) -> str:
+    """The path a commit record published under ``name``."""
+    return json.loads(record.extra or "{}")[name]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; opening a reader lists the folder without reading any data."""
+    try:
+        spark.read.schema("value string").text(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return False
+        raise
+    return True
