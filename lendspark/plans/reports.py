@@ -446,9 +446,8 @@ def portfolio_kpi_snapshot(customers: DataFrame, loans: DataFrame, payments: Dat
         F.coalesce(F.sum("loan_amount"), F.lit(0)).cast("long").alias("total_sanctioned"),
     )
     n_customers = customers.select(F.count(F.lit(1))).scalar()
-    n_loans = book.select("loans").scalar()
-    n_defaulted = book.select("defaulted_loans").scalar()
-    sanctioned = book.select("total_sanctioned").scalar()
+    totals = book.select(F.struct("loans", "defaulted_loans", "total_sanctioned")).scalar()
+    n_loans, n_defaulted, sanctioned = totals["loans"], totals["defaulted_loans"], totals["total_sanctioned"]
     return rec.select(
         n_customers.alias("customers"),
         n_loans.alias("loans"),

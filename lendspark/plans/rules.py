@@ -24,6 +24,7 @@ from lendspark.operators.streak import decaying_streak, last_record_streak
 from lendspark.operators.summary import is_defaulted
 from lendspark.plans.sqltext import CURRENT_RECORDS_CTE, ratio_sql
 from lendspark.schema import ACTIVE, CLOSED, DEFAULT_AS_OF, DEFAULTED, PERIOD_DAYS
+from lendspark.session import ensure_checkpoint_dir
 
 
 def scored_loans(loans: DataFrame, customers: DataFrame, scorecard: Scorecard = DEFAULT_SCORECARD) -> DataFrame:
@@ -323,7 +324,8 @@ def projected_missed_instalments(
     (no row when not positive) and the streak after its last record; the
     expectation is looked up in :func:`expected_miss_table`, whose size is
     bounded by the model and the longest remaining tenure and is checked
-    before it is broadcast.
+    before it is broadcast.  The per-loan frame is checkpointed once, since
+    both the table size and the result are computed from it.
     """
     active = loans.where(F.col("loan_status") == F.lit(ACTIVE)).select("loan_id", "tenure_months")
     records = current_records(payments, ["loan_id", "month_number", "payment_status"])
@@ -334,6 +336,8 @@ def projected_missed_instalments(
         (F.col("tenure_months") - F.col("month_number")).cast("int").alias("remaining_instalments"),
         F.col("missed_streak").cast("int").alias("current_streak"),
     ).where(F.col("remaining_instalments") > 0)
+    ensure_checkpoint_dir(loans.sparkSession)
+    per_loan = per_loan.checkpoint(eager=True)
     max_steps = per_loan.agg(F.max("remaining_instalments")).first()[0] or 0
     table = expected_miss_table(int(max_steps), base_rate, streak_weight)
     s_sat = len(table) // (int(max_steps) + 1) if table else 0
