@@ -4,7 +4,8 @@
 task.  Here the rows are range-partitioned on the sort key instead, so the
 sample-based bounds spread even a hot sort value (many equal scores) across
 tasks, and each row's global position is its offset within its partition plus
-the number of rows in earlier partitions.  The per-partition counts form a
+the number of rows in earlier partitions.  The numbered rows are checkpointed
+once, because sampled bounds differ between two evaluations of the same plan.  The per-partition counts form a
 table with one row per partition, so broadcasting it is bounded by the
 partition count, not by the data.
 """
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendspark.session import ensure_checkpoint_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -46,12 +49,17 @@ def global_positions(df: DataFrame, order: Sequence[Column], partitions: int | N
     ``order`` must be a total order over the rows (end it with a unique key)
     so that positions are reproducible when a task is retried.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(spark)
+    # Range bounds come from sampling; the ids are fixed once, in a reliable checkpoint,
+    # so the per-partition counts and the rows they are joined back to agree.
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftrightunsigned(F.col("_mid"), 33))
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -10,9 +10,10 @@ aggregates, so no row passes through Python.
 A single key may be very large (the suspense account collects about a tenth
 of the feed, and nothing bounds it).  ``split_hot_keys=True`` therefore runs
 the scan in range blocks: the rows are range-partitioned on the full sort key,
-so a hot key spreads over many blocks; each block is scanned locally, the
-per-block totals and minima (a small table) are combined across blocks, and the
-block offsets are joined back.  Every task holds at most one block.
+so a hot key spreads over many blocks, and the block ids are fixed in a
+reliable checkpoint; each block is scanned locally, the per-block totals and
+minima (a small table) are combined across blocks, and the block offsets are
+joined back.  Every task holds at most one block.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.schema import MISSED
+from lendspark.session import ensure_checkpoint_dir
 
 _UNB = Window.unboundedPreceding
 # Helper columns of the scan, dropped from its output.
@@ -51,8 +53,12 @@ def decaying_streak(
         x = x.withColumn("_me", F.min("_s").over(w.rowsBetween(_UNB, -1)))
         s, m, me = F.col("_s"), F.col("_m"), F.col("_me")
     else:
-        n = blocks or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranged = x.repartitionByRange(n, key, *order).withColumn("_blk", F.spark_partition_id())
+        spark = records.sparkSession
+        n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ensure_checkpoint_dir(spark)
+        # Range bounds come from sampling, so block ids are fixed once, in a reliable checkpoint,
+        # before the blocks and their summaries are joined back together.
+        ranged = x.repartitionByRange(n, key, *order).withColumn("_blk", F.spark_partition_id()).checkpoint(eager=True)
         wl = Window.partitionBy(key, "_blk").orderBy(*order)
         local = ranged.withColumn("_ls", F.sum("_x").over(wl.rowsBetween(_UNB, 0)))
         local = local.withColumn("_lm", F.min("_ls").over(wl.rowsBetween(_UNB, 0)))
