@@ -479,3 +479,77 @@ SELECT (SELECT COUNT(*) FROM customers) AS customers, b.loans, b.defaulted_loans
        r.unallocated_records, r.unallocated_amount
 FROM r, b
 """
+
+
+def streak_bucket(streak) -> F.Column:
+    """Delinquency bucket of a miss streak: '0', '1', '2' or '3+'."""
+    return F.when(streak >= 3, F.lit("3+")).otherwise(streak.cast("string"))
+
+
+def roll_rate_matrix(loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """How loans move between delinquency buckets from one instalment record to the next.
+
+    The bucket is the decaying miss streak (0, 1, 2, 3+) before and after each
+    current record of a known loan; each record is one transition.  Shares are
+    of all transitions out of the same bucket, the lender's roll rates.
+    """
+    records = current_records(payments, ["loan_id", "month_number", "payment_status"])
+    scanned = decaying_streak(known_loan_records(records, loans))
+    moves = scanned.groupBy(
+        streak_bucket(F.col("prior_streak")).alias("from_bucket"), streak_bucket(F.col("missed_streak")).alias("to_bucket")
+    ).agg(F.count(F.lit(1)).alias("transitions"))
+    share = rate_pct(F.col("transitions"), F.sum("transitions").over(Window.partitionBy("from_bucket")))
+    return moves.select("from_bucket", "to_bucket", "transitions", share.alias("share_pct")).orderBy("from_bucket", "to_bucket")
+
+
+ROLL_RATE_MATRIX_SQL = f"""
+WITH {CURRENT_RECORDS_CTE},
+k AS (SELECT e.* FROM cur e JOIN loans l ON l.loan_id = e.loan_id),
+s AS (SELECT *, SUM(CASE WHEN payment_status = 'Missed' THEN 1 ELSE -1 END)
+                    OVER (PARTITION BY loan_id ORDER BY month_number, emi_id ROWS UNBOUNDED PRECEDING) AS s FROM k),
+t AS (SELECT *, s - least(0, MIN(s) OVER (PARTITION BY loan_id ORDER BY month_number, emi_id ROWS UNBOUNDED PRECEDING)) AS after FROM s),
+u AS (SELECT *, coalesce(lag(after) OVER (PARTITION BY loan_id ORDER BY month_number, emi_id), 0) AS before FROM t),
+g AS (
+    SELECT CASE WHEN before >= 3 THEN '3+' ELSE CAST(before AS VARCHAR) END AS from_bucket,
+           CASE WHEN after >= 3 THEN '3+' ELSE CAST(after AS VARCHAR) END AS to_bucket,
+           COUNT(*) AS transitions
+    FROM u GROUP BY 1, 2
+)
+SELECT from_bucket, to_bucket, transitions,
+       {rate_sql('transitions', 'SUM(transitions) OVER (PARTITION BY from_bucket)')} AS share_pct
+FROM g
+"""
+
+
+def borrower_concentration(loans: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` borrowers by sanctioned principal, with their share and the cumulative share of the book.
+
+    Principal is summed per borrower id (map-side), the top ``top`` are taken
+    as a top-k, and the book total is a scalar subquery.  Ties are broken by
+    ``customer_id``.
+    """
+    per_borrower = loans.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum("loan_amount").alias("total_sanctioned")
+    )
+    book = loans.select(F.sum("loan_amount")).scalar()
+    order = [F.col("total_sanctioned").desc(), F.col("customer_id").asc()]
+    top_rows = per_borrower.orderBy(*order).limit(top)
+    running = F.sum("total_sanctioned").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    return top_rows.select(
+        "customer_id",
+        "loans",
+        F.col("total_sanctioned").cast("long"),
+        rate_pct(F.col("total_sanctioned"), book).alias("share_pct"),
+        rate_pct(running, book).alias("cumulative_share_pct"),
+    ).orderBy(*order)
+
+
+BORROWER_CONCENTRATION_SQL = f"""
+WITH b AS (SELECT customer_id, COUNT(*) AS loans, SUM(loan_amount) AS total_sanctioned FROM loans GROUP BY customer_id),
+t AS (SELECT * FROM b ORDER BY total_sanctioned DESC, customer_id LIMIT 20),
+c AS (SELECT *, SUM(total_sanctioned) OVER (ORDER BY total_sanctioned DESC, customer_id) AS running,
+             (SELECT SUM(loan_amount) FROM loans) AS book FROM t)
+SELECT customer_id, loans, CAST(total_sanctioned AS BIGINT) AS total_sanctioned,
+       {rate_sql('total_sanctioned', 'book')} AS share_pct, {rate_sql('running', 'book')} AS cumulative_share_pct
+FROM c
+"""

@@ -406,3 +406,14 @@ def jdbc_export_portfolio(spark: SparkSession, location: str) -> DataFrame:
     """Bulk-insert the lending tables into the database named by ``spark.lendspark.jdbc.url``."""
     url = spark.conf.get("spark.lendspark.jdbc.url")
     return jdbc.export_portfolio(spark, load_portfolio(spark, location), url)
+
+
+def roll_rate_matrix(spark: SparkSession, location: str) -> DataFrame:
+    """Transitions between delinquency buckets from one instalment record to the next."""
+    p = load_portfolio(spark, location)
+    return P.roll_rate_matrix(p.loans, p.payments)
+
+
+def borrower_concentration(spark: SparkSession, location: str) -> DataFrame:
+    """The twenty largest borrowers by principal and their share of the book."""
+    return P.borrower_concentration(load_portfolio(spark, location).loans)
