@@ -14,6 +14,7 @@ from lendspark.plans import approx as X
 from lendspark.plans import jobs as J
 from lendspark.plans import models as M
 from lendspark.plans import quality as Q
+from lendspark.plans import relational as L
 from lendspark.plans import reports as P
 from lendspark.plans import rules as R
 from lendspark.sources import jdbc
@@ -417,3 +418,167 @@ def roll_rate_matrix(spark: SparkSession, location: str) -> DataFrame:
 def borrower_concentration(spark: SparkSession, location: str) -> DataFrame:
     """The twenty largest borrowers by principal and their share of the book."""
     return P.borrower_concentration(load_portfolio(spark, location).loans)
+
+
+# Relational building blocks ------------------------------------------------
+
+
+def cte_chain(spark: SparkSession, location: str) -> DataFrame:
+    """Loans and defaults per income band, written as a Spark SQL ``WITH`` chain over temporary views."""
+    return L.cte_chain(spark, load_portfolio(spark, location))
+
+
+def project_computed(spark: SparkSession, location: str) -> DataFrame:
+    """Every loan column plus the total repayable (instalment × tenure) and its interest part."""
+    p = load_portfolio(spark, location)
+    return L.project_computed(p.loans)
+
+
+def filter_equality(spark: SparkSession, location: str) -> DataFrame:
+    """Loans with exactly the given status (the filter reaches the Parquet scan)."""
+    p = load_portfolio(spark, location)
+    return L.filter_equality(p.loans)
+
+
+def predicate_comparison(spark: SparkSession, location: str) -> DataFrame:
+    """Open large loans on short tenures: amount at least ``min_amount``, tenure below ``max_tenure``, not closed."""
+    p = load_portfolio(spark, location)
+    return L.predicate_comparison(p.loans)
+
+
+def predicate_is_null(spark: SparkSession, location: str) -> DataFrame:
+    """Loans with no missed current record, found as the unmatched side of an outer join."""
+    p = load_portfolio(spark, location)
+    return L.predicate_is_null(p.loans, p.payments)
+
+
+def case_searched(spark: SparkSession, location: str) -> DataFrame:
+    """Income band per borrower; the first matching branch wins and no branch gives NULL."""
+    p = load_portfolio(spark, location)
+    return L.case_searched(p.customers)
+
+
+def case_simple(spark: SparkSession, location: str) -> DataFrame:
+    """Loans per status with the status mapped to an ordinal code (NULL for an unknown status)."""
+    p = load_portfolio(spark, location)
+    return L.case_simple(p.loans)
+
+
+def select_distinct(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct (borrower, product) pairs of the book."""
+    p = load_portfolio(spark, location)
+    return L.select_distinct(p.loans)
+
+
+def join_inner(spark: SparkSession, location: str) -> DataFrame:
+    """Each loan with its borrower's city and credit score (foreign key to primary key)."""
+    p = load_portfolio(spark, location)
+    return L.join_inner(p.loans, p.customers)
+
+
+def join_three_way(spark: SparkSession, location: str) -> DataFrame:
+    """Current records with their loan's category and their borrower's employment type."""
+    p = load_portfolio(spark, location)
+    return L.join_three_way(p.customers, p.loans, p.payments)
+
+
+def join_to_aggregate(spark: SparkSession, location: str) -> DataFrame:
+    """Borrowers joined to their per-borrower loan count and principal (aggregated before the join)."""
+    p = load_portfolio(spark, location)
+    return L.join_to_aggregate(p.customers, p.loans)
+
+
+def join_left_outer(spark: SparkSession, location: str) -> DataFrame:
+    """Every loan with its first missed instalment number, NULL when it never missed."""
+    p = load_portfolio(spark, location)
+    return L.join_left_outer(p.loans, p.payments)
+
+
+def group_by_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Loans and principal per (category, status)."""
+    p = load_portfolio(spark, location)
+    return L.group_by_keys(p.loans)
+
+
+def group_by_alias(spark: SparkSession, location: str) -> DataFrame:
+    """Loans per disbursal year, grouped by the alias of the computed year."""
+    p = load_portfolio(spark, location)
+    return L.group_by_alias(p.loans)
+
+
+def count_non_null(spark: SparkSession, location: str) -> DataFrame:
+    """Rows and non-NULL values of the nullable columns: credit score, paid date, days late."""
+    p = load_portfolio(spark, location)
+    return L.count_non_null(p.customers, p.payments)
+
+
+def count_distinct(spark: SparkSession, location: str) -> DataFrame:
+    """Exact distinct borrowers per loan category."""
+    p = load_portfolio(spark, location)
+    return L.count_distinct(p.loans)
+
+
+def conditional_avg(spark: SparkSession, location: str) -> DataFrame:
+    """Mean days late of late current records per loan category (NULL-skipping average of a CASE)."""
+    p = load_portfolio(spark, location)
+    return L.conditional_avg(p.loans, p.payments)
+
+
+def min_max(spark: SparkSession, location: str) -> DataFrame:
+    """Smallest and largest principal and first and last disbursal date per category."""
+    p = load_portfolio(spark, location)
+    return L.min_max(p.loans)
+
+
+def having_filter(spark: SparkSession, location: str) -> DataFrame:
+    """Categories with at least ``min_defaults`` defaults (a filter on an aggregate)."""
+    p = load_portfolio(spark, location)
+    return L.having_filter(p.loans)
+
+
+def sort_by_column(spark: SparkSession, location: str) -> DataFrame:
+    """The whole book ordered by principal, largest first (a range-partitioned global sort)."""
+    p = load_portfolio(spark, location)
+    return L.sort_by_column(p.loans)
+
+
+def math_arithmetic(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly rate as a fraction and loan to annual income, with division by zero giving NULL."""
+    p = load_portfolio(spark, location)
+    return L.math_arithmetic(p.loans, p.customers)
+
+
+def math_round(spark: SparkSession, location: str) -> DataFrame:
+    """Loan-to-annual-income ratio rounded half up to two decimals, and its leverage bucket."""
+    p = load_portfolio(spark, location)
+    return L.math_round(p.loans, p.customers)
+
+
+def null_if(spark: SparkSession, location: str) -> DataFrame:
+    """Annual income per credit-score point, with a zero income guarded to NULL by NULLIF."""
+    p = load_portfolio(spark, location)
+    return L.null_if(p.customers)
+
+
+def null_coalesce(spark: SparkSession, location: str) -> DataFrame:
+    """Current records per loan, 0 for a loan without any."""
+    p = load_portfolio(spark, location)
+    return L.null_coalesce(p.loans, p.payments)
+
+
+def date_month_key(spark: SparkSession, location: str) -> DataFrame:
+    """Current records per due month key ``yyyy-MM``."""
+    p = load_portfolio(spark, location)
+    return L.date_month_key(p.payments)
+
+
+def date_day_arithmetic(spark: SparkSession, location: str) -> DataFrame:
+    """First due date, maturity date (thirty-day periods), days from the reporting date to maturity, ISO text."""
+    p = load_portfolio(spark, location)
+    return L.date_day_arithmetic(p.loans)
+
+
+def map_lookup(spark: SparkSession, location: str) -> DataFrame:
+    """Each loan's product risk weight from a literal map; NULL for a label that is not a product."""
+    p = load_portfolio(spark, location)
+    return L.map_lookup(p.loans)
