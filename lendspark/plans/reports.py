@@ -39,17 +39,31 @@ SELECT days_late, late_payments, {rate_sql('late_payments', 'SUM(late_payments)
 
 
 def scheduled_instalment_cashflow(loans: DataFrame) -> DataFrame:
-    """Instalments and amounts falling due per calendar month over the full tenure of active loans."""
+    """Instalments and amounts falling due per calendar month over the full tenure of active loans.
+
+    Each loan's instalments are generated inside its task; because due dates
+    only move forward, a loan's first instalment in a month is the one whose
+    previous instalment fell in another month.  Counting those flags gives the distinct
+    loans per month with plain sums, so the whole report combines map-side and
+    only per-task partial sums per month are shuffled (no distinct aggregation
+    over the exploded schedule).
+    """
     active = loans.where(F.col("loan_status") == F.lit(ACTIVE)).where(F.col("tenure_months") >= 1)
     schedule = active.select(
-        "loan_id", "disbursed_date", "emi_amount", F.explode(F.sequence(F.lit(1), F.col("tenure_months"))).alias("_m")
+        "emi_amount", "disbursed_date", F.explode(F.sequence(F.lit(1), F.col("tenure_months"))).alias("_m")
+    )
+    due = add_periods(F.col("disbursed_date"), F.col("_m"))
+    previous = add_periods(F.col("disbursed_date"), F.col("_m") - 1)
+    first = (F.col("_m") == 1) | (F.trunc(due, "month") != F.trunc(previous, "month"))
+    return (
+        schedule.groupBy(month_key(due).alias("due_month"))
+        .agg(
+            F.count(F.lit(1)).alias("instalments"),
+            F.sum("emi_amount").cast(_DEC).alias("amount_scheduled"),
+            F.count_if(first).alias("loans"),
+        )
+        .orderBy("due_month")
     )
-    schedule = schedule.withColumn("due_month", month_key(add_periods(F.col("disbursed_date"), F.col("_m"))))
-    return schedule.groupBy("due_month").agg(
-        F.count(F.lit(1)).alias("instalments"),
-        F.sum("emi_amount").cast(_DEC).alias("amount_scheduled"),
-        F.count_distinct("loan_id").alias("loans"),
-    ).orderBy("due_month")
 
 
 SCHEDULED_INSTALMENT_CASHFLOW_SQL = """
