@@ -2,39 +2,85 @@
 
 The feed repeats rows (files loaded twice) and supersedes records (a later
 ``loaded_at`` for the same ``emi_id`` is a correction).  The current record of
-an instalment is its row with the greatest ``loaded_at``.
-
-This is written as a grouped ``max`` over a struct that leads with
-``loaded_at`` rather than as a ``row_number`` window: the aggregate combines
-on the map side, so a group of copies however large is reduced inside each
-input task before anything is shuffled, whereas a window would send every
-copy of a hot ``emi_id`` to one task.  Ties on ``loaded_at`` are exact copies,
-and the struct order breaks any other tie deterministically.
+an instalment is its row with the greatest ``loaded_at``; rows that agree on
+``emi_id`` and ``loaded_at`` are exact copies, so every column of the current
+record is ``max_by(column, loaded_at)`` within its ``emi_id``.
+
+This is a grouped aggregate rather than a ``row_number`` window: the aggregate
+combines on the map side, so a group of copies however large is reduced inside
+each input task before anything is shuffled, whereas a window would sort the
+whole feed and send every copy of a hot ``emi_id`` to one task.
+
+Spark runs the aggregate as a hash aggregate only while every carried column
+has a fixed width; one string column turns it into a sort aggregate, which
+sorts the feed on both sides of the shuffle.  The only string column is
+``payment_status``, and most reports only compare it with the three canonical
+labels, so they ask for ``canonical_status=True``: the label travels as a
+one-byte code and is decoded after the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendspark.schema import PAYMENTS_SCHEMA
+from lendspark.schema import PAYMENT_STATUSES, PAYMENTS_SCHEMA
 
 _PAYMENT_COLUMNS = [f.name for f in PAYMENTS_SCHEMA.fields]
 
+# Label that stands for any non-canonical status after a coded reduction.
+OTHER_STATUS = ""
+
+
+def status_code(status: Column) -> Column:
+    """1, 2, 3 for the canonical labels in ``PAYMENT_STATUSES`` order, 0 for any other, NULL for NULL."""
+    code = F.when(status.isNull(), F.lit(None))
+    for i, label in enumerate(PAYMENT_STATUSES, start=1):
+        code = code.when(status == F.lit(label), F.lit(i))
+    return code.otherwise(F.lit(0)).cast("tinyint")
+
 
-def current_records(payments: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def status_label(code: Column) -> Column:
+    """Inverse of :func:`status_code`; code 0 becomes ``OTHER_STATUS``."""
+    label = F.when(code.isNull(), F.lit(None).cast("string"))
+    for i, name in enumerate(PAYMENT_STATUSES, start=1):
+        label = label.when(code == F.lit(i), F.lit(name))
+    return label.otherwise(F.lit(OTHER_STATUS))
+
+
+def current_records(
+    payments: DataFrame,
+    columns: Sequence[str] | None = None,
+    canonical_status: bool = False,
+) -> DataFrame:
     """One row per ``emi_id``: its latest record.
 
     ``columns`` limits the carried columns (``emi_id`` and ``loaded_at`` are
     always kept), so the Parquet scan reads only what the caller needs.
+
+    With ``canonical_status`` a carried ``payment_status`` keeps the canonical
+    labels and turns every other label into ``OTHER_STATUS`` (NULL stays NULL).
+    Equality and inequality tests against the canonical labels give the same
+    answers as on the raw label, and the reduction stays a hash aggregate.
+    Reports that show or validate the raw label leave it off.
     """
     wanted = list(columns) if columns else [c for c in _PAYMENT_COLUMNS]
     carried = [c for c in wanted if c not in ("emi_id", "loaded_at")]
-    latest = payments.groupBy("emi_id").agg(F.max(F.struct("loaded_at", *carried)).alias("_r"))
+    coded = canonical_status and "payment_status" in carried
+
+    def value(c: str) -> Column:
+        return status_code(F.col(c)) if coded and c == "payment_status" else F.col(c)
+
+    latest = payments.groupBy("emi_id").agg(
+        F.max("loaded_at").alias("loaded_at"),
+        *[F.max_by(value(c), F.col("loaded_at")).alias(c) for c in carried],
+    )
     keep = [c for c in _PAYMENT_COLUMNS if c == "emi_id" or c == "loaded_at" or c in carried]
-    return latest.select(*[F.col("emi_id") if c == "emi_id" else F.col("_r")[c].alias(c) for c in keep])
+    return latest.select(
+        *[status_label(F.col(c)).alias(c) if coded and c == "payment_status" else F.col(c) for c in keep]
+    )
 
 
 def known_loan_records(records: DataFrame, loans: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def approx_days_late_quantiles(
     customers: DataFrame, loans: DataFrame, payments: DataFrame, accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
     """Approximate median, 90th and 99th percentile of days late of late payments, per employment type."""
-    records = current_records(payments, ["loan_id", "payment_status", "days_late"])
+    records = current_records(payments, ["loan_id", "payment_status", "days_late"], canonical_status=True)
     late = records.where((F.col("payment_status") == F.lit(LATE)) & F.col("days_late").isNotNull())
     joined = late.join(loans.select("loan_id", "customer_id"), "loan_id").join(
         customers.select("customer_id", "employment_type"), "customer_id"

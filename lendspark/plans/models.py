@@ -143,7 +143,7 @@ def miss_history_features(records: DataFrame) -> DataFrame:
 
 def fit_instalment_miss_model(customers: DataFrame, loans: DataFrame, payments: DataFrame, seed: int = 42) -> FittedScores:
     """Gradient-boosted trees for the chance a record is missed, from loan, borrower and earlier-record features."""
-    records = current_records(payments, ["loan_id", "month_number", "payment_status", "days_late", "due_date"])
+    records = current_records(payments, ["loan_id", "month_number", "payment_status", "days_late", "due_date"], canonical_status=True)
     known = known_loan_records(records, loans)
     hist = miss_history_features(known)
     frame = hist.join(_loan_frame(loans, customers).drop("loan_status"), "loan_id")

@@ -63,7 +63,7 @@ WHERE loan_amount >= 1000000 AND tenure_months < 120 AND loan_status <> 'Closed'
 
 def predicate_is_null(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """Loans with no missed current record, found as the unmatched side of an outer join."""
-    records = current_records(payments, ["loan_id", "month_number", "payment_status"])
+    records = current_records(payments, ["loan_id", "month_number", "payment_status"], canonical_status=True)
     joined = loans.select("loan_id", "loan_status").join(first_missed_months(records), "loan_id", "left")
     return joined.where(F.col("first_missed_month").isNull()).select("loan_id", "loan_status")
 
@@ -190,7 +190,7 @@ FROM customers c JOIN (SELECT customer_id, COUNT(*) AS loans, SUM(loan_amount) A
 
 def join_left_outer(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """Every loan with its first missed instalment number, NULL when it never missed."""
-    records = current_records(payments, ["loan_id", "month_number", "payment_status"])
+    records = current_records(payments, ["loan_id", "month_number", "payment_status"], canonical_status=True)
     return loans.select("loan_id").join(first_missed_months(records), "loan_id", "left")
 
 
@@ -256,7 +256,7 @@ COUNT_DISTINCT_SQL = "SELECT loan_category, COUNT(DISTINCT customer_id) AS borro
 
 def conditional_avg(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """Mean days late of late current records per loan category (NULL-skipping average of a CASE)."""
-    records = current_records(payments, ["loan_id", "payment_status", "days_late"])
+    records = current_records(payments, ["loan_id", "payment_status", "days_late"], canonical_status=True)
     joined = records.join(loans.select("loan_id", "loan_category"), "loan_id")
     late = F.when(F.col("payment_status") == F.lit(LATE), F.col("days_late"))
     g = joined.groupBy("loan_category").agg(F.sum(late).alias("_s"), F.count(late).alias("_n"))

@@ -22,7 +22,7 @@ _DEC = "decimal(22,2)"
 
 def days_late_distribution(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """Late payments of known loans per number of days late, with each count's share."""
-    records = current_records(payments, ["loan_id", "payment_status", "days_late"])
+    records = current_records(payments, ["loan_id", "payment_status", "days_late"], canonical_status=True)
     late = records.where((F.col("payment_status") == F.lit(LATE)) & F.col("days_late").isNotNull())
     late = known_loan_records(late, loans)
     counts = late.groupBy("days_late").agg(F.count(F.lit(1)).alias("late_payments"))
@@ -187,7 +187,7 @@ def loan_payment_features(loans: DataFrame, payments: DataFrame, window: int = 6
     records by ``(loan_id, month_number, emi_id)``; the per-loan reduction
     keeps that partitioning.
     """
-    records = current_records(payments, ["loan_id", "month_number", "payment_status", "days_late"])
+    records = current_records(payments, ["loan_id", "month_number", "payment_status", "days_late"], canonical_status=True)
     known = known_loan_records(records, loans)
     scanned = decaying_streak(rolling_miss_counts(known, window))
     status = F.col("payment_status")
@@ -307,7 +307,7 @@ FROM loans GROUP BY customer_id HAVING COUNT(*) FILTER (WHERE loan_status = 'Def
 def collections_worklist(loans: DataFrame, payments: DataFrame, min_streak: int = 2) -> DataFrame:
     """Active loans whose miss streak after their latest record is at least ``min_streak``."""
     active = loans.where(F.col("loan_status") == F.lit(ACTIVE)).select("loan_id", "customer_id")
-    records = current_records(payments, ["loan_id", "month_number", "due_date", "payment_status"])
+    records = current_records(payments, ["loan_id", "month_number", "due_date", "payment_status"], canonical_status=True)
     known = records.join(active.select("loan_id"), "loan_id", "left_semi")
     last = last_record_streak(known, extra=("due_date",))
     flagged = last.where(F.col("missed_streak") >= min_streak).join(active, "loan_id")
@@ -334,7 +334,7 @@ FROM w2 WHERE rn = 1 AND streak >= 2
 
 def monthly_collections_report(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """Per due month of known loans' records: counts by status, amounts due and collected, collection rate."""
-    records = current_records(payments, ["loan_id", "due_date", "emi_amount", "payment_status"])
+    records = current_records(payments, ["loan_id", "due_date", "emi_amount", "payment_status"], canonical_status=True)
     known = known_loan_records(records, loans)
     status = F.col("payment_status")
     g = known.groupBy(month_key(F.col("due_date")).alias("due_month")).agg(
@@ -409,7 +409,7 @@ FROM loans l JOIN customers c ON c.customer_id = l.customer_id GROUP BY 1, 2
 
 def early_miss_by_category(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """Default rate by timing of the first missed instalment within each loan category."""
-    records = current_records(payments, ["loan_id", "month_number", "payment_status"])
+    records = current_records(payments, ["loan_id", "month_number", "payment_status"], canonical_status=True)
     tagged = loans.select("loan_id", "loan_category", "loan_status").join(first_missed_months(records), "loan_id", "left")
     tagged = tagged.withColumn("early_warning_category", first_miss_group(F.col("first_missed_month")))
     return default_counts(tagged, ["loan_category", "early_warning_category"]).select(
@@ -439,7 +439,7 @@ def portfolio_kpi_snapshot(customers: DataFrame, loans: DataFrame, payments: Dat
     Records are reduced per loan id before they meet ``loans``; the stored
     row counts of customers and loans are scalar subqueries.
     """
-    records = current_records(payments, ["loan_id", "emi_amount", "payment_status"])
+    records = current_records(payments, ["loan_id", "emi_amount", "payment_status"], canonical_status=True)
     per_id = records.groupBy("loan_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("payment_status") == F.lit(MISSED)).alias("_m"),
@@ -507,7 +507,7 @@ def roll_rate_matrix(loans: DataFrame, payments: DataFrame) -> DataFrame:
     current record of a known loan; each record is one transition.  Shares are
     of all transitions out of the same bucket, the lender's roll rates.
     """
-    records = current_records(payments, ["loan_id", "month_number", "payment_status"])
+    records = current_records(payments, ["loan_id", "month_number", "payment_status"], canonical_status=True)
     scanned = decaying_streak(known_loan_records(records, loans))
     moves = scanned.groupBy(
         streak_bucket(F.col("prior_streak")).alias("from_bucket"), streak_bucket(F.col("missed_streak")).alias("to_bucket")

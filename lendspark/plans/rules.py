@@ -217,7 +217,7 @@ def missed_streak(payments: DataFrame) -> DataFrame:
     The suspense account is one very large key, so the scan runs in range
     blocks (see :mod:`lendspark.operators.streak`).
     """
-    records = current_records(payments, ["loan_id", "month_number", "payment_status"])
+    records = current_records(payments, ["loan_id", "month_number", "payment_status"], canonical_status=True)
     streaks = decaying_streak(records, split_hot_keys=True)
     return streaks.select("emi_id", "loan_id", "month_number", "missed_streak")
 
@@ -255,7 +255,7 @@ def miss_probability(
         "loan_id",
         F.when(is_defaulted(), F.col("_p") / F.lit(2)).otherwise(F.lit(base_rate)).alias("_base"),
     )
-    records = current_records(payments, ["loan_id", "month_number", "payment_status"])
+    records = current_records(payments, ["loan_id", "month_number", "payment_status"], canonical_status=True)
     known = records.join(scored, "loan_id")
     streaks = decaying_streak(known)
     p = F.col("_base") + F.lit(streak_weight) * F.col("prior_streak")
@@ -328,7 +328,7 @@ def projected_missed_instalments(
     both the table size and the result are computed from it.
     """
     active = loans.where(F.col("loan_status") == F.lit(ACTIVE)).select("loan_id", "tenure_months")
-    records = current_records(payments, ["loan_id", "month_number", "payment_status"])
+    records = current_records(payments, ["loan_id", "month_number", "payment_status"], canonical_status=True)
     known = records.join(active.select("loan_id"), "loan_id", "left_semi")
     last = last_record_streak(known)
     per_loan = last.join(active, "loan_id").select(

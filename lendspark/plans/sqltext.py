@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL statements that the analyses are tested against.
+"""Shared fragments of the SQL statements that the analyses are tested against.
 
 The statements are written for DuckDB over views named after the tables, in
 the plain form (joins before aggregates, real window functions), so that they

@@ -44,17 +44,24 @@ def build_session(
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, naming a local one only when none is set.
+    """Return the session's checkpoint folder, naming a local one only for a local session.
 
     A cluster names a shared, reliable folder in ``spark.checkpoint.dir``; that
-    setting always wins.  Only a session without one (a laptop or a test) gets a
-    fresh local folder, so ``DataFrame.checkpoint`` has somewhere to write.
+    setting always wins.  Only a ``local`` session without one (a laptop or a
+    test) gets a fresh folder on this machine, so ``DataFrame.checkpoint`` has
+    somewhere to write.  A cluster session without the setting is refused:
+    executors could not read back a folder that lives on one machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or tempfile.mkdtemp(prefix="lendspark-checkpoint-")
-    sc.setCheckpointDir(target)
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                "set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) that every executor can reach"
+            )
+        configured = tempfile.mkdtemp(prefix="lendspark-checkpoint-")
+    sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
