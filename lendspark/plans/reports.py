@@ -567,3 +567,158 @@ SELECT customer_id, loans, CAST(total_sanctioned AS BIGINT) AS total_sanctioned,
        {rate_sql('total_sanctioned', 'book')} AS share_pct, {rate_sql('running', 'book')} AS cumulative_share_pct
 FROM c
 """
+
+
+def delinquency_aging_snapshot(loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Active loans and their principal per delinquency bucket, as of each loan's latest record.
+
+    The bucket is the miss streak after the loan's last current record in
+    instalment order ('0' for an active loan without records), so the report
+    is the book's aging profile on the day the feed was cut.  Shares are of all
+    active loans and of all active principal.
+    """
+    active = loans.where(F.col("loan_status") == F.lit(ACTIVE)).select("loan_id", "loan_amount")
+    records = current_records(payments, ["loan_id", "month_number", "payment_status"], canonical_status=True)
+    last = last_record_streak(records.join(active.select("loan_id"), "loan_id", "left_semi"))
+    aged = active.join(last.select("loan_id", "missed_streak"), "loan_id", "left")
+    bucket = streak_bucket(F.coalesce(F.col("missed_streak"), F.lit(0)))
+    g = aged.groupBy(bucket.alias("delinquency_bucket")).agg(
+        F.count(F.lit(1)).alias("loans"), F.sum("loan_amount").alias("principal")
+    )
+    everything = Window.partitionBy()
+    return g.select(
+        "delinquency_bucket",
+        "loans",
+        "principal",
+        rate_pct(F.col("loans"), F.sum("loans").over(everything)).alias("loans_pct"),
+        rate_pct(F.col("principal"), F.sum("principal").over(everything)).alias("principal_pct"),
+    ).orderBy("delinquency_bucket")
+
+
+DELINQUENCY_AGING_SNAPSHOT_SQL = f"""
+WITH {CURRENT_RECORDS_CTE},
+a AS (SELECT loan_id, loan_amount FROM loans WHERE loan_status = 'Active'),
+k AS (SELECT e.* FROM cur e WHERE e.loan_id IN (SELECT loan_id FROM a)),
+s AS (SELECT *, SUM(CASE WHEN payment_status = 'Missed' THEN 1 ELSE -1 END)
+                    OVER (PARTITION BY loan_id ORDER BY month_number, emi_id ROWS UNBOUNDED PRECEDING) AS s FROM k),
+t AS (SELECT *, s - least(0, MIN(s) OVER (PARTITION BY loan_id ORDER BY month_number, emi_id ROWS UNBOUNDED PRECEDING)) AS streak,
+             row_number() OVER (PARTITION BY loan_id ORDER BY month_number DESC, emi_id DESC) AS rn FROM s),
+g AS (
+    SELECT CASE WHEN coalesce(t.streak, 0) >= 3 THEN '3+' ELSE CAST(CAST(coalesce(t.streak, 0) AS INTEGER) AS VARCHAR) END
+               AS delinquency_bucket,
+           COUNT(*) AS loans, SUM(a.loan_amount) AS principal
+    FROM a LEFT JOIN (SELECT loan_id, streak FROM t WHERE rn = 1) t ON t.loan_id = a.loan_id
+    GROUP BY 1
+)
+SELECT delinquency_bucket, loans, principal,
+       {rate_sql('loans', 'SUM(loans) OVER ()')} AS loans_pct,
+       {rate_sql('principal', 'SUM(principal) OVER ()')} AS principal_pct
+FROM g
+"""
+
+
+def cure_rate_by_category(loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per loan category: loans that fell behind, loans that later caught up, and the cure rate.
+
+    A known loan falls behind at its first current record whose miss streak is
+    at least one; it is cured when a later record (instalment order) brings the
+    streak back to zero.  Positions come from the same per-loan window as the
+    streak, so there is no extra shuffle; per-loan positions then combine
+    map-side into one row per category.  Categories without delinquent loans
+    do not appear.
+    """
+    records = current_records(payments, ["loan_id", "month_number", "payment_status"], canonical_status=True)
+    scanned = decaying_streak(known_loan_records(records, loans))
+    scanned = scanned.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("loan_id").orderBy("month_number", "emi_id"))
+    )
+    per_loan = scanned.groupBy("loan_id").agg(
+        F.min(F.when(F.col("missed_streak") >= 1, F.col("_pos"))).alias("_behind"),
+        F.max(F.when(F.col("missed_streak") == 0, F.col("_pos"))).alias("_caught_up"),
+    ).where(F.col("_behind").isNotNull())
+    cured = F.col("_caught_up") > F.col("_behind")
+    g = (
+        per_loan.join(loans.select("loan_id", "loan_category"), "loan_id")
+        .groupBy("loan_category")
+        .agg(F.count(F.lit(1)).alias("delinquent_loans"), F.count_if(cured).alias("cured_loans"))
+    )
+    return g.select(
+        "loan_category",
+        "delinquent_loans",
+        "cured_loans",
+        rate_pct(F.col("cured_loans"), F.col("delinquent_loans")).alias("cure_rate_pct"),
+    ).orderBy("loan_category")
+
+
+CURE_RATE_BY_CATEGORY_SQL = f"""
+WITH {CURRENT_RECORDS_CTE},
+k AS (SELECT e.* FROM cur e WHERE e.loan_id IN (SELECT loan_id FROM loans)),
+s AS (SELECT *, SUM(CASE WHEN payment_status = 'Missed' THEN 1 ELSE -1 END)
+                    OVER (PARTITION BY loan_id ORDER BY month_number, emi_id ROWS UNBOUNDED PRECEDING) AS s,
+             row_number() OVER (PARTITION BY loan_id ORDER BY month_number, emi_id) AS pos FROM k),
+t AS (SELECT *, s - least(0, MIN(s) OVER (PARTITION BY loan_id ORDER BY month_number, emi_id ROWS UNBOUNDED PRECEDING)) AS streak
+      FROM s),
+p AS (SELECT loan_id, MIN(pos) FILTER (WHERE streak >= 1) AS behind, MAX(pos) FILTER (WHERE streak = 0) AS caught_up
+      FROM t GROUP BY loan_id),
+g AS (SELECT l.loan_category, COUNT(*) AS delinquent_loans,
+             COUNT(*) FILTER (WHERE p.caught_up > p.behind) AS cured_loans
+      FROM p JOIN loans l ON l.loan_id = p.loan_id WHERE p.behind IS NOT NULL GROUP BY l.loan_category)
+SELECT loan_category, delinquent_loans, cured_loans, {rate_sql('cured_loans', 'delinquent_loans')} AS cure_rate_pct
+FROM g
+"""
+
+
+def exposure_at_default(loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per loan category: defaulted loans, their principal, and the principal still outstanding.
+
+    Loans carry flat interest, so every paid instalment (a current record that
+    is not ``Missed``) repays ``loan_amount / tenure_months`` of principal.  A
+    defaulted loan's exposure is ``loan_amount × max(0, tenure − paid) / tenure``,
+    rounded half up to the cent per loan in exact integer arithmetic (NULL for
+    a tenure that is not positive).  Paid instalments are counted per loan
+    map-side, only for defaulted loans (semi join), before joining back.
+    """
+    defaulted = loans.where(is_defaulted()).select("loan_id", "loan_category", "loan_amount", "tenure_months")
+    records = current_records(payments, ["loan_id", "payment_status"], canonical_status=True)
+    paid = (
+        records.join(defaulted.select("loan_id"), "loan_id", "left_semi")
+        .groupBy("loan_id")
+        .agg(F.count_if(F.col("payment_status") != F.lit(MISSED)).alias("_paid"))
+    )
+    per_loan = defaulted.join(paid, "loan_id", "left")
+    tenure = F.col("tenure_months").cast("long")
+    remaining = F.greatest(F.lit(0).cast("long"), tenure - F.coalesce(F.col("_paid"), F.lit(0)))
+    cents = F.when(
+        tenure > 0, F.floor((F.col("loan_amount") * F.lit(200) * remaining + tenure) / (tenure * F.lit(2))).cast("long")
+    )
+    g = per_loan.groupBy("loan_category").agg(
+        F.count(F.lit(1)).alias("defaulted_loans"),
+        F.sum("loan_amount").alias("principal"),
+        F.sum(cents).alias("_cents"),
+    )
+    exposure = (F.col("_cents").cast("decimal(22,0)") / F.lit(100)).cast(_DEC)
+    return g.select(
+        "loan_category",
+        "defaulted_loans",
+        "principal",
+        exposure.alias("exposure_at_default"),
+        rate_pct(F.col("_cents"), F.col("principal") * F.lit(100)).alias("exposure_pct"),
+    ).orderBy("loan_category")
+
+
+EXPOSURE_AT_DEFAULT_SQL = f"""
+WITH {CURRENT_RECORDS_CTE},
+d AS (SELECT loan_id, loan_category, loan_amount, CAST(tenure_months AS BIGINT) AS tenure FROM loans
+      WHERE loan_status = 'Defaulted'),
+p AS (SELECT loan_id, COUNT(*) FILTER (WHERE payment_status <> 'Missed') AS paid FROM cur
+      WHERE loan_id IN (SELECT loan_id FROM d) GROUP BY loan_id),
+x AS (SELECT d.*, CASE WHEN tenure > 0 THEN
+          CAST(floor((CAST(loan_amount AS HUGEINT) * 200 * greatest(0, tenure - coalesce(p.paid, 0)) + tenure) / (2 * tenure))
+               AS BIGINT) END AS cents
+      FROM d LEFT JOIN p ON p.loan_id = d.loan_id),
+g AS (SELECT loan_category, COUNT(*) AS defaulted_loans, SUM(loan_amount) AS principal, SUM(cents) AS cents
+      FROM x GROUP BY loan_category)
+SELECT loan_category, defaulted_loans, principal, CAST(cents AS DECIMAL(22,0)) / 100 AS exposure_at_default,
+       {rate_sql('cents', 'principal * 100')} AS exposure_pct
+FROM g
+"""

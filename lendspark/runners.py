@@ -582,3 +582,21 @@ def map_lookup(spark: SparkSession, location: str) -> DataFrame:
     """Each loan's product risk weight from a literal map; NULL for a label that is not a product."""
     p = load_portfolio(spark, location)
     return L.map_lookup(p.loans)
+
+
+def delinquency_aging_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    """Active loans and principal per delinquency bucket after each loan's latest record."""
+    p = load_portfolio(spark, location)
+    return P.delinquency_aging_snapshot(p.loans, p.payments)
+
+
+def cure_rate_by_category(spark: SparkSession, location: str) -> DataFrame:
+    """Per loan category: loans that fell behind, those that caught up again, and the cure rate."""
+    p = load_portfolio(spark, location)
+    return P.cure_rate_by_category(p.loans, p.payments)
+
+
+def exposure_at_default(spark: SparkSession, location: str) -> DataFrame:
+    """Per loan category: defaulted loans, their principal and the principal still outstanding."""
+    p = load_portfolio(spark, location)
+    return P.exposure_at_default(p.loans, p.payments)

@@ -207,3 +207,52 @@ def test_tiles_with_ties_across_the_boundary_and_the_limit(make_portfolio):
     assert tiers == {1: 1, 2: 1, 3: 2, 4: 2, 5: 3, 6: 3, 7: 4}
     top = rows_of(A.customer_risk_scores(p.customers, p.loans, p.payments, limit=3), "customer_id", "risk_quartile")
     assert top == [(1, 1), (2, 1), (3, 2)]
+
+
+def test_cure_rate_needs_a_later_record_back_at_zero(book):
+    from lendspark.plans import reports as P
+
+    got = rows_of(P.cure_rate_by_category(book.loans, book.payments), "loan_category", "delinquent_loans", "cured_loans", "cure_rate_pct")
+    assert got == [("Auto", 1, 1, 100.0), ("Business", 1, 0, 0.0), ("Personal", 1, 1, 100.0)]
+
+
+def test_exposure_counts_paid_instalments_and_rounds_per_loan(book):
+    from lendspark.plans import reports as P
+
+    got = rows_of(
+        P.exposure_at_default(book.loans, book.payments),
+        "loan_category", "defaulted_loans", "principal", "exposure_at_default", "exposure_pct",
+    )
+    assert got == [
+        ("Auto", 1, 600000, Decimal("466666.67"), 77.78),
+        ("Business", 1, 2400000, Decimal("2160000.00"), 90.0),
+        ("Personal", 1, 1197000, Decimal("897750.00"), 75.0),
+    ]
+
+
+def test_aging_uses_the_latest_record_and_keeps_loans_without_records(make_portfolio):
+    customers = [(1, 30, 50000, "Salaried", "A", 700)]
+    day = dt.date(2024, 1, 1)
+    loans = [
+        (1, 1, "Home", 1000, Decimal("9.00"), 12, day, Decimal("1.00"), "Active"),
+        (2, 1, "Home", 3000, Decimal("9.00"), 12, day, Decimal("1.00"), "Active"),
+        (3, 1, "Home", 6000, Decimal("9.00"), 12, day, Decimal("1.00"), "Active"),
+        (4, 1, "Home", 9000, Decimal("9.00"), 12, day, Decimal("1.00"), "Defaulted"),
+    ]
+    missed_then_paid = history_rows(2, day, Decimal("1.00"), "OMM")
+    emi_id, loan_id, month, due, emi, _, _, _, loaded = missed_then_paid[-1]
+    # A later correction of loan 2's last record: paid three days late after all.
+    correction = (emi_id, loan_id, month, due, emi, "Late", due + dt.timedelta(days=3), 3, loaded + dt.timedelta(days=9))
+    payments = (
+        missed_then_paid
+        + [correction]
+        + history_rows(3, day, Decimal("1.00"), "MMMM")
+        + history_rows(4, day, Decimal("1.00"), "MMMM")
+    )
+    p = make_portfolio(customers, loans, payments)
+    from lendspark.plans import reports as P
+
+    got = rows_of(P.delinquency_aging_snapshot(p.loans, p.payments), "delinquency_bucket", "loans", "principal", "loans_pct")
+    # Loan 1 has no records; the correction turns loan 2's last miss into a payment, so its streak
+    # decays from 1 back to 0; loan 3's streak is 4; loan 4 is not active.
+    assert got == [("0", 2, 4000, 66.67), ("3+", 1, 6000, 33.33)]
