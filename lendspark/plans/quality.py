@@ -148,7 +148,7 @@ def domain_violations(
         F.count_if(_outside(F.col("interest_rate"), F.lit(lo), F.lit(hi))).alias("rate_range"),
         F.count_if(_not_in(F.col("loan_status"), LOAN_STATUSES)).alias("loan_status_domain"),
     )
-    cur = current_records(payments, ["payment_status", "paid_date", "days_late"])
+    cur = current_records(payments, ["payment_status", "paid_date", "days_late"], canonical_status=True)
     status = F.col("payment_status")
     pm = cur.agg(
         F.count_if(_not_in(status, PAYMENT_STATUSES)).alias("payment_status_domain"),

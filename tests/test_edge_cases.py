@@ -256,3 +256,29 @@ def test_aging_uses_the_latest_record_and_keeps_loans_without_records(make_portf
     # Loan 1 has no records; the correction turns loan 2's last miss into a payment, so its streak
     # decays from 1 back to 0; loan 3's streak is 4; loan 4 is not active.
     assert got == [("0", 2, 4000, 66.67), ("3+", 1, 6000, 33.33)]
+
+
+def test_coded_status_answers_label_tests_like_the_raw_label(make_portfolio):
+    from lendspark.operators.current import OTHER_STATUS, current_records
+    from lendspark.plans import quality as Q
+
+    customers = [(1, 30, 50000, "Salaried", "A", 700)]
+    day = dt.date(2024, 1, 1)
+    loans = [(1, 1, "Home", 1000, Decimal("9.00"), 12, day, Decimal("1.00"), "Active")]
+    rows = history_rows(1, day, Decimal("1.00"), "OMLO")
+    # Made-up feed faults for the test: a lower-case label, and a later correction to an unknown label.
+    rows[1] = rows[1][:5] + ("missed",) + rows[1][6:]
+    fix = rows[3]
+    rows.append(fix[:5] + ("Paid",) + fix[6:8] + (fix[8] + dt.timedelta(days=2),))
+    p = make_portfolio(customers, loans, rows)
+    raw = current_records(p.payments, ["loan_id", "payment_status"])
+    coded = current_records(p.payments, ["loan_id", "payment_status"], canonical_status=True)
+    assert sorted(rows_of(raw, "emi_id", "payment_status")) == [(101, "On-Time"), (102, "missed"), (103, "Late"), (104, "Paid")]
+    assert sorted(rows_of(coded, "emi_id", "payment_status")) == [
+        (101, "On-Time"), (102, OTHER_STATUS), (103, "Late"), (104, OTHER_STATUS)
+    ]
+    for label in ("Missed", "Late", "On-Time"):
+        for df in (raw, coded):
+            assert df.where(F.col("payment_status") != label).count() == (4 if label == "Missed" else 3)
+    counts = dict(rows_of(Q.domain_violations(p.customers, p.loans, p.payments, p.products), "rule", "violations"))
+    assert counts["payment_status_domain"] == 2
