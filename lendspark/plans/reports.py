@@ -129,8 +129,12 @@ def vintage_default_curve(loans: DataFrame, payments: DataFrame, default_floor:
     """Cumulative default rate of each disbursal-quarter cohort by months on book.
 
     A defaulted loan's default month is its latest record number
-    (``default_floor`` without records).  The grid of (cohort, month) is
-    generated from the per-cohort maximum, so it is as large as the output.
+    (``default_floor`` without records).  Loans are counted once per
+    (cohort, default month); one grouping per cohort then yields its size, its
+    last default month ``M`` and the list of (month, defaults) pairs, which is
+    never longer than the cohort's ``M`` rows of output.  The grid 1..M is
+    generated inside each cohort row and each cell sums the pairs up to its
+    month, so the feed is reduced once and nothing is joined back.
     """
     records = current_records(payments, ["loan_id", "month_number"])
     last = records.groupBy("loan_id").agg(F.max("month_number").alias("_last"))
@@ -138,21 +142,22 @@ def vintage_default_curve(loans: DataFrame, payments: DataFrame, default_floor:
         last, "loan_id", "left"
     )
     dm = F.when(is_defaulted(), F.coalesce(F.col("_last"), F.lit(default_floor)))
-    tagged = tagged.withColumn("_dm", dm)
-    cohorts = tagged.groupBy("cohort").agg(
-        F.count(F.lit(1)).alias("cohort_loans"), F.max("_dm").alias("_M")
+    per_month = tagged.groupBy("cohort", dm.alias("_dm")).agg(F.count(F.lit(1)).alias("_n"))
+    defaults = F.when(
+        F.col("_dm").isNotNull(), F.struct(F.greatest(F.col("_dm"), F.lit(1)).alias("m"), F.col("_n").alias("n"))
+    )
+    cohorts = per_month.groupBy("cohort").agg(
+        F.sum("_n").alias("cohort_loans"), F.max("_dm").alias("_M"), F.collect_list(defaults).alias("_defaults")
     ).where(F.col("_M") >= 1)
-    per_month = (
-        tagged.where(F.col("_dm").isNotNull())
-        .groupBy("cohort", F.greatest(F.col("_dm"), F.lit(1)).alias("months_on_book"))
-        .agg(F.count(F.lit(1)).alias("_d"))
+    grid = cohorts.select(
+        "cohort", "cohort_loans", "_defaults", F.explode(F.sequence(F.lit(1), F.col("_M"))).alias("months_on_book")
     )
-    grid = cohorts.select("cohort", "cohort_loans", F.explode(F.sequence(F.lit(1), F.col("_M"))).alias("months_on_book"))
-    curve = grid.join(per_month, ["cohort", "months_on_book"], "left")
-    running = F.sum(F.coalesce(F.col("_d"), F.lit(0))).over(
-        Window.partitionBy("cohort").orderBy("months_on_book").rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = F.aggregate(
+        F.filter("_defaults", lambda d: d["m"] <= F.col("months_on_book")),
+        F.lit(0).cast("long"),
+        lambda acc, d: acc + d["n"],
     )
-    curve = curve.withColumn("cumulative_defaults", running.cast("long"))
+    curve = grid.withColumn("cumulative_defaults", cumulative)
     return curve.select(
         "cohort",
         F.col("months_on_book").cast("int"),
