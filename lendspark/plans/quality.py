@@ -195,15 +195,23 @@ UNION ALL SELECT 'ontime_nonzero_days', COUNT(*) FILTER (WHERE payment_status =
 def payment_gaps(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """Instalment numbers 1..m missing from each loan's current records (m = its latest number).
 
-    The expected numbers are generated per loan and anti-joined with the
-    records on ``(loan_id, month_number)``; no loan's history is collected.
+    The feed is reduced once, to the distinct positive ``(loan_id,
+    month_number)`` pairs (combined map-side, so a loan with any number of
+    copies shrinks to its month range before it is shuffled by loan).  After
+    the known-loan filter, each present month contributes the gap since the
+    previous present month (from 1 for the first), generated inside its row.
     """
-    records = current_records(payments, ["loan_id", "month_number"]).join(loans.select("loan_id"), "loan_id", "left_semi")
-    last = records.groupBy("loan_id").agg(F.max("month_number").alias("_m")).where(F.col("_m") >= 1)
-    expected = last.select("loan_id", F.explode(F.sequence(F.lit(1), F.col("_m"))).alias("month_number"))
-    present = records.select("loan_id", "month_number")
-    missing = expected.join(present, ["loan_id", "month_number"], "left_anti")
-    return missing.select("loan_id", F.col("month_number").cast("int").alias("missing_month"))
+    records = current_records(payments, ["loan_id", "month_number"])
+    months = records.where(F.col("month_number") >= 1).select("loan_id", "month_number").distinct()
+    known = months.join(loans.select("loan_id"), "loan_id", "left_semi")
+    previous = F.coalesce(F.lag("month_number").over(Window.partitionBy("loan_id").orderBy("month_number")), F.lit(0))
+    spans = known.select("loan_id", "month_number", previous.alias("_prev"))
+    gap = F.when(
+        F.col("month_number") - F.col("_prev") > 1, F.sequence(F.col("_prev") + 1, F.col("month_number") - 1)
+    )
+    return spans.select("loan_id", F.explode(gap).alias("missing_month")).select(
+        "loan_id", F.col("missing_month").cast("int").alias("missing_month")
+    )
 
 
 PAYMENT_GAPS_SQL = f"""

@@ -228,14 +228,19 @@ def count_non_null(customers: DataFrame, payments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count("credit_score").alias("non_null"),
     )
-    parts = [c]
-    for col in ("paid_date", "days_late"):
-        parts.append(
-            payments.agg(F.lit(f"emi_payments.{col}").alias("column_name"), F.count(F.lit(1)).alias("rows"), F.count(col).alias("non_null"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    # One pass over the feed counts both columns; the two counts become two rows.
+    p = payments.agg(
+        F.count(F.lit(1)).alias("rows"), F.count("paid_date").alias("_paid"), F.count("days_late").alias("_days")
+    ).select(
+        "rows",
+        F.explode(
+            F.array(
+                F.struct(F.lit("emi_payments.paid_date").alias("column_name"), F.col("_paid").alias("non_null")),
+                F.struct(F.lit("emi_payments.days_late").alias("column_name"), F.col("_days").alias("non_null")),
+            )
+        ).alias("_c"),
+    ).select("_c.column_name", "rows", "_c.non_null")
+    out = c.unionByName(p)
     return out
 
 

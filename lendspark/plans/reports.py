@@ -466,13 +466,15 @@ def portfolio_kpi_snapshot(customers: DataFrame, loans: DataFrame, payments: Dat
     )
     n_customers = customers.select(F.count(F.lit(1))).scalar()
     totals = book.select(F.struct("loans", "defaulted_loans", "total_sanctioned")).scalar()
-    n_loans, n_defaulted, sanctioned = totals["loans"], totals["defaulted_loans"], totals["total_sanctioned"]
+    # Each scalar subquery is bound to a column once; the rates then read the columns.
+    rec = rec.select("*", n_customers.alias("customers"), totals.alias("_b"))
+    n_loans, n_defaulted = F.col("_b.loans"), F.col("_b.defaulted_loans")
     return rec.select(
-        n_customers.alias("customers"),
+        "customers",
         n_loans.alias("loans"),
         n_defaulted.alias("defaulted_loans"),
         rate_pct(n_defaulted, n_loans).alias("default_rate_pct"),
-        sanctioned.alias("total_sanctioned"),
+        F.col("_b.total_sanctioned").alias("total_sanctioned"),
         "matched_records",
         "missed_records",
         rate_pct(F.col("missed_records"), F.col("matched_records")).alias("missed_pct"),
@@ -550,9 +552,10 @@ def borrower_concentration(loans: DataFrame, top: int = 20) -> DataFrame:
     per_borrower = loans.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("loans"), F.sum("loan_amount").alias("total_sanctioned")
     )
-    book = loans.select(F.sum("loan_amount")).scalar()
     order = [F.col("total_sanctioned").desc(), F.col("customer_id").asc()]
-    top_rows = per_borrower.orderBy(*order).limit(top)
+    # The book total is a scalar subquery, bound to a column once for both shares.
+    top_rows = per_borrower.orderBy(*order).limit(top).withColumn("_book", loans.select(F.sum("loan_amount")).scalar())
+    book = F.col("_book")
     running = F.sum("total_sanctioned").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     return top_rows.select(
         "customer_id",
