@@ -121,23 +121,26 @@ def miss_history_features(records: DataFrame) -> DataFrame:
     """Per record, features from the same loan's earlier records only (smaller ``month_number``).
 
     Records that share a month number with the current one are not earlier,
-    so counts are taken over a RANGE frame ending one month before.
+    so counts are taken over a RANGE frame ending one month before.  The
+    streak scan, the range windows and the streak entering each month all
+    partition by loan, so the records are shuffled once and nothing is
+    joined back.
     """
+    streaks = decaying_streak(records)
     w_range = Window.partitionBy("loan_id").orderBy("month_number").rangeBetween(Window.unboundedPreceding, -1)
     missed = (F.col("payment_status") == F.lit(MISSED)).cast("int")
     late_days = F.when(F.col("payment_status") == F.lit("Late"), F.col("days_late")).otherwise(F.lit(0))
     out = (
-        records.withColumn("prior_records", F.count(F.lit(1)).over(w_range))
+        streaks.withColumn("prior_records", F.count(F.lit(1)).over(w_range))
         .withColumn("prior_missed", F.coalesce(F.sum(missed).over(w_range), F.lit(0)))
         .withColumn("prior_late_days", F.coalesce(F.sum(late_days).over(w_range), F.lit(0)))
         .withColumn("prior_last_month", F.coalesce(F.max("month_number").over(w_range), F.lit(0)))
+        # Streak entering the first record (by emi_id) of this month number, i.e. after all earlier months.
+        .withColumn(
+            "streak_before", F.min_by("prior_streak", "emi_id").over(Window.partitionBy("loan_id", "month_number"))
+        )
+        .drop("missed_streak", "prior_streak")
     )
-    # Streak entering the first record of this month number, i.e. after all earlier months.
-    streaks = decaying_streak(records)
-    first_of_month = streaks.groupBy("loan_id", "month_number").agg(
-        F.min(F.struct("emi_id", "prior_streak"))["prior_streak"].alias("streak_before")
-    )
-    out = out.join(first_of_month, ["loan_id", "month_number"])
     return out.withColumn("prior_miss_share", F.col("prior_missed") / F.greatest(F.col("prior_records"), F.lit(1)))
 
 
