@@ -246,3 +246,39 @@ def test_row_level_windows_are_partitioned(book01):
 def test_schema_of_payments_is_declared(spark, data_root):
     df = load_portfolio(spark, str(data_root / "sf0.001")).payments
     assert df.schema == PAYMENTS_SCHEMA
+
+
+def test_payment_gaps_equal_the_missing_numbers(make_portfolio):
+    """Random feeds with odd rows: month 0 and below, repeated months, corrections, an unknown loan."""
+    from lendspark.plans import quality as Q
+
+    rng = random.Random(7)
+    day = dt.date(2024, 1, 1)
+    customers = [(1, 30, 50000, "Salaried", "A", 700)]
+    loans = [(i, 1, "Home", 1000, Decimal("9.00"), 24, day, Decimal("1.00"), "Active") for i in range(1, 41)]
+    rows, current, emi_id = [], {}, 0
+    for loan_id in list(range(1, 41)) + [999]:
+        for _ in range(rng.randint(0, 12)):
+            emi_id += 1
+            month = rng.randint(-1, 15)
+            loaded = dt.datetime(2024, 6, 1)
+            rows.append((emi_id, loan_id, month, day, Decimal("1.00"), "On-Time", day, 0, loaded))
+            current[emi_id] = (loan_id, month)
+            if rng.random() < 0.2:
+                # A later correction of the same instalment to another month number.
+                moved = rng.randint(1, 15)
+                rows.append((emi_id, loan_id, moved, day, Decimal("1.00"), "Late", day, 3, loaded + dt.timedelta(days=1)))
+                current[emi_id] = (loan_id, moved)
+            if rng.random() < 0.2:
+                rows.append(rows[-1])
+    p = make_portfolio(customers, loans, rows)
+    present = {}
+    for loan_id, month in current.values():
+        if loan_id != 999:
+            present.setdefault(loan_id, set()).add(month)
+    want = sorted(
+        (loan_id, m) for loan_id, months in present.items() if max(months) >= 1
+        for m in range(1, max(months) + 1) if m not in months
+    )
+    got = sorted(rows_of(Q.payment_gaps(p.loans, p.payments), "loan_id", "missing_month"))
+    assert got == want and want
