@@ -282,3 +282,31 @@ def test_payment_gaps_equal_the_missing_numbers(make_portfolio):
     )
     got = sorted(rows_of(Q.payment_gaps(p.loans, p.payments), "loan_id", "missing_month"))
     assert got == want and want
+
+
+def test_cure_rates_equal_the_streak_recurrence(make_portfolio):
+    """Random histories per loan; a loan is cured when its streak returns to 0 after first reaching 1."""
+    from lendspark.plans import reports as P
+
+    rng = random.Random(11)
+    day = dt.date(2024, 1, 1)
+    customers = [(1, 30, 50000, "Salaried", "A", 700)]
+    categories = ("Home", "Auto", "Personal")
+    loans, payments, expected = [], [], {}
+    for loan_id in range(1, 61):
+        category = categories[loan_id % 3]
+        loans.append((loan_id, 1, category, 1000, Decimal("9.00"), 24, day, Decimal("1.00"), "Active"))
+        history = "".join(rng.choice("OOLMM") for _ in range(rng.randint(0, 14)))
+        payments += history_rows(loan_id, day, Decimal("1.00"), history)
+        streak, behind, cured = 0, False, False
+        for code in history:
+            streak = streak + 1 if code == "M" else max(0, streak - 1)
+            if behind and streak == 0:
+                cured = True
+            behind = behind or streak >= 1
+        if behind:
+            total, done = expected.get(category, (0, 0))
+            expected[category] = (total + 1, done + int(cured))
+    p = make_portfolio(customers, loans, payments)
+    got = {c: (d, k) for c, d, k in rows_of(P.cure_rate_by_category(p.loans, p.payments), "loan_category", "delinquent_loans", "cured_loans")}
+    assert got == expected and expected
