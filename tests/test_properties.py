@@ -310,3 +310,35 @@ def test_cure_rates_equal_the_streak_recurrence(make_portfolio):
     p = make_portfolio(customers, loans, payments)
     got = {c: (d, k) for c, d, k in rows_of(P.cure_rate_by_category(p.loans, p.payments), "loan_category", "delinquent_loans", "cured_loans")}
     assert got == expected and expected
+
+
+def test_aging_buckets_equal_the_streak_after_the_last_record(make_portfolio):
+    """Random histories, statuses and corrections of the last record; only active loans are aged."""
+    from lendspark.plans import reports as P
+
+    rng = random.Random(5)
+    day = dt.date(2024, 1, 1)
+    customers = [(1, 30, 50000, "Salaried", "A", 700)]
+    loans, payments, expected = [], [], {}
+    for loan_id in range(1, 61):
+        status = rng.choice(("Active", "Active", "Closed", "Defaulted"))
+        amount = rng.randint(1, 50) * 1000
+        loans.append((loan_id, 1, "Home", amount, Decimal("9.00"), 24, day, Decimal("1.00"), status))
+        history = "".join(rng.choice("OLMM") for _ in range(rng.randint(0, 10)))
+        rows = history_rows(loan_id, day, Decimal("1.00"), history)
+        if rows and rng.random() < 0.3:
+            # The last record corrected later to on time.
+            last = rows[-1]
+            rows.append(last[:5] + ("On-Time", last[3], 0, last[8] + dt.timedelta(days=5)))
+            history = history[:-1] + "O"
+        payments += rows
+        streak = 0
+        for code in history:
+            streak = streak + 1 if code == "M" else max(0, streak - 1)
+        if status == "Active":
+            bucket = "3+" if streak >= 3 else str(streak)
+            n, total = expected.get(bucket, (0, 0))
+            expected[bucket] = (n + 1, total + amount)
+    p = make_portfolio(customers, loans, payments)
+    got = {b: (n, t) for b, n, t in rows_of(P.delinquency_aging_snapshot(p.loans, p.payments), "delinquency_bucket", "loans", "principal")}
+    assert got == expected and len(expected) > 1
