@@ -102,3 +102,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     values = values ^ (values >> np.uint64(32))
     values *= np.uint64(0xD6E8FEB86659FD93)
     return values ^ (values >> np.uint64(32))
+
+
+def distinct_parts(data: np.ndarray, starts: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Cut valid UTF-8 at ``starts`` (the first is 0): the distinct parts, and which one each part is."""
+    offsets = np.append(starts, len(data)).astype(np.int64)
+    parts = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+    coded = parts.dictionary_encode()
+    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+
+
+def spread(values: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For lists laid end to end in ``values``: the lists named by ``which`` end to end, and their sizes."""
+    firsts = np.cumsum(sizes) - sizes
+    count = sizes[which]
+    return values[np.repeat(firsts[which] - np.cumsum(count) + count, count) + np.arange(count.sum())], count
