@@ -24,7 +24,7 @@ _IS_WORD[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x8
 FOUND = "struct<n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>,longest:struct<n_words:int,start:int,item_id:string>>"
 
 
-def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each lower-cased word, and the number of words before each text."""
     starts, ends = runs(_IS_WORD[data], offsets)
     return RollingHash(LOWER[data]).of(starts, ends), np.searchsorted(starts, offsets)
@@ -46,7 +46,7 @@ class TestSuffixes:
     @classmethod
     def of(cls, names: list[str | None], texts: list[str | None], window: int) -> TestSuffixes:
         data, offsets = utf8(pa.array(texts, pa.large_string()))
-        hashes, bounds = _words(data, offsets)
+        hashes, bounds = word_hashes(data, offsets)
         vocabulary = np.unique(hashes)
         ids = (np.searchsorted(vocabulary, hashes) + 1).astype(np.uint32)
         counts = np.diff(bounds)
@@ -78,7 +78,7 @@ def _as_keys(rows: np.ndarray) -> np.ndarray:
 
 def _search(data: np.ndarray, offsets: np.ndarray, tests: TestSuffixes, window: int) -> list[dict]:
     """Look up every test suffix in the suffix array of these texts."""
-    hashes, bounds = _words(data, offsets)
+    hashes, bounds = word_hashes(data, offsets)
     n, texts = len(hashes), len(bounds) - 1
     found = [{"n_words": int(k), "spans": [], "items": [], "longest": None} for k in np.diff(bounds)]
     if not len(tests.low) or not n:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.llm.text import SLICE_BYTES, RollingHash, read_table, slices, utf8
+from lendspark.llm.text import SLICE_BYTES, RollingHash, read_table, slices, sliding_minimum, utf8
 from lendspark.session import ensure_checkpoint_dir
 
 LENGTH = 400
@@ -22,16 +22,6 @@ TASK_ROWS = 20_000
 _PLACE = np.uint64((1 << 30) - 1)
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of every ``width`` neighbouring values."""
-    step, least = 1, values
-    while 2 * step <= width:
-        least = np.minimum(least[:-step], least[step:])
-        step *= 2
-    rest = width - step
-    return np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
-
-
 def sampled_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Group the suffixes of each text by the anchor in their first ``length`` bytes.
 
@@ -49,7 +39,7 @@ def sampled_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> tupl
     hashes = RollingHash(data)
     grams = hashes.windows(part)
     marked = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
-    anchors = (_sliding_minimum(marked, length - part + 1) & _PLACE).astype(np.int64)
+    anchors = (sliding_minimum(marked, length - part + 1) & _PLACE).astype(np.int64)
     valid = np.zeros(len(data) + 1, np.int64)
     long = sizes >= length
     np.add.at(valid, offsets[:-1][long], 1)

@@ -117,3 +117,13 @@ def spread(values: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np
     firsts = np.cumsum(sizes) - sizes
     count = sizes[which]
     return values[np.repeat(firsts[which] - np.cumsum(count) + count, count) + np.arange(count.sum())], count
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` neighbouring values."""
+    step, least = 1, values
+    while 2 * step <= width:
+        least = np.minimum(least[:-step], least[step:])
+        step *= 2
+    rest = width - step
+    return np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
