@@ -75,7 +75,11 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     for column, new in zip(columns, (np.full(len(centre), docs[first + text]), centre, values[own][centre].view(np.int64), before, after), strict=True):
                         column.append(new)
             doc, at, signature, before, after = map(np.concatenate, columns)
-            sides = [pa.array(mix(x.astype(np.uint64)).view(np.int64).astype(np.int32)) for x in (before, after)]
+            before, after = before.astype(np.uint64), after.astype(np.uint64)
+            # In text that repeats itself many windows look the same; one of them says it all.
+            _, only = np.unique(mix(mix(mix(doc.astype(np.uint64)) ^ signature.view(np.uint64)) + before) + after, return_index=True)
+            doc, at, signature, before, after = (x[only] for x in (doc, at, signature, before, after))
+            sides = [pa.array(mix(x).view(np.int64).astype(np.int32)) for x in (before, after)]
             yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(at.astype(np.int32)), pa.array(signature), *sides], ["doc", "at", "signature", "before", "after"])
 
 
@@ -92,6 +96,8 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def passages_match(left: bytes, right: bytes, similarity: float = SIMILARITY) -> bool:
     """Whether some passage on the left and some passage on the right have nearly the same shingles."""
     a, b = np.frombuffer(left, np.uint32), np.frombuffer(right, np.uint32)
+    if left == right:
+        return len(a) >= PASSAGE
 
     def best(x: np.ndarray, y: np.ndarray) -> int:
         inside = np.concatenate([[0], np.cumsum(np.isin(x, y))])
@@ -128,7 +134,7 @@ def near_duplicate_passages(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), "text")
     texts.mapInArrow(_windows, "doc long, at int, signature long, before int, after int").write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
-    often = windows.groupBy("signature").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("signature")
+    often = windows.groupBy("signature").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("signature").checkpoint()
     sides = F.expr("stack(2, 0, before, 1, after) as (side, half)")
     halves = windows.join(often, "signature").select("doc", "at", "signature", "before", "after").select("doc", "at", "signature", sides).where("half <> 0")
     halves = halves.select("doc", "at", F.xxhash64("signature", "side", "half").alias("key")).checkpoint()

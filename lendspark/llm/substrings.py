@@ -210,7 +210,8 @@ def repeated_bytes(docs: DataFrame, length: int = LENGTH, task_rows: int = TASK_
     all_stretches = stored(
         texts.select("doc", "mark", "text").mapInArrow(_stretches(length), "doc long, mark long, start long, count long, anchor long, whole long"), "all"
     )
-    often = all_stretches.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first: Spark can only split a hot anchor in a join of two plain shuffles.
+    often = stored(all_stretches.groupBy("anchor").count().where("count > 1").select("anchor"), "often")
     shared = stored(all_stretches.join(often, "anchor"), "shared")
 
     kinds = shared.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "mark", "start", "count")).alias("one"))
