@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lendspark.llm.text import distinct_parts, read_table, slices, spread, utf8
 
 SPACE = "▁"
-_TEXT_BYTES = 16_000_000
+_TEXT_BYTES = 8_000_000
 _NEVER = float("inf")
 _AHEAD = 6
 
@@ -109,8 +109,8 @@ class PieceTransducer:
         self._reset()
 
     def _reset(self) -> None:
-        self.fits = lru_cache(maxsize=1 << 19)(self._fits)
-        self.path = lru_cache(maxsize=400_000)(self._path)
+        self.fits = lru_cache(maxsize=1 << 18)(self._fits)
+        self.path = lru_cache(maxsize=1 << 18)(self._path)
         self.ahead = lru_cache(maxsize=1 << 18)(self._ahead)
 
     def __getstate__(self):

@@ -26,7 +26,7 @@ MAGIC = b"IDPLANE1"
 BLOCK_IDS = 1 << 18
 # A file is closed once it holds so many ids, so that it can be read back as one value.
 FILE_IDS = 1 << 25
-_TEXT_BYTES = 16_000_000
+_TEXT_BYTES = 8_000_000
 
 
 class WordEncoder:
@@ -37,7 +37,7 @@ class WordEncoder:
     on their own.
     """
 
-    KEEP = 400_000
+    KEEP = 300_000
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
