@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from lendspark.llm.text import distinct_parts, read_table, slices, spread, utf8
 
 SPACE = "▁"
-_TEXT_BYTES = 8_000_000
+_TEXT_BYTES = 4_000_000
+_IDS = 400_000
 _NEVER = float("inf")
 _AHEAD = 6
 
@@ -106,12 +107,16 @@ class PieceTransducer:
             text = piece.replace(SPACE, " ").encode()
             for a, b in zip(text, text[1:], strict=False):
                 self.joined[a, b] = True
+        self.sizes = np.array([len(x) for x in self.texts])
+        self.letters = np.frombuffer(b"".join(self.texts), np.uint8)
+        # Bytes that are only part of a character.
+        self.partial = np.array([len(x) == 1 and x[0] >= 0x80 for x in self.texts])
         self._reset()
 
     def _reset(self) -> None:
-        self.fits = lru_cache(maxsize=1 << 18)(self._fits)
-        self.path = lru_cache(maxsize=1 << 18)(self._path)
-        self.ahead = lru_cache(maxsize=1 << 18)(self._ahead)
+        self.fits = lru_cache(maxsize=1 << 17)(self._fits)
+        self.path = lru_cache(maxsize=1 << 17)(self._path)
+        self.ahead = lru_cache(maxsize=1 << 17)(self._ahead)
 
     def __getstate__(self):
         return {k: v for k, v in self.__dict__.items() if k not in ("fits", "path", "ahead")}
@@ -215,6 +220,25 @@ class PieceTransducer:
         text = b"".join(map(self.texts.__getitem__, ids))
         return (text[1:] if self.prefix and text[:1] == b" " else text).decode("utf-8", "replace")
 
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        """The texts that lists of ids stand for; a null stands for an empty text."""
+        count = lists.value_lengths().fill_null(0).to_numpy()
+        out = [pa.array([], pa.string())]
+        for first, last in slices(np.concatenate([[0], np.cumsum(count)]), _IDS):
+            part = lists.slice(first, last - first)
+            ids = part.flatten().to_numpy()
+            if self.partial[ids].any():
+                out.append(pa.array([self.decode(x.as_py() or []) for x in part], pa.string()))
+                continue
+            data, sizes = spread(self.letters, self.sizes, ids)
+            bounds = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(count[first:last])])]
+            if self.prefix:
+                begins = bounds[:-1][np.diff(bounds) > 0]
+                begins = begins[data[begins] == 0x20]
+                data, bounds = np.delete(data, begins), bounds - np.searchsorted(begins, bounds)
+            out.append(pa.Array.from_buffers(pa.string(), last - first, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]))
+        return pa.concat_arrays(out)
+
 
 @lru_cache(maxsize=2)
 def load_transducer(model_file: str) -> PieceTransducer:
@@ -245,7 +269,7 @@ def piece_text(spark: SparkSession, transducer: PieceTransducer):
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(x.as_py() or []) for x in lists], pa.string())
+        return shared.value.decode_all(lists)
 
     return decode
 
