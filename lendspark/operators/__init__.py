@@ -7,7 +7,6 @@ from lendspark.operators.summary import (
     default_counts,
     first_missed_months,
     is_defaulted,
-    payment_counts,
     rolling_miss_counts,
 )
 
@@ -21,7 +20,6 @@ __all__ = [
     "is_defaulted",
     "known_loan_records",
     "last_record_streak",
-    "payment_counts",
     "rolling_miss_counts",
     "tile_of_position",
 ]

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendspark.schema import PAYMENT_STATUSES, PAYMENTS_SCHEMA
+from lendspark.schema import PAYMENT_STATUSES, PAYMENTS_SCHEMA, SUSPENSE_LOAN_ID
 
 _PAYMENT_COLUMNS = [f.name for f in PAYMENTS_SCHEMA.fields]
 
@@ -83,10 +83,18 @@ def current_records(
     )
 
 
+def assigned_records(records: DataFrame) -> DataFrame:
+    """Records that are not parked in the suspense account.
+
+    No loan has the account's id, but a tenth of the feed does.  Dropped here,
+    those rows never meet in the one task that a join by loan would send them to.
+    """
+    return records.where(F.col("loan_id") != SUSPENSE_LOAN_ID)
+
+
 def known_loan_records(records: DataFrame, loans: DataFrame) -> DataFrame:
     """Records whose ``loan_id`` is a loan; suspense and other unknown ids drop.
 
-    A semi join keeps the records' columns and never multiplies rows.  AQE's
-    skew handling splits the one hot unmatched key (the suspense account).
+    A semi join keeps the records' columns and never multiplies rows.
     """
-    return records.join(loans.select("loan_id"), "loan_id", "left_semi")
+    return assigned_records(records).join(loans.select("loan_id"), "loan_id", "left_semi")

@@ -33,20 +33,6 @@ def first_missed_months(records: DataFrame) -> DataFrame:
     )
 
 
-def payment_counts(records: DataFrame) -> DataFrame:
-    """Per loan id: record counts by status, first miss, last instalment and late days."""
-    status = F.col("payment_status")
-    return records.groupBy("loan_id").agg(
-        F.count(F.lit(1)).alias("instalments"),
-        F.count_if(status == F.lit(MISSED)).alias("missed"),
-        F.count_if(status == F.lit(LATE)).alias("late"),
-        F.count_if(status == F.lit(ON_TIME)).alias("on_time"),
-        F.min(F.when(status == F.lit(MISSED), F.col("month_number"))).alias("first_missed_month"),
-        F.max("month_number").alias("last_month"),
-        F.coalesce(F.sum(F.when(status == F.lit(LATE), F.col("days_late"))), F.lit(0)).cast("long").alias("late_days_total"),
-    )
-
-
 def rolling_miss_counts(
     records: DataFrame,
     window: int = 6,

@@ -22,13 +22,12 @@ QUANTILE_ACCURACY = 10_000
 def approx_borrowers_per_city(customers: DataFrame, loans: DataFrame, rsd: float | None = None) -> DataFrame:
     """Distinct borrowers with a loan per city (as stored).
 
-    By default the count is exact and nearly free: the join already
-    partitions the rows by ``customer_id``, so de-duplicating
-    ``(city, customer_id)`` needs no further shuffle and the per-city count
-    combines map-side.  With ``rsd`` set, a HyperLogLog++ sketch of that
+    By default the count is exact: borrowers are reduced to one row each
+    before the join, so one with many loans weighs no more than any other, and
+    the per-city count combines map-side.  With ``rsd`` set, a HyperLogLog++ sketch of that
     relative error is used instead (memory per city grows as ``1/rsd²``).
     """
-    joined = loans.select("customer_id").join(customers.select("customer_id", "city"), "customer_id")
+    joined = loans.select("customer_id").distinct().join(customers.select("customer_id", "city"), "customer_id")
     if rsd is not None:
         out = joined.groupBy("city").agg(F.approx_count_distinct("customer_id", rsd).alias("approx_borrowers"))
     else:

@@ -10,9 +10,10 @@ Each returns a small report computed from what was actually written.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.functions.calendar import month_key
@@ -202,43 +203,53 @@ def load_windows(payments: DataFrame, months: int = 12) -> list[tuple[_dt.dateti
             return windows
 
 
+def _window_marks(payments: DataFrame, windows: Sequence[tuple[_dt.datetime | None, _dt.datetime]]) -> list[str]:
+    """For each window, a text that changes whenever rows are added to it, taken away or altered."""
+    row = F.xxhash64(*[F.col(f.name) for f in PAYMENTS_SCHEMA.fields])
+    number = F.coalesce(*[F.when(_in_window(lower, upper), F.lit(i)) for i, (lower, upper) in enumerate(windows)])
+    marks = payments.groupBy(number.alias("number")).agg(F.count(F.lit(1)).alias("rows"), F.sum(row.cast("decimal(38,0)")).alias("total"))
+    found = {r.number: f"{r.rows}:{r.total}" for r in marks.collect()}
+    return [found.get(i, "0:0") for i in range(len(windows))]
+
+
+def _in_window(lower: _dt.datetime | None, upper: _dt.datetime) -> Column:
+    below = F.col("loaded_at") < F.lit(upper)
+    return below if lower is None else below & (F.col("loaded_at") >= F.lit(lower))
+
+
 def payments_upsert(
     spark: SparkSession,
     payments: DataFrame,
     root: str,
     windows: Sequence[tuple[_dt.datetime | None, _dt.datetime]] | None = None,
-    stop_after: int | None = None,
 ) -> DataFrame:
     """Merge the feed into the payments table under ``root``, one ``loaded_at`` window at a time.
 
     Each window is merged with the committed table by keeping, per
     ``emi_id``, the row with the greatest ``loaded_at``, written to a fresh
-    folder and then committed with its window number.  A rerun skips windows
-    already committed (resume), and merging a window again changes nothing,
-    because the merge keeps maxima.  ``stop_after`` ends the run after that
-    many new windows, as a stop would.  Returns the committed table.
+    folder and then committed with the window's bounds and a mark of its rows.
+    A rerun skips windows whose rows are unchanged (resume).  A window that
+    has grown or changed, or that arrives after later ones, is merged again;
+    as the merge keeps maxima, the order doesn't matter.  Returns the
+    committed table.
     """
     windows = list(windows) if windows is not None else load_windows(payments)
     last = versions.latest_commit(spark, root)
-    done = last.batch if last else 0
-    applied = 0
+    done = json.loads(last.extra or "{}").get("windows", {}) if last else {}
     cols = [f.name for f in PAYMENTS_SCHEMA.fields]
-    for number, (lower, upper) in enumerate(windows, start=1):
-        if number <= done:
+    marks = _window_marks(payments, windows) if windows else []
+    for (lower, upper), mark in zip(windows, marks, strict=True):
+        bounds = f"{lower.isoformat() if lower else ''}/{upper.isoformat()}"
+        if done.get(bounds) == mark:
             continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        cond = F.col("loaded_at") < F.lit(upper)
-        if lower is not None:
-            cond = cond & (F.col("loaded_at") >= F.lit(lower))
-        batch = payments.where(cond).select(*cols)
+        batch = payments.where(_in_window(lower, upper)).select(*cols)
         if last is not None:
             batch = spark.read.parquet(last.path).select(*cols).unionByName(batch)
         merged = current_records(batch)
         path = versions.new_version_path(root)
         merged.write.parquet(path)
-        last = versions.commit(spark, root, path, batch=number, upper=upper.isoformat())
-        applied += 1
+        done = {**done, bounds: mark}
+        last = versions.commit(spark, root, path, upper=upper.isoformat(), extra={"windows": done})
     if last is None:
         return spark.createDataFrame([], PAYMENTS_SCHEMA)
     return spark.read.parquet(last.path).select(*cols)

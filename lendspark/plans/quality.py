@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.lending import derived_days_late, derived_payment_status, flat_rate_emi, months_elapsed
-from lendspark.operators.current import current_records
+from lendspark.operators.current import assigned_records, current_records
 from lendspark.plans.sqltext import CURRENT_RECORDS_CTE
 from lendspark.schema import (
     ACTIVE,
@@ -203,7 +203,7 @@ def payment_gaps(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """
     records = current_records(payments, ["loan_id", "month_number"])
     months = records.where(F.col("month_number") >= 1).select("loan_id", "month_number").distinct()
-    known = months.join(loans.select("loan_id"), "loan_id", "left_semi")
+    known = assigned_records(months).join(loans.select("loan_id"), "loan_id", "left_semi")
     previous = F.coalesce(F.lag("month_number").over(Window.partitionBy("loan_id").orderBy("month_number")), F.lit(0))
     spans = known.select("loan_id", "month_number", previous.alias("_prev"))
     gap = F.when(
@@ -233,7 +233,7 @@ def emi_amount_mismatch(loans: DataFrame, payments: DataFrame) -> DataFrame:
         .select(F.lit("loan").alias("source"), F.col("loan_id").alias("row_id"), "expected", "actual")
     )
     records = current_records(payments, ["loan_id", "emi_amount"])
-    joined = records.join(loans.select("loan_id", F.col("emi_amount").alias("expected")), "loan_id")
+    joined = assigned_records(records).join(loans.select("loan_id", F.col("emi_amount").alias("expected")), "loan_id")
     bad_rows = joined.where(~F.col("emi_amount").eqNullSafe(F.col("expected"))).select(
         F.lit("payment").alias("source"), F.col("emi_id").alias("row_id"), "expected", F.col("emi_amount").alias("actual")
     )

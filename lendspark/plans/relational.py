@@ -17,7 +17,7 @@ from lendspark.functions.calendar import add_periods, as_date, month_key
 from lendspark.functions.labels import leverage_bucket
 from lendspark.functions.lending import DEFAULT_SCORECARD
 from lendspark.functions.rounding import half_up_ratio
-from lendspark.operators.current import current_records
+from lendspark.operators.current import assigned_records, current_records
 from lendspark.operators.summary import first_missed_months
 from lendspark.plans.sqltext import CURRENT_RECORDS_CTE, ratio_sql
 from lendspark.schema import DEFAULT_AS_OF, LATE
@@ -162,7 +162,7 @@ FROM loans l JOIN customers c ON c.customer_id = l.customer_id
 def join_three_way(customers: DataFrame, loans: DataFrame, payments: DataFrame) -> DataFrame:
     """Current records with their loan's category and their borrower's employment type."""
     records = current_records(payments, ["loan_id", "payment_status"])
-    with_loan = records.join(loans.select("loan_id", "customer_id", "loan_category"), "loan_id")
+    with_loan = assigned_records(records).join(loans.select("loan_id", "customer_id", "loan_category"), "loan_id")
     return with_loan.join(customers.select("customer_id", "employment_type"), "customer_id").select(
         "emi_id", "loan_id", "customer_id", "loan_category", "employment_type", "payment_status"
     )
@@ -262,7 +262,7 @@ COUNT_DISTINCT_SQL = "SELECT loan_category, COUNT(DISTINCT customer_id) AS borro
 def conditional_avg(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """Mean days late of late current records per loan category (NULL-skipping average of a CASE)."""
     records = current_records(payments, ["loan_id", "payment_status", "days_late"], canonical_status=True)
-    joined = records.join(loans.select("loan_id", "loan_category"), "loan_id")
+    joined = assigned_records(records).join(loans.select("loan_id", "loan_category"), "loan_id")
     late = F.when(F.col("payment_status") == F.lit(LATE), F.col("days_late"))
     g = joined.groupBy("loan_category").agg(F.sum(late).alias("_s"), F.count(late).alias("_n"))
     return g.select("loan_category", half_up_ratio(F.col("_s"), F.col("_n")).alias("avg_days_late"))

@@ -4,13 +4,13 @@ vintage curves, per-loan repayment features, borrower exposure and the KPI snaps
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.calendar import add_periods, month_key, quarter_key
 from lendspark.functions.labels import first_miss_group, score_band
 from lendspark.functions.rounding import rate_pct
-from lendspark.operators.current import current_records, known_loan_records
+from lendspark.operators.current import assigned_records, current_records, known_loan_records
 from lendspark.operators.streak import decaying_streak, last_record_streak
 from lendspark.operators.summary import default_counts, first_missed_months, is_defaulted, rolling_miss_counts
 from lendspark.plans.analyses import SCORE_BAND_SQL_CASE
@@ -313,7 +313,7 @@ def collections_worklist(loans: DataFrame, payments: DataFrame, min_streak: int
     """Active loans whose miss streak after their latest record is at least ``min_streak``."""
     active = loans.where(F.col("loan_status") == F.lit(ACTIVE)).select("loan_id", "customer_id")
     records = current_records(payments, ["loan_id", "month_number", "due_date", "payment_status"], canonical_status=True)
-    known = records.join(active.select("loan_id"), "loan_id", "left_semi")
+    known = assigned_records(records).join(active.select("loan_id"), "loan_id", "left_semi")
     last = last_record_streak(known, extra=("due_date",))
     flagged = last.where(F.col("missed_streak") >= min_streak).join(active, "loan_id")
     return flagged.select(
@@ -587,7 +587,7 @@ def delinquency_aging_snapshot(loans: DataFrame, payments: DataFrame) -> DataFra
     """
     active = loans.where(F.col("loan_status") == F.lit(ACTIVE)).select("loan_id", "loan_amount")
     records = current_records(payments, ["loan_id", "month_number", "payment_status"], canonical_status=True)
-    last = last_record_streak(records.join(active.select("loan_id"), "loan_id", "left_semi"))
+    last = last_record_streak(assigned_records(records).join(active.select("loan_id"), "loan_id", "left_semi"))
     aged = active.join(last.select("loan_id", "missed_streak"), "loan_id", "left")
     bucket = streak_bucket(F.coalesce(F.col("missed_streak"), F.lit(0)))
     g = aged.groupBy(bucket.alias("delinquency_bucket")).agg(
@@ -689,7 +689,7 @@ def exposure_at_default(loans: DataFrame, payments: DataFrame) -> DataFrame:
     defaulted = loans.where(is_defaulted()).select("loan_id", "loan_category", "loan_amount", "tenure_months")
     records = current_records(payments, ["loan_id", "payment_status"], canonical_status=True)
     paid = (
-        records.join(defaulted.select("loan_id"), "loan_id", "left_semi")
+        assigned_records(records).join(defaulted.select("loan_id"), "loan_id", "left_semi")
         .groupBy("loan_id")
         .agg(F.count_if(F.col("payment_status") != F.lit(MISSED)).alias("_paid"))
     )
@@ -730,3 +730,52 @@ SELECT loan_category, defaulted_loans, principal, CAST(cents AS DECIMAL(22,0)) /
        {rate_sql('cents', 'principal * 100')} AS exposure_pct
 FROM g
 """
+
+
+def defaulted_loan_exposure(loans: DataFrame) -> DataFrame:
+    """What else the borrower of each defaulted loan owes, one row per defaulted loan.
+
+    Each borrower's loans are summed up once and the loan's own part is taken
+    off, so a borrower with many loans costs one row for each, not a pair for
+    any two of them.
+    """
+    status, amount = F.col("loan_status"), F.col("loan_amount")
+
+    def count(value: str) -> Column:
+        return F.count(F.when(status == value, 1))
+
+    held = loans.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("all_loans"),
+        count("Active").alias("other_active"),
+        count("Closed").alias("other_closed"),
+        count("Defaulted").alias("all_defaulted"),
+        F.sum(amount).alias("all_principal"),
+        F.coalesce(F.sum(F.when(status == "Active", amount)), F.lit(0)).alias("other_active_principal"),
+    )
+    return (
+        loans.where(status == "Defaulted")
+        .select("loan_id", "customer_id", "loan_amount")
+        .join(held, "customer_id")
+        .select(
+            "loan_id",
+            "customer_id",
+            (F.col("all_loans") - 1).alias("other_loans"),
+            "other_active",
+            "other_closed",
+            (F.col("all_defaulted") - 1).alias("other_defaulted"),
+            (F.col("all_principal") - amount).alias("other_principal"),
+            "other_active_principal",
+        )
+    )
+
+
+DEFAULTED_LOAN_EXPOSURE_SQL = """
+SELECT d.loan_id, d.customer_id, COUNT(o.loan_id) AS other_loans,
+       COUNT(*) FILTER (WHERE o.loan_status = 'Active') AS other_active,
+       COUNT(*) FILTER (WHERE o.loan_status = 'Closed') AS other_closed,
+       COUNT(*) FILTER (WHERE o.loan_status = 'Defaulted') AS other_defaulted,
+       COALESCE(SUM(o.loan_amount), 0)::BIGINT AS other_principal,
+       COALESCE(SUM(o.loan_amount) FILTER (WHERE o.loan_status = 'Active'), 0)::BIGINT AS other_active_principal
+FROM loans d LEFT JOIN loans o ON o.customer_id = d.customer_id AND o.loan_id <> d.loan_id
+WHERE d.loan_status = 'Defaulted' GROUP BY d.loan_id, d.customer_id
+"""

@@ -19,7 +19,7 @@ from lendspark.functions.lending import (
     flat_rate_emi as flat_rate_emi_expr,
     months_elapsed,
 )
-from lendspark.operators.current import current_records
+from lendspark.operators.current import assigned_records, current_records
 from lendspark.operators.streak import decaying_streak, last_record_streak
 from lendspark.operators.summary import is_defaulted
 from lendspark.plans.sqltext import CURRENT_RECORDS_CTE, ratio_sql
@@ -256,7 +256,7 @@ def miss_probability(
         F.when(is_defaulted(), F.col("_p") / F.lit(2)).otherwise(F.lit(base_rate)).alias("_base"),
     )
     records = current_records(payments, ["loan_id", "month_number", "payment_status"], canonical_status=True)
-    known = records.join(scored, "loan_id")
+    known = assigned_records(records).join(scored, "loan_id")
     streaks = decaying_streak(known)
     p = F.col("_base") + F.lit(streak_weight) * F.col("prior_streak")
     capped = F.when(p > F.lit(1), F.lit(Decimal(1))).otherwise(p)
@@ -329,7 +329,7 @@ def projected_missed_instalments(
     """
     active = loans.where(F.col("loan_status") == F.lit(ACTIVE)).select("loan_id", "tenure_months")
     records = current_records(payments, ["loan_id", "month_number", "payment_status"], canonical_status=True)
-    known = records.join(active.select("loan_id"), "loan_id", "left_semi")
+    known = assigned_records(records).join(active.select("loan_id"), "loan_id", "left_semi")
     last = last_record_streak(known)
     per_loan = last.join(active, "loan_id").select(
         "loan_id",

@@ -600,3 +600,8 @@ def exposure_at_default(spark: SparkSession, location: str) -> DataFrame:
     """Per loan category: defaulted loans, their principal and the principal still outstanding."""
     p = load_portfolio(spark, location)
     return P.exposure_at_default(p.loans, p.payments)
+
+
+def defaulted_loan_exposure(spark: SparkSession, location: str) -> DataFrame:
+    """What else the borrower of each defaulted loan owes."""
+    return P.defaulted_loan_exposure(load_portfolio(spark, location).loans)

@@ -102,15 +102,6 @@ DEFAULT_AS_OF = _dt.date(2026, 6, 1)
 # Instalments fall due every thirty days after disbursal.
 PERIOD_DAYS = 30
 
-# Product table: category, amount range (inclusive), tenure options, risk weight.
-DEFAULT_PRODUCTS = (
-    ("Home", 1_500_000, 6_000_000, (120, 180, 240), Decimal("0.5")),
-    ("Auto", 300_000, 1_200_000, (36, 48, 60), Decimal("0.9")),
-    ("Personal", 50_000, 800_000, (12, 24, 36), Decimal("1.3")),
-    ("Education", 100_000, 2_000_000, (36, 60, 84), Decimal("0.6")),
-    ("Business", 200_000, 3_000_000, (24, 36, 60), Decimal("1.1")),
-)
-
 # Value ranges of the book's borrowers and loans.
 AGE_RANGE = (22, 60)
 INCOME_FLOOR = 15_000

@@ -91,6 +91,12 @@ def _scalar(spark: SparkSession, url: str, sql: str, properties: Mapping[str, st
     return reader.load().first()
 
 
+def bounds_query(url: str, table: str, column: str) -> str:
+    """The query for a column's least and greatest value, with the name quoted as the database does it."""
+    mark = "`" if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+    return f"SELECT MIN({mark}{column}{mark}) AS LO, MAX({mark}{column}{mark}) AS HI FROM {table}"
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -107,8 +113,7 @@ def read_jdbc_table(
     first slice open below (NULL ids included) and the last open above, so
     every row is read exactly once however the ids are spread.
     """
-    quoted = f'"{partition_column}"'
-    bounds = _scalar(spark, url, f"SELECT MIN({quoted}) AS LO, MAX({quoted}) AS HI FROM {table}", properties)
+    bounds = _scalar(spark, url, bounds_query(url, table, partition_column), properties)
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)

@@ -282,3 +282,11 @@ def test_coded_status_answers_label_tests_like_the_raw_label(make_portfolio):
             assert df.where(F.col("payment_status") != label).count() == (4 if label == "Missed" else 3)
     counts = dict(rows_of(Q.domain_violations(p.customers, p.loans, p.payments, p.products), "rule", "violations"))
     assert counts["payment_status_domain"] == 2
+
+
+def test_defaulted_loan_exposure_of_a_borrower_with_many_loans(spark):
+    from lendspark.plans.reports import defaulted_loan_exposure
+
+    loans = [(1, 7, 100, "Defaulted"), (2, 7, 50, "Defaulted"), (3, 7, 30, "Active"), (4, 7, 20, "Closed"), (5, 8, 10, "Defaulted"), (6, 9, 5, "Active")]
+    found = defaulted_loan_exposure(spark.createDataFrame(loans, "loan_id long, customer_id long, loan_amount long, loan_status string"))
+    assert {tuple(r) for r in found.collect()} == {(1, 7, 3, 1, 1, 1, 100, 30), (2, 7, 3, 1, 1, 1, 150, 30), (5, 8, 0, 0, 0, 0, 0, 0)}

@@ -80,7 +80,7 @@ def test_upsert_matches_one_batch_any_split_and_resumes(spark, scratch, small):
     assert _same_rows(one, whole)
     root = _fresh(scratch, "upsert")
     windows = J.load_windows(small.payments, months=6)
-    partial = J.payments_upsert(spark, small.payments, root, windows=windows, stop_after=2)
+    partial = J.payments_upsert(spark, small.payments, root, windows=windows[:2])
     assert partial.count() < whole.count()
     resumed = J.payments_upsert(spark, small.payments, root, windows=windows)
     assert _same_rows(resumed, whole)
@@ -88,16 +88,25 @@ def test_upsert_matches_one_batch_any_split_and_resumes(spark, scratch, small):
     assert _same_rows(rerun, whole)
 
 
+def test_upsert_takes_in_rows_that_reach_a_committed_window_later(spark, scratch, small):
+    whole = current_records(small.payments)
+    year = F.year("loaded_at")
+    for first in (F.col("emi_id") % 3 > 0, year != 2023, year > 2023):
+        root = _fresh(scratch, "upsert")
+        J.payments_upsert(spark, small.payments.where(first), root)
+        assert _same_rows(J.payments_upsert(spark, small.payments, root), whole)
+
+
 def test_upsert_keeps_the_newer_record_when_an_older_one_arrives_late(spark, scratch):
     newer = (1, 7, 1, dt.date(2024, 1, 1), None, "Late", dt.date(2024, 2, 1), 31, dt.datetime(2024, 3, 1))
     older = (1, 7, 1, dt.date(2024, 1, 1), None, "Missed", None, None, dt.datetime(2024, 1, 5))
+    other = (2, 7, 2, dt.date(2024, 1, 31), None, "Missed", None, None, dt.datetime(2024, 1, 6))
     root = _fresh(scratch, "upsert")
     windows = [(None, dt.datetime(2024, 2, 1)), (dt.datetime(2024, 2, 1), dt.datetime(2024, 4, 1))]
-    first = spark.createDataFrame([newer], PAYMENTS_SCHEMA)
-    J.payments_upsert(spark, first, root, windows=windows)
-    both = spark.createDataFrame([newer, older], PAYMENTS_SCHEMA)
-    out = J.payments_upsert(spark, both, root, windows=windows + [(dt.datetime(2024, 4, 1), dt.datetime(2024, 5, 1))])
-    assert [r.payment_status for r in out.collect()] == ["Late"]
+    J.payments_upsert(spark, spark.createDataFrame([newer], PAYMENTS_SCHEMA), root, windows=windows)
+    late = spark.createDataFrame([older, other], PAYMENTS_SCHEMA)
+    out = J.payments_upsert(spark, late, root, windows=windows[:1])
+    assert {(r.emi_id, r.payment_status) for r in out.collect()} == {(1, "Late"), (2, "Missed")}
 
 
 def test_partitioned_export_publishes_whole_versions(spark, scratch, small):
@@ -119,3 +128,10 @@ def test_risk_report_run_writes_ten_tables(spark, scratch, small):
     assert len(report) == 10
     assert report["customer_risk_scores"] == A.customer_risk_scores(small.customers, small.loans, small.payments).count()
     assert report["category_default_ranking"] == spark.table(f"{db}.category_default_ranking").count()
+
+
+def test_bounds_query_quotes_as_the_database_does():
+    from lendspark.sources.jdbc import bounds_query
+
+    assert bounds_query("jdbc:mysql://h/db", "loans", "loan_id") == "SELECT MIN(`loan_id`) AS LO, MAX(`loan_id`) AS HI FROM loans"
+    assert bounds_query("jdbc:postgresql://h/db", "loans", "loan_id") == 'SELECT MIN("loan_id") AS LO, MAX("loan_id") AS HI FROM loans'
