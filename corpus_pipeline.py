@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lendspark.llm.decontaminate import drop_benchmark_leaks
 from lendspark.llm.exact import drop_exact_duplicates
-from lendspark.llm.pieces import default_model, load_transducer, piece_ids, piece_text
+from lendspark.llm.pieces import coded_pieces, default_model, load_transducer
 from lendspark.llm.quality import drop_low_quality
 from lendspark.llm.simhash import drop_near_duplicates
 from lendspark.llm.text import read_table
@@ -44,9 +44,8 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their SentencePiece ids and the text that these decode to."""
-    transducer = load_transducer(default_model())
-    coded = docs.withColumn("piece_ids", piece_ids(spark, transducer)("text"))
-    return coded.withColumn("decoded", piece_text(spark, transducer)("piece_ids")).withColumn("n_pieces", F.size("piece_ids"))
+    coded = coded_pieces(spark, load_transducer(default_model()))("text")
+    return docs.withColumns({"piece_ids": coded["ids"], "decoded": coded["decoded"], "n_pieces": F.size(coded["ids"])})
 
 
 STAGES = [

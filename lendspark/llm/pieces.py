@@ -215,6 +215,16 @@ class PieceTransducer:
         ids, count = spread(np.frombuffer(b"".join(paths), np.int32), sizes, which)
         return ids, np.diff(np.concatenate([[0], np.cumsum(count)])[np.searchsorted(starts, offsets)])
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text as a list, worked out for a bounded slice of texts at a time."""
+        _, offsets = utf8(texts)
+        ids, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for first, last in slices(offsets, _TEXT_BYTES):
+            part = self.encode(texts.slice(first, last - first))
+            ids.append(part[0])
+            sizes.append(part[1])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(ids)))
+
     def decode(self, ids: list[int]) -> str:
         """The text that a list of ids stands for."""
         text = b"".join(map(self.texts.__getitem__, ids))
@@ -246,32 +256,20 @@ def load_transducer(model_file: str) -> PieceTransducer:
         return PieceTransducer(file.read())
 
 
-def piece_ids(spark: SparkSession, transducer: PieceTransducer):
-    """A column function: the SentencePiece ids of a text; null and empty texts have none."""
-    shared = spark.sparkContext.broadcast(transducer)
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        _, offsets = utf8(texts)
-        ids, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for first, last in slices(offsets, _TEXT_BYTES):
-            part = shared.value.encode(texts.slice(first, last - first))
-            ids.append(part[0])
-            sizes.append(part[1])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(ids)))
-
-    return encode
+def coded_pieces(spark: SparkSession, transducer: PieceTransducer):
+    """A column function: the SentencePiece ``ids`` of a text, and the text that they stand for as ``decoded``.
 
-
-def piece_text(spark: SparkSession, transducer: PieceTransducer):
-    """A column function: the text that SentencePiece ids stand for."""
+    Null and empty texts have no ids.  One function gives both, as Spark
+    would encode a text once more for a separate function that decodes.
+    """
     shared = spark.sparkContext.broadcast(transducer)
 
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        return shared.value.decode_all(lists)
+    @F.arrow_udf("ids array<int>, decoded string")
+    def code(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode_all(texts)
+        return pa.StructArray.from_arrays([ids, shared.value.decode_all(ids)], ["ids", "decoded"])
 
-    return decode
+    return code
 
 
 def default_model() -> str:
@@ -285,12 +283,12 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     A text with the mark U+2581 in it decodes to a space there, so it doesn't.
     """
     spark, transducer = docs.sparkSession, load_transducer(model_file or default_model())
-    coded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("ids", piece_ids(spark, transducer)("text"))
-    return coded.select(
+    coded = coded_pieces(spark, transducer)("text")
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_ids"),
-        (piece_text(spark, transducer)("ids") == F.col("text")).alias("round_trip"),
+        coded["ids"].alias("ids"),
+        F.size(coded["ids"]).cast("long").alias("n_ids"),
+        (coded["decoded"] == F.col("text")).alias("round_trip"),
     )
 
 
