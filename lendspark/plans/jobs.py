@@ -1,9 +1,9 @@
 """Batch jobs that write: the analysis store load, the validated load with quarantine,
 the instalment upsert, the partitioned export and the risk report run.
 
-Jobs write through the catalog (``saveAsTable`` into a database) or into
-fresh versioned folders published by a commit record
-(:mod:`lendspark.sources.versions`); they never delete a path they were given.
+Jobs write to fresh folders, which they publish as a catalog table or by a
+commit record (:mod:`lendspark.sources.versions`); they never delete a path
+they were given, and can run again from any session.
 Each returns a small report computed from what was actually written.
 """
 
@@ -22,7 +22,7 @@ from lendspark.plans import analyses as A
 from lendspark.schema import PAYMENTS_SCHEMA, REQUIRED_COLUMNS, TABLE_SCHEMAS
 from lendspark.sources import versions
 from lendspark.plans.sqltext import CURRENT_RECORDS_CTE
-from lendspark.sources.portfolio import Portfolio, ensure_database, write_portfolio
+from lendspark.sources.portfolio import Portfolio, ensure_database, replace_table, write_portfolio
 
 
 def portfolio_load(spark: SparkSession, portfolio: Portfolio, database: str, location: str | None = None) -> DataFrame:
@@ -82,12 +82,12 @@ def validated_portfolio_load(
     def split(name: str, df: DataFrame, reason: F.Column) -> DataFrame:
         cols = [f.name for f in TABLE_SCHEMAS[name].fields]
         tagged = df.withColumn("_reason", reason)
-        tagged.where(F.col("_reason").isNull()).select(*cols).write.mode("overwrite").saveAsTable(fq(name))
+        stored = replace_table(tagged.where(F.col("_reason").isNull()).select(*cols), database, name)
         bad = tagged.where(F.col("_reason").isNotNull()).select(
             F.lit(name).alias("table_name"), F.col("_reason").alias("reason"), F.to_json(F.struct(*cols)).alias("record")
         )
         quarantine_parts.append(bad)
-        return spark.table(fq(name))
+        return stored
 
     customers = portfolio.customers
     c = customers.join(_repeated_keys(customers, "customer_id"), "customer_id", "left")
@@ -122,9 +122,7 @@ def validated_portfolio_load(
     q = quarantine_parts[0]
     for part in quarantine_parts[1:]:
         q = q.unionByName(part)
-    q.write.mode("overwrite").saveAsTable(fq("quarantine"))
-
-    stored_q = spark.table(fq("quarantine")).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
+    stored_q = replace_table(q, database, "quarantine").groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
     parts = []
     for name in ("customers", "loans", "emi_payments"):
         read = portfolio.table(name).agg(F.count(F.lit(1)).alias("rows_read"))
@@ -266,7 +264,8 @@ def payments_partitioned_export(spark: SparkSession, payments: DataFrame, root:
 
     The output goes to a fresh version folder and becomes visible only when
     its commit record is written, so readers (:func:`read_partitioned_export`)
-    see the old or the new output as a whole.  Rows are range-partitioned on
+    see the old or the new output as a whole; a plain read of ``root`` finds
+    no table rather than several versions.  Rows are range-partitioned on
     ``(due_month, emi_id)`` so each task writes few months and a busy month is
     split across tasks.  Reports rows per due month as written.
     """
@@ -320,10 +319,8 @@ def risk_report_run(spark: SparkSession, portfolio: Portfolio, database: str, lo
     ensure_database(spark, database, location)
     parts = []
     for name, build in RISK_ANALYSES:
-        build(portfolio).write.mode("overwrite").saveAsTable(f"`{database}`.`{name}`")
-        parts.append(
-            spark.table(f"`{database}`.`{name}`").agg(F.lit(name).alias("analysis"), F.count(F.lit(1)).alias("row_count"))
-        )
+        stored = replace_table(build(portfolio), database, name)
+        parts.append(stored.agg(F.lit(name).alias("analysis"), F.count(F.lit(1)).alias("row_count")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

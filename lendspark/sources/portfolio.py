@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from lendspark.schema import LENDING_TABLES, TABLE_SCHEMAS
 from lendspark.session import ensure_checkpoint_dir
+from lendspark.sources import versions
 
 
 class SchemaMismatch(ValueError):
@@ -149,6 +150,22 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     return database
 
 
+def replace_table(df: DataFrame, database: str, name: str, loan_buckets: int | None = None) -> DataFrame:
+    """Replace the table ``name`` of ``database`` with the rows of ``df``; returns the stored table.
+
+    The rows go to a fresh folder under the database's location, and the table
+    is then registered with that folder.  A session whose catalog doesn't know
+    the tables of an earlier session can therefore replace them too.
+    """
+    spark = df.sparkSession
+    root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    writer = df.write.mode("overwrite").format("parquet").option("path", versions.new_version_path(f"{root}/{name}"))
+    if loan_buckets:
+        writer = writer.bucketBy(loan_buckets, "loan_id").sortBy("loan_id")
+    writer.saveAsTable(f"`{database}`.`{name}`")
+    return spark.table(f"`{database}`.`{name}`")
+
+
 def write_portfolio(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -168,10 +185,7 @@ def write_portfolio(
     order = [t for t in LENDING_TABLES if t in tables] + [t for t in tables if t not in LENDING_TABLES]
     for name in order:
         df = tables[name].select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields])
-        writer = df.write.mode("overwrite").format("parquet")
-        if bucket_loans_by and name in ("loans", "emi_payments"):
-            writer = writer.bucketBy(bucket_loans_by, "loan_id").sortBy("loan_id")
-        writer.saveAsTable(f"`{database}`.`{name}`")
+        replace_table(df, database, name, bucket_loans_by if name in ("loans", "emi_payments") else None)
     parts = [
         spark.table(f"`{database}`.`{name}`").agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_written")

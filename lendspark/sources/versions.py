@@ -21,8 +21,12 @@ _COMMIT_SCHEMA = "seq long, path string, batch long, upper string, extra string,
 
 
 def new_version_path(root: str, label: str = "v") -> str:
-    """A folder under ``root`` that no earlier run can have used."""
-    return f"{root.rstrip('/')}/{label}={uuid.uuid4().hex}"
+    """A folder under ``root`` that no earlier run can have used.
+
+    File readers skip folders that start with an underscore, so a plain read
+    of ``root`` never mixes versions.
+    """
+    return f"{root.rstrip('/')}/_versions/{label}={uuid.uuid4().hex}"
 
 
 def _has_commits(spark: SparkSession, root: str) -> bool:

@@ -6,6 +6,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lendspark.operators.current import current_records
@@ -60,6 +61,14 @@ def test_portfolio_load_round_trip_and_rerun(spark, scratch, small):
         assert _same_rows(spark.table(f"{db}.{name}"), small.table(name))
 
 
+def test_loads_replace_tables_that_the_catalog_does_not_know(spark, scratch, small):
+    # Two databases at one location stand for two sessions that don't share a catalog.
+    for job in (J.portfolio_load, J.validated_portfolio_load):
+        location = _fresh(scratch, "db")
+        reports = [job(spark, small, f"session_{uuid.uuid4().hex[:8]}", location).collect() for _ in range(2)]
+        assert reports[0] == reports[1]
+
+
 def test_validated_load_accounts_for_every_row(spark, scratch, small):
     db = f"valid_{uuid.uuid4().hex[:8]}"
     report = {r.table_name: r for r in J.validated_portfolio_load(spark, small, db, _fresh(scratch, "db")).collect()}
@@ -120,6 +129,8 @@ def test_partitioned_export_publishes_whole_versions(spark, scratch, small):
     assert months == {r.m for r in current.select(F.date_format("due_date", "yyyy-MM").alias("m")).distinct().collect()}
     J.payments_partitioned_export(spark, small.payments.where(F.col("loan_id") != 99999999999), root)
     assert J.read_partitioned_export(spark, root).where(F.col("loan_id") == 99999999999).count() == 0
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(root)
 
 
 def test_risk_report_run_writes_ten_tables(spark, scratch, small):
