@@ -2,8 +2,8 @@
 
 Training, scoring and evaluation run as distributed Spark ML jobs; hold-out
 sets are drawn by a hash of the loan id and a seed, so they are repeatable and
-never depend on partitioning.  Each fit logs its held-out area under the ROC
-curve.
+never depend on partitioning.  A fit takes at most ``MAX_TRAINING_ROWS`` rows;
+every row is scored.  Each fit logs its held-out area under the ROC curve.
 """
 
 from __future__ import annotations
@@ -26,9 +26,13 @@ from lendspark.plans.approx import unit_hash
 from lendspark.plans.reports import loan_payment_features
 from lendspark.plans.rules import default_probability
 from lendspark.schema import MISSED
+from lendspark.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
+# Labelled rows that a classifier learns from at most.
+MAX_TRAINING_ROWS = 100_000
+
 
 @dataclass
 class FittedScores:
@@ -44,6 +48,25 @@ def held_out_flag(loan_id, seed: int, share: float = 0.2):
     return unit_hash(loan_id, seed + 7919) < F.lit(share)
 
 
+def _stored(frame: DataFrame) -> DataFrame:
+    """The rows written once to the checkpoint folder, so that fitting and scoring don't rebuild them."""
+    ensure_checkpoint_dir(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def training_rows(frame: DataFrame, key: str, seed: int, most: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """At most ``most`` rows outside the hold-out, chosen and ordered by a hash of ``key``.
+
+    They fill one partition in that order, so equal rows give an equal model
+    however ``frame`` is partitioned.
+    """
+    rows = frame.where(~F.col("held_out"))
+    place = unit_hash(F.col(key), seed)
+    # Sort little more than what is kept.
+    near = rows.where(place < F.lit(1.1 * most / max(rows.count(), 1)))
+    return _stored(near.orderBy(place, key).limit(most).coalesce(1))
+
+
 def _auc(df: DataFrame, score: str, label: str = "label") -> float:
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC")
     return float(evaluator.evaluate(df.select(F.col(score).cast("double"), F.col(label).cast("double"))))
@@ -100,9 +123,9 @@ def fit_default_classifier(customers: DataFrame, loans: DataFrame, payments: Dat
         .withColumn("history_share", F.col("last_month_filled") / F.greatest(F.col("tenure_months"), F.lit(1)))
         .withColumn("held_out", held_out_flag(F.col("loan_id"), seed))
     )
-    frame = frame.drop("loan_status")
+    frame = _stored(frame.drop("loan_status"))
     pipeline = _pipeline(_LOAN_NUMERIC + _BORROWER_NUMERIC + _REPAYMENT, ["loan_category", "employment_type"], seed)
-    model = pipeline.fit(frame.where(~F.col("held_out")))
+    model = pipeline.fit(training_rows(frame, "loan_id", seed))
     scored = model.transform(frame).withColumn("default_score", vector_to_array(F.col("probability"))[1])
     evaluation = scored.where(F.col("held_out"))
     auc = _auc(evaluation, "default_score")
@@ -153,11 +176,9 @@ def fit_instalment_miss_model(customers: DataFrame, loans: DataFrame, payments:
     frame = (
         frame.withColumn("label", (F.col("payment_status") == F.lit(MISSED)).cast("double"))
         .withColumn("held_out", held_out_flag(F.col("loan_id"), seed))
-        .withColumn("elapsed_share", F.col("month_number") / F.greatest(F.col("tenure_months"), F.lit(1)))
     )
+    frame = _stored(frame)
     numeric = _LOAN_NUMERIC + _BORROWER_NUMERIC + [
-        "month_number",
-        "elapsed_share",
         "prior_records",
         "prior_missed",
         "prior_late_days",
@@ -166,7 +187,7 @@ def fit_instalment_miss_model(customers: DataFrame, loans: DataFrame, payments:
         "prior_miss_share",
     ]
     pipeline = _pipeline(numeric, ["loan_category", "employment_type"], seed, max_iter=40)
-    model = pipeline.fit(frame.where(~F.col("held_out")))
+    model = pipeline.fit(training_rows(frame, "emi_id", seed))
     scored = model.transform(frame).withColumn("miss_score", vector_to_array(F.col("probability"))[1])
     evaluation = scored.where(F.col("held_out"))
     auc = _auc(evaluation, "miss_score")
@@ -233,15 +254,22 @@ def scorecard_terms(loans: DataFrame, customers: DataFrame) -> DataFrame:
 def default_scorecard_fit(loans: DataFrame, customers: DataFrame, max_iter: int = 100) -> DataFrame:
     """Unpenalised maximum-likelihood logistic weights of the scorecard's terms plus ``intercept``.
 
-    Fitted by iteratively reweighted least squares (Spark's binomial GLM), each
-    iteration one distributed pass.  Terms constant over the input are left out.
+    Fitted by iteratively reweighted least squares (Spark's binomial GLM) on the
+    few combinations of terms that occur, each weighted by its loans.  Terms constant over the input are left out.
     """
-    data = scorecard_terms(loans, customers)
+    data = _stored(scorecard_terms(loans, customers).groupBy("label", *SCORECARD_TERMS).agg(F.count(F.lit(1)).alias("loans")))
     spread = data.agg(*[(F.max(t) - F.min(t)).alias(t) for t in SCORECARD_TERMS]).first()
     used = [t for t in SCORECARD_TERMS if spread[t] is not None and spread[t] > 0]
     assembled = VectorAssembler(inputCols=used, outputCol="features").transform(data)
     glm = GeneralizedLinearRegression(
-        family="binomial", link="logit", labelCol="label", featuresCol="features", regParam=0.0, maxIter=max_iter, tol=1e-10
+        family="binomial",
+        link="logit",
+        labelCol="label",
+        featuresCol="features",
+        weightCol="loans",
+        regParam=0.0,
+        maxIter=max_iter,
+        tol=1e-10,
     )
     model = glm.fit(assembled)
     rows = [("intercept", float(model.intercept))] + [(t, float(w)) for t, w in zip(used, model.coefficients.toArray())]
