@@ -11,6 +11,9 @@ costs nothing extra.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -192,6 +195,72 @@ UNION ALL SELECT 'ontime_nonzero_days', COUNT(*) FILTER (WHERE payment_status =
 """
 
 
+@dataclass(frozen=True)
+class ValueRule:
+    """What a column may hold: values from ``lowest`` to ``highest`` (either may be absent), or the ``allowed`` texts."""
+
+    table: str
+    column: str
+    lowest: Decimal | int | None = None
+    highest: Decimal | int | None = None
+    allowed: tuple[str, ...] | None = None
+
+    def broken(self) -> Column:
+        """True where the column holds a value that the rule forbids; NULL breaks no rule."""
+        value, checks = F.col(self.column), []
+        if self.lowest is not None:
+            checks.append(value < F.lit(self.lowest))
+        if self.highest is not None:
+            checks.append(value > F.lit(self.highest))
+        if self.allowed is not None:
+            checks.append(~value.isin(*self.allowed))
+        return reduce(Column.__or__, checks, F.lit(False))
+
+
+LENDER_RULES = (
+    ValueRule("customers", "age", 21, 68),
+    ValueRule("customers", "monthly_income", 1),
+    ValueRule("customers", "credit_score", 300, 900),
+    ValueRule("customers", "employment_type", allowed=tuple(EMPLOYMENT_TYPES)),
+    ValueRule("loans", "interest_rate", Decimal("7.50"), Decimal("18.50")),
+    ValueRule("loans", "tenure_months", 12, 240),
+    ValueRule("loans", "loan_status", allowed=tuple(LOAN_STATUSES)),
+    ValueRule("emi_payments", "days_late", 0, 120),
+)
+
+
+def lender_rule_check(
+    customers: DataFrame, loans: DataFrame, payments: DataFrame, rules: Sequence[ValueRule] = LENDER_RULES
+) -> DataFrame:
+    """Per rule of the lender, the values checked and those that break it, zeros included.
+
+    Payments count as their current records.  Each table is read once for all
+    of its rules.  A rule for an unknown table or column, or a second rule for
+    one column, is an error.
+    """
+    tables = {"customers": customers, "loans": loans, "emi_payments": payments}
+    names = [(r.table, r.column) for r in rules]
+    unknown = [f"{t}.{c}" for t, c in names if t not in tables or c not in tables[t].columns]
+    if unknown or len(set(names)) < len(names):
+        raise ValueError(f"unknown columns: {', '.join(unknown)}" if unknown else "more than one rule for a column")
+    parts = []
+    for name, table in tables.items():
+        own = [r for r in rules if r.table == name]
+        if not own:
+            continue
+        rows = current_records(table, [r.column for r in own if r.column != "emi_id"]) if name == "emi_payments" else table
+        counts = [
+            F.struct(
+                F.lit(f"{name}.{r.column}").alias("rule"),
+                F.count(r.column).alias("rows_checked"),
+                F.count_if(r.broken()).alias("violations"),
+            )
+            for r in own
+        ]
+        parts.append(rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts")))
+    return _union_all(parts)
+
+
 def payment_gaps(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """Instalment numbers 1..m missing from each loan's current records (m = its latest number).
 

@@ -185,6 +185,12 @@ def domain_violations(spark: SparkSession, location: str) -> DataFrame:
     return Q.domain_violations(p.customers, p.loans, p.payments, p.products)
 
 
+def lender_rule_check(spark: SparkSession, location: str) -> DataFrame:
+    """Values checked and violations per rule of the lender."""
+    p = load_portfolio(spark, location)
+    return Q.lender_rule_check(p.customers, p.loans, p.payments)
+
+
 def payment_gaps(spark: SparkSession, location: str) -> DataFrame:
     """Instalment numbers missing from each loan's history."""
     p = load_portfolio(spark, location)
