@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.schema import PAYMENT_STATUSES, PAYMENTS_SCHEMA, SUSPENSE_LOAN_ID
@@ -83,6 +83,18 @@ def current_records(
     )
 
 
+def record_versions(payments: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Every version of each instalment record, with ``replaced_at``: when the next one was loaded.
+
+    Copies of a version are reduced map-side before the window, so the window
+    sees one row per version however often a file was loaded.  ``replaced_at``
+    is NULL for the current record.
+    """
+    carried = [c for c in (columns or _PAYMENT_COLUMNS) if c not in ("emi_id", "loaded_at")]
+    once = payments.groupBy("emi_id", "loaded_at").agg(*[F.max(c).alias(c) for c in carried])
+    return once.withColumn("replaced_at", F.lead("loaded_at").over(Window.partitionBy("emi_id").orderBy("loaded_at")))
+
+
 def assigned_records(records: DataFrame) -> DataFrame:
     """Records that are not parked in the suspense account.
 

@@ -27,10 +27,15 @@ from lendspark.schema import ACTIVE, CLOSED, DEFAULT_AS_OF, DEFAULTED, PERIOD_DA
 from lendspark.session import ensure_checkpoint_dir
 
 
-def scored_loans(loans: DataFrame, customers: DataFrame, scorecard: Scorecard = DEFAULT_SCORECARD) -> DataFrame:
-    """Loans joined to their borrower with ``_p``, the scorecard probability as an exact decimal."""
+def scored_loans(
+    loans: DataFrame, customers: DataFrame, scorecard: Scorecard = DEFAULT_SCORECARD, how: str = "inner"
+) -> DataFrame:
+    """Loans joined to their borrower with ``_p``, the scorecard probability as an exact decimal.
+
+    With ``how="left"`` loans without a known borrower stay, unscored.
+    """
     joined = loans.join(
-        customers.select("customer_id", "monthly_income", "credit_score", "age", "employment_type"), "customer_id"
+        customers.select("customer_id", "monthly_income", "credit_score", "age", "employment_type"), "customer_id", how
     )
     p = scorecard.probability(
         F.col("loan_amount"),

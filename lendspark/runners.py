@@ -16,7 +16,9 @@ from lendspark.plans import models as M
 from lendspark.plans import quality as Q
 from lendspark.plans import relational as L
 from lendspark.plans import reports as P
+from lendspark.plans import risk as K
 from lendspark.plans import rules as R
+from lendspark.plans import statements as S
 from lendspark.sources import jdbc
 from lendspark.sources.portfolio import load_portfolio, register_views, scan_report, store_root
 
@@ -611,3 +613,58 @@ def exposure_at_default(spark: SparkSession, location: str) -> DataFrame:
 def defaulted_loan_exposure(spark: SparkSession, location: str) -> DataFrame:
     """What else the borrower of each defaulted loan owes."""
     return P.defaulted_loan_exposure(load_portfolio(spark, location).loans)
+
+
+def expected_loss_provision(spark: SparkSession, location: str) -> DataFrame:
+    """Per loan category: principal outstanding on active loans and the loss to expect from it."""
+    p = load_portfolio(spark, location)
+    return K.expected_loss_provision(p.loans, p.customers, p.payments)
+
+
+def risk_adjusted_return(spark: SparkSession, location: str) -> DataFrame:
+    """Interest earned less principal lost, per loan category and credit score band."""
+    p = load_portfolio(spark, location)
+    return K.risk_adjusted_return(p.loans, p.customers, p.payments)
+
+
+def scorecard_backtest(spark: SparkSession, location: str) -> DataFrame:
+    """Observed default rate per scorecard probability, and whom a cut-off at it would have caught."""
+    p = load_portfolio(spark, location)
+    return K.scorecard_backtest(p.loans, p.customers)
+
+
+def default_driver_ranking(spark: SparkSession, location: str) -> DataFrame:
+    """Borrower traits, loan terms and early misses, ranked by how strongly they go with default."""
+    p = load_portfolio(spark, location)
+    return K.default_driver_ranking(p.loans, p.customers, p.payments)
+
+
+def loan_account_statement(spark: SparkSession, location: str) -> DataFrame:
+    """Amounts due and paid and the arrears after each instalment of each loan."""
+    p = load_portfolio(spark, location)
+    return S.loan_account_statement(p.loans, p.payments)
+
+
+def miss_restatement_report(spark: SparkSession, location: str) -> DataFrame:
+    """Misses per due month as first reported, and as they stand now."""
+    p = load_portfolio(spark, location)
+    return S.miss_restatement_report(p.loans, p.payments)
+
+
+def suspense_match_proposals(spark: SparkSession, location: str) -> DataFrame:
+    """For each payment in the suspense account, the open instalments that it fits."""
+    p = load_portfolio(spark, location)
+    return S.suspense_match_proposals(p.loans, p.payments)
+
+
+def payment_version_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every version of each instalment record with the period it was valid, kept in the store."""
+    p = load_portfolio(spark, location)
+    return S.payment_version_history(spark, p.payments, f"{store_root(spark)}/payment_history/{_source_tag(location)}")
+
+
+def standardised_portfolio(spark: SparkSession, location: str) -> DataFrame:
+    """Write customers and loans with clean labels to ``lendbook_clean``; report each label changed."""
+    p = load_portfolio(spark, location)
+    database = "lendbook_clean"
+    return S.standardised_portfolio(p.customers, p.loans, p.products, database, _database_location(spark, database))
