@@ -88,12 +88,13 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     size = 1
     while size < min_lines:
         step = min(size, min_lines - size)
-        shared = suffixes.groupBy("name").count().where("count > 1").select("name")
+        # Stored counts let Spark split the join where one name is very common.
+        shared = suffixes.groupBy("name").count().where("count > 1").select("name").checkpoint()
         suffixes = suffixes.join(shared, "name")
         behind = suffixes.select("doc", "mark", (F.col("at") - step).alias("at"), F.col("name").alias("next"))
         suffixes = suffixes.join(behind, ["doc", "mark", "at"]).select("doc", "mark", "at", F.xxhash64("name", "next").alias("name")).checkpoint()
         size += step
-    first = suffixes.groupBy("name").agg(F.min(F.struct("doc", "mark", "at")).alias("first"), F.count("*").alias("places")).where("places > 1")
+    first = suffixes.groupBy("name").agg(F.min(F.struct("doc", "mark", "at")).alias("first"), F.count("*").alias("places")).where("places > 1").checkpoint()
     later = suffixes.join(first, "name").where(F.struct("doc", "mark", "at") != F.col("first"))
     later = later.groupBy("doc", "mark").agg(F.collect_list("at").alias("runs"))
     return (
