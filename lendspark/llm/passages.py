@@ -9,11 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from lendspark.llm.decontaminate import word_hashes
 from lendspark.llm.graph import component_roots
-from lendspark.llm.text import mix, read_table, slices, sliding_minimum, utf8
+from lendspark.llm.text import RollingHash, mix, read_table, slices, sliding_minimum, utf8
 from lendspark.session import ensure_checkpoint_dir
 
 SHINGLE = 5
@@ -21,6 +20,8 @@ SHINGLE = 5
 PASSAGE = 46
 SIMILARITY = 0.8
 HASHES = 3
+# Places of one group that are compared with each other at a time.
+BLOCK = 128
 
 
 def shingle_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +55,7 @@ def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every compact window: its signature, and one for the half passage on either side of its centre."""
+    """For every compact window: its signature, one for the half passage on either side of its centre, and a hash of all around it."""
     half = PASSAGE // 2
     for batch in batches:
         data, offsets = utf8(batch.column("text"))
@@ -62,7 +63,8 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last in slices(offsets):
             part = offsets[first : last + 1]
             shingles, bounds = shingle_hashes(data[part[0] : part[-1]], part - part[0])
-            columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(5)]
+            stretches = RollingHash(shingles)
+            columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(6)]
             for number in range(HASHES):
                 values = mix(shingles ^ np.uint64(0xA5A5A5A5 * (number + 1)))
                 others = mix(shingles ^ np.uint64(0x5C5C5C5C * (number + 7)))
@@ -72,44 +74,109 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     least = sliding_minimum(others[own], half)
                     before = np.where(centre - left >= half - 1, least[np.maximum(centre - half + 1, 0)], 0)
                     after = np.where(right - centre >= half - 1, least[np.minimum(centre, len(least) - 1)], 0)
-                    for column, new in zip(columns, (np.full(len(centre), docs[first + text]), centre, values[own][centre].view(np.int64), before, after), strict=True):
+                    low, high = np.maximum(centre - PASSAGE + 1, 0), np.minimum(centre + PASSAGE, bounds[text + 1] - bounds[text])
+                    around = mix(stretches.of(bounds[text] + low, bounds[text] + high) + (centre - low).astype(np.uint64)).view(np.int64)
+                    for column, new in zip(columns, (np.full(len(centre), docs[first + text]), centre, values[own][centre].view(np.int64), before, after, around), strict=True):
                         column.append(new)
-            doc, at, signature, before, after = map(np.concatenate, columns)
+            doc, at, signature, before, after, around = map(np.concatenate, columns)
             before, after = before.astype(np.uint64), after.astype(np.uint64)
-            # In text that repeats itself many windows look the same; one of them says it all.
-            _, only = np.unique(mix(mix(mix(doc.astype(np.uint64)) ^ signature.view(np.uint64)) + before) + after, return_index=True)
-            doc, at, signature, before, after = (x[only] for x in (doc, at, signature, before, after))
+            # In text that repeats itself many windows look the same all around; one of them says it all.
+            same = mix(mix(mix(mix(doc.astype(np.uint64)) ^ signature.view(np.uint64)) + before) + after) ^ around.view(np.uint64)
+            _, only = np.unique(same, return_index=True)
+            doc, at, signature, before, after, around = (x[only] for x in (doc, at, signature, before, after, around))
             sides = [pa.array(mix(x).view(np.int64).astype(np.int32)) for x in (before, after)]
-            yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(at.astype(np.int32)), pa.array(signature), *sides], ["doc", "at", "signature", "before", "after"])
+            yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(at.astype(np.int32)), pa.array(signature), *sides, pa.array(around)], ["doc", "at", "signature", "before", "after", "around"])
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles up to a passage's length away from each listed place."""
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles up to a passage's length away from the listed places; places near each other share one stretch."""
     for batch in batches:
         data, offsets = utf8(batch.column("text"))
         for k, (doc, places) in enumerate(zip(batch.column("doc").to_pylist(), batch.column("places").to_pylist(), strict=True)):
             shingles, _ = shingle_hashes(data[offsets[k] : offsets[k + 1]], np.array([0, offsets[k + 1] - offsets[k]]))
-            found = [(shingles[max(0, at - PASSAGE + 1) : at + PASSAGE] >> np.uint64(32)).astype(np.uint32).tobytes() for at in places]
-            yield pa.RecordBatch.from_arrays([pa.array([doc] * len(places), pa.int64()), pa.array(places, pa.int32()), pa.array(found, pa.binary())], ["doc", "at", "near"])
-
+            short = (shingles >> np.uint64(32)).astype(np.uint32)
+            places = np.sort(np.array(places, np.int64))
+            groups = np.split(places, np.flatnonzero(np.diff(places) >= 2 * PASSAGE - 1) + 1)
+            lows = [max(0, int(group[0]) - PASSAGE + 1) for group in groups]
+            found = [short[low : group[-1] + PASSAGE].tobytes() for low, group in zip(lows, groups, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([doc] * len(groups), pa.int64()), pa.array(lows, pa.int32()), pa.array([g.tolist() for g in groups], pa.list_(pa.int32())), pa.array(found, pa.binary())],
+                ["doc", "low", "places", "shingles"],
+            )
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of every passage in the stretches."""
+    for batch in batches:
+        for doc, stretch in zip(batch.column("doc").to_pylist(), batch.column("shingles").to_pylist(), strict=True):
+            hashes = np.unique(RollingHash(mix(np.frombuffer(stretch, np.uint32).astype(np.uint64))).windows(PASSAGE)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), doc, np.int64)), pa.array(hashes)], ["doc", "passage"])
 
-def passages_match(left: bytes, right: bytes, similarity: float = SIMILARITY) -> bool:
-    """Whether some passage on the left and some passage on the right have nearly the same shingles."""
-    a, b = np.frombuffer(left, np.uint32), np.frombuffer(right, np.uint32)
-    if left == right:
-        return len(a) >= PASSAGE
 
-    def best(x: np.ndarray, y: np.ndarray) -> int:
-        inside = np.concatenate([[0], np.cumsum(np.isin(x, y))])
-        return int((inside[PASSAGE:] - inside[:-PASSAGE]).max(initial=0))
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles around each single place of the stretches."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            shingles = np.frombuffer(row["shingles"], np.uint32)
+            near = [shingles[max(0, at - row["low"] - PASSAGE + 1) : at - row["low"] + PASSAGE].tobytes() for at in row["places"]]
+            yield pa.RecordBatch.from_arrays([pa.array([row["doc"]] * len(near), pa.int64()), pa.array(row["places"], pa.int32()), pa.array(near, pa.binary())], ["doc", "at", "near"])
 
-    common = min(best(a, b), best(b, a))
-    return common >= similarity * (2 * PASSAGE - common)
 
+def matching_places(near: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """Whether some passage of one place and some passage of another have nearly the same shingles, for all pairs.
 
-@F.arrow_udf(BooleanType())
-def _verified(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array([passages_match(a.as_py(), b.as_py()) for a, b in zip(left, right, strict=True)], pa.bool_())
+    Only places in ``rows`` are compared with others.  Every place has a passage's length of shingles at least.
+    """
+    sizes = np.array([len(x) for x in near])
+    names, shingles = np.unique(np.concatenate(near), return_inverse=True)
+    starts, passages = np.cumsum(sizes) - sizes, sizes - PASSAGE + 1
+    firsts = np.cumsum(passages) - passages
+    begins = np.repeat(starts - firsts, passages) + np.arange(passages.sum())
+    inside, known = np.zeros(len(shingles) + 1, np.int32), np.zeros(len(names), bool)
+    best = np.zeros((len(near), len(near)), np.int32)
+    for k in rows:
+        own = shingles[starts[k] : starts[k] + sizes[k]]
+        known[own] = True
+        np.cumsum(known[shingles], out=inside[1:])
+        best[k] = np.maximum.reduceat(inside[begins + PASSAGE] - inside[begins], firsts)
+        known[own] = False
+    common = np.minimum(best, best.T)
+    return common >= SIMILARITY * (2 * PASSAGE - common)
+
+
+def _near_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the places of each group, unless their documents are already in one class."""
+    for batch in batches:
+        links = []
+        for across, members in zip(batch.column("across").to_pylist(), batch.column("members").to_pylist(), strict=True):
+            members = [m for m in members if len(m["near"]) >= 4 * PASSAGE]
+            docs, classes, blocks = (np.array([m[c] for m in members], np.int64) for c in ("doc", "class", "block"))
+            wanted = classes[:, None] != classes
+            if across:
+                wanted &= blocks[:, None] != blocks
+            if not wanted.any():
+                continue
+            match = matching_places([np.frombuffer(m["near"], np.uint32) for m in members], np.flatnonzero(wanted.any(axis=1)))
+            for k, other in np.argwhere(np.triu(match & wanted)):
+                if classes[k] != classes[other]:
+                    links.append((docs[k], docs[other]))
+                    classes[classes == classes[other]] = classes[k]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _links_to_first(rows: DataFrame, key: str) -> DataFrame:
+    """A link from each document to the first one with the same ``key``."""
+    firsts = rows.groupBy(key).agg(F.min("doc").alias("b"), F.max("doc").alias("last")).where("b < last").select(key, "b").checkpoint()
+    return rows.join(firsts, key).where("doc > b").select(F.col("doc").alias("a"), "b").distinct().checkpoint()
+
+
+def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of groups whose documents are not all in one class yet, with their class and the group's size."""
+    roots = component_roots(links)
+    members = members.join(roots, members["doc"] == roots["node"], "left").drop("node").withColumn("class", F.coalesce("root", "doc")).drop("root")
+    groups = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("size"))
+    return members.join(groups.where("low < high").select("key", "size").checkpoint(), "key")
 
 
 def near_duplicate_passages(docs: DataFrame) -> DataFrame:
@@ -119,10 +186,15 @@ def near_duplicate_passages(docs: DataFrame) -> DataFrame:
     windows of every text.  Windows with one signature have the same least
     run, so passages around it may be alike.  They meet if the half passage
     before or behind it has the same least run under another function, too:
-    for equal passages one side always has.  Each group of windows links its
-    members to its first one, never all to each other.  A link counts once
-    passages around its two places are compared and at least 0.8 of their
-    runs agree.
+    for equal passages one side always has.
+
+    Places that meet are compared in three steps, each only where documents
+    of a group are not in one class yet: first by a hash of all text up to a
+    passage away, then by hashes of every passage in it, and last each with
+    each, where 0.8 of the runs of two passages must agree.  The first two
+    link equal text to its first document, so their work doesn't grow with
+    the square of a group.  No place is left out because another one of its
+    document or group was compared before and failed.
 
     Returns one row for each document with such a passage: doc_id, class_id
     (the smallest doc_id reached over links) and n_links (its verified links).
@@ -132,32 +204,35 @@ def near_duplicate_passages(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = f"{ensure_checkpoint_dir(spark)}/passages-{uuid.uuid4().hex}"
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), "text")
-    texts.mapInArrow(_windows, "doc long, at int, signature long, before int, after int").write.parquet(f"{folder}/windows")
+    texts.mapInArrow(_windows, "doc long, at int, signature long, before int, after int, around long").write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
     often = windows.groupBy("signature").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("signature").checkpoint()
     sides = F.expr("stack(2, 0, before, 1, after) as (side, half)")
-    halves = windows.join(often, "signature").select("doc", "at", "signature", "before", "after").select("doc", "at", "signature", sides).where("half <> 0")
-    halves = halves.select("doc", "at", F.xxhash64("signature", "side", "half").alias("key")).checkpoint()
-    firsts = halves.groupBy("key").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last")).where("first.doc < last")
-    links = (
-        halves.join(firsts, "key")
-        .where("doc > first.doc")
-        .groupBy("doc", F.col("first.doc").alias("other"), (F.col("at") - F.col("first.at")).alias("shift"))
-        .agg(F.min("at").alias("at"))
-        .select("doc", "at", "other", (F.col("at") - F.col("shift")).alias("other_at"))
-        .checkpoint()
-    )
-    places = links.select("doc", "at").unionAll(links.select("other", "other_at")).groupBy("doc").agg(F.collect_set("at").alias("places"))
-    near = texts.join(places, "doc").select("doc", "text", "places").mapInArrow(_surroundings, "doc long, at int, near binary")
-    near = near.dropDuplicates(["doc", "at"])
-    checked = (
-        links.join(near, ["doc", "at"])
-        .join(near.select(F.col("doc").alias("other"), F.col("at").alias("other_at"), F.col("near").alias("other_near")), ["other", "other_at"])
-        .where(_verified("near", "other_near"))
-        .select(F.col("doc").alias("a"), F.col("other").alias("b"))
-        .distinct()
-        .checkpoint()
+    halves = windows.join(often, "signature").select("doc", "at", "around", "signature", "before", "after").select("doc", "at", "around", "signature", sides).where("half <> 0")
+    halves.select("doc", "at", "around", F.xxhash64("signature", "side", "half").alias("key")).write.parquet(f"{folder}/halves")
+    halves = spark.read.parquet(f"{folder}/halves")
+
+    links = _links_to_first(halves, "around")
+    members = _unsettled(halves, links).groupBy("key", "around").agg(F.min(F.struct("doc", "at")).alias("first")).select("key", "first.*")
+    members.write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    places = members.groupBy("doc").agg(F.collect_set("at").alias("places"))
+    stretches = texts.join(places, "doc").select("doc", "text", "places").mapInArrow(_stretches, "doc long, low int, places array<int>, shingles binary")
+    stretches.write.parquet(f"{folder}/stretches")
+    stretches = spark.read.parquet(f"{folder}/stretches")
+
+    links = links.unionAll(_links_to_first(stretches.select("doc", "shingles").mapInArrow(_passages, "doc long, passage long"), "passage"))
+    near = stretches.mapInArrow(_surroundings, "doc long, at int, near binary").dropDuplicates(["doc", "at"])
+    # Large groups are cut into blocks, and each pair of blocks is compared on its own.
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    parts = _unsettled(members, links).withColumn("block", F.pmod(F.xxhash64("doc", "at"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    groups = (
+        parts.join(near, ["doc", "at"])
+        .groupBy("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .agg(F.collect_list(F.struct("doc", "class", "block", "near")).alias("members"))
+        .select((F.col("low") < F.col("high")).alias("across"), "members")
     )
+    checked = links.unionAll(groups.mapInArrow(_near_links, "a long, b long")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     counts = checked.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n_links"))
     roots = component_roots(checked).select(F.col("node").alias("doc_id"), F.col("root"))
     return counts.join(roots, "doc_id", "left").select("doc_id", F.coalesce("root", "doc_id").alias("class_id"), "n_links")

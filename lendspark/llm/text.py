@@ -80,11 +80,12 @@ def _power(kind: str, size: int) -> np.ndarray:
 
 
 class RollingHash:
-    """64-bit hashes of any stretches of a byte array, from one pass over it."""
+    """64-bit hashes of any stretches of an array of bytes or of 64-bit hashes, from one pass over it."""
 
     def __init__(self, data: np.ndarray):
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * _power("up", len(data)), out=self.sums[1:])
+        values = _BYTE_VALUES[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * _power("up", len(data)), out=self.sums[1:])
         self.down = _power("down", len(data) + 1)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

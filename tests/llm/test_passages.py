@@ -35,3 +35,22 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (5, None)], "doc_id long, text string")
     assert near_duplicate_passages(docs).count() == 0
     assert near_duplicate_passages(docs.limit(0)).count() == 0
+
+
+def classes(spark, texts):
+    return {r.doc_id: r.class_id for r in near_duplicate_passages(documents(spark, texts)).collect()}
+
+
+def test_a_passage_behind_a_common_head_or_edited_text_is_found(spark):
+    def own(seed, words):
+        return prose(seed, words, vocabulary=1700)
+
+    texts = []
+    for k in range(0, 60, 2):
+        head, passage = own(1000 + k, 35), own(2000 + k, 60)
+        texts += [head + own(3000 + k, 80) + passage, head + own(4000 + k, 80) + passage]
+    for k in range(60, 80, 2):
+        text = own(5000 + k, 300).split(" ")
+        edited = [f"new{i}" if i % 12 == 0 and i < len(text) // 2 else word for i, word in enumerate(text)]
+        texts += [" ".join(text), " ".join(edited)]
+    assert classes(spark, texts) == {i: i - i % 2 for i in range(80)}
