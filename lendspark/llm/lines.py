@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.llm.text import RollingHash, read_table, slices, utf8
+from lendspark.llm.text import IS_BLANK, RollingHash, read_table, slices, utf8
 from lendspark.session import ensure_checkpoint_dir
 
 MIN_LINES = 3
+# Shorter runs go, too, if they have this many words.
+MIN_WORDS = 50
 
 
 def _line_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -24,7 +27,7 @@ def _line_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _named_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each line: its place, and a hash of it without blanks at its end as its name."""
+    """One row for each line: its place, and a hash of it without blanks at its end as its name, and how many words it has."""
     for batch in batches:
         data, offsets = utf8(batch.column("text"))
         keys = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "mark")]
@@ -40,8 +43,12 @@ def _named_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = np.searchsorted(bounds, starts, "right") - 1
             at = np.arange(len(starts)) - np.searchsorted(starts, bounds)[text]
             names = RollingHash(part).of(starts, ends)
-            columns = [*(k[first + text] for k in keys), at, names.view(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "mark", "at", "name"])
+            begins = ~IS_BLANK[part]
+            begins[1:] &= IS_BLANK[part[:-1]]
+            begins[starts] = ~IS_BLANK[part[starts]]
+            words = np.add.reduceat(begins, starts, dtype=np.int64)
+            columns = [*(k[first + text] for k in keys), at, names.view(np.int64), words]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "mark", "at", "name", "words"])
 
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,9 +61,9 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             starts = _line_starts(text, np.array([0, len(text)]))
             gone = np.zeros(len(starts) + 1, np.int64)
             if runs.is_valid:
-                at = runs.values.to_numpy()
+                at, size = (runs.values.field(c).to_numpy() for c in ("at", "size"))
                 np.add.at(gone, at, 1)
-                np.add.at(gone, at + batch.column("size")[k].as_py(), -1)
+                np.add.at(gone, at + size, -1)
             gone = np.cumsum(gone[:-1]) > 0
             kept = text[np.repeat(~gone, np.diff(np.append(starts, len(text))))] if len(starts) else text
             edges = int((np.diff(gone, prepend=False) & gone).sum())
@@ -66,8 +73,15 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, kinds, strict=True))], ["doc_id", "n_lines", "n_removed", "n_runs", "text"])
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``docs`` texts without later copies of runs of at least ``min_lines`` lines.
+def _later_copies(suffixes: DataFrame, size: int) -> DataFrame:
+    """The runs of ``size`` lines that have the name of an earlier one."""
+    first = suffixes.groupBy("name").agg(F.min(F.struct("doc", "mark", "at")).alias("first"), F.count("*").alias("places")).where("places > 1").checkpoint()
+    later = suffixes.join(first, "name").where(F.struct("doc", "mark", "at") != F.col("first"))
+    return later.select("doc", "mark", F.struct("at", F.lit(size).cast("long").alias("size")).alias("run"))
+
+
+def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` texts without later copies of runs of at least ``min_lines`` lines or, in one or two lines, ``min_words`` words.
 
     Every line starts a suffix of its text.  A suffix is first named by its
     first line; each round names it by twice as many lines, from its own name
@@ -77,6 +91,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     prefix of at least that depth.  The first of them, by doc_id and then by
     line, keeps its lines; those of all others go.  As every suffix of a
     longer run is treated like this, each later copy goes at its full length.
+    Names of one and two lines serve for short runs of many words, such as
+    paragraphs that stand on a line of their own.
 
     Lines compare without the line end.  Null and empty texts have no lines.
     Of rows that repeat id and text, either both keep a run or both lose it.
@@ -84,22 +100,22 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(-1)).cast("long").alias("doc"), F.xxhash64("doc_id", "text").alias("mark"), "text")
-    suffixes = texts.select("doc", "mark", "text").mapInArrow(_named_lines, "doc long, mark long, at long, name long").checkpoint()
-    size = 1
+    suffixes = texts.select("doc", "mark", "text").mapInArrow(_named_lines, "doc long, mark long, at long, name long, words long").checkpoint()
+    size, later = 1, []
     while size < min_lines:
+        if size <= 2:
+            later.append(_later_copies(suffixes.where(F.col("words") >= min_words), size))
         step = min(size, min_lines - size)
         # Stored counts let Spark split the join where one name is very common.
         shared = suffixes.groupBy("name").count().where("count > 1").select("name").checkpoint()
         suffixes = suffixes.join(shared, "name")
-        behind = suffixes.select("doc", "mark", (F.col("at") - step).alias("at"), F.col("name").alias("next"))
-        suffixes = suffixes.join(behind, ["doc", "mark", "at"]).select("doc", "mark", "at", F.xxhash64("name", "next").alias("name")).checkpoint()
+        behind = suffixes.select("doc", "mark", (F.col("at") - step).alias("at"), F.col("name").alias("next"), F.col("words").alias("more"))
+        suffixes = suffixes.join(behind, ["doc", "mark", "at"]).select("doc", "mark", "at", F.xxhash64("name", "next").alias("name"), (F.col("words") + F.col("more")).alias("words")).checkpoint()
         size += step
-    first = suffixes.groupBy("name").agg(F.min(F.struct("doc", "mark", "at")).alias("first"), F.count("*").alias("places")).where("places > 1").checkpoint()
-    later = suffixes.join(first, "name").where(F.struct("doc", "mark", "at") != F.col("first"))
-    later = later.groupBy("doc", "mark").agg(F.collect_list("at").alias("runs"))
+    runs = reduce(DataFrame.unionAll, [*later, _later_copies(suffixes, size)]).groupBy("doc", "mark").agg(F.collect_list("run").alias("runs"))
     return (
-        texts.join(later, ["doc", "mark"], "left")
-        .select("doc_id", "text", "runs", F.lit(min_lines).alias("size"))
+        texts.join(runs, ["doc", "mark"], "left")
+        .select("doc_id", "text", "runs")
         .mapInArrow(_without_lines, "doc_id long, n_lines long, n_removed long, n_runs long, text string")
     )
 

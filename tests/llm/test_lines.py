@@ -38,3 +38,11 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     assert [f[0] for f in found] == [0, 0, 2, 2, 3]
     assert found[-1] == (3, 4, 1)
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_later_copies_of_long_paragraphs_on_one_or_two_lines_go(spark):
+    whole, short = (" ".join(prose(seed, words).split()) for seed, words in ((1, 50), (2, 49)))
+    halves = "\n".join(" ".join(prose(seed, 25).split()) for seed in (3, 4))
+    texts = [whole, f"a\n{whole}\nb", whole, short, short, f"c\n{halves}\nd", halves, f"{halves}\r\ne"]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert found == dict(enumerate([whole, "a\nb", "", short, short, texts[5], "", "e"]))
