@@ -54,3 +54,31 @@ def test_a_passage_behind_a_common_head_or_edited_text_is_found(spark):
         edited = [f"new{i}" if i % 12 == 0 and i < len(text) // 2 else word for i, word in enumerate(text)]
         texts += [" ".join(text), " ".join(edited)]
     assert classes(spark, texts) == {i: i - i % 2 for i in range(80)}
+
+
+def test_equal_passages_link_behind_earlier_documents_with_a_part_or_variant(spark):
+    def own(seed, words=60):
+        return prose(seed, words, vocabulary=1700)
+
+    texts, expected = [], {}
+    for k in range(30):
+        passage = own(100 + k, 50)
+        words = passage.split()
+        part = " ".join(words[7:43])
+        texts += [own(1000 + 10 * k + i) + part + " " + own(5000 + 10 * k + i) for i in range(2)]
+        expected |= {len(texts): len(texts), len(texts) + 1: len(texts)}
+        texts += [own(1000 + 10 * k + i) + passage + own(5000 + 10 * k + i) for i in range(2, 4)]
+    assert classes(spark, texts) == expected
+
+
+def test_near_passages_link_in_groups_of_several_blocks(spark):
+    def own(seed, words=60):
+        return prose(seed, words, vocabulary=1700)
+
+    phrase = " ".join(own(1, 34).split())
+    texts = [f"{own(10 + k)} {phrase} {own(1000 + k)}" for k in range(300)]
+    words = texts[299].split()
+    words[10] = words[100] = "zzz"
+    words[55] = "yyy"
+    texts.append(" ".join(words))
+    assert classes(spark, texts) == {299: 299, 300: 299}
