@@ -16,7 +16,7 @@ from lendspark.session import ensure_checkpoint_dir
 
 MOST_REPEATS = 3
 # Rows and words that one shard of a source holds on average; it is sorted as a whole.
-SHARD_ROWS, SHARD_WORDS = 1 << 18, 1 << 24
+SHARD_ROWS, SHARD_WORDS = 1 << 12, 1 << 24
 
 
 def word_count(text: Column) -> Column:
