@@ -28,6 +28,28 @@ def flat_rate_emi(loan_amount: Column, interest_rate: Column, tenure_months: Col
     return F.when(tenure_months > 0, (cents / F.lit(100)).cast("decimal(12,2)"))
 
 
+def monthly_cost(loan_amount: Column, emi_amount: Column, tenure_months: Column, steps: int = 12) -> Column:
+    """``ln(1 + r)`` for the monthly rate ``r`` at which all instalments are worth the principal today.
+
+    With ``x = ln(1 + r)`` the instalments of 1 are worth ``g(x)``, the sum of
+    ``exp(-k x)`` over all months ``k``.  ``ln g`` is convex and falls, so Newton's
+    method on it closes in from the left without overshooting; it starts where
+    the mean month alone would give the worth, and doubles its digits each step.
+    NULL when the amount, the instalment or the tenure is not positive.
+    """
+    months = tenure_months.cast("double")
+    worth = loan_amount.cast("double") / F.nullif(emi_amount.cast("double"), F.lit(0.0))
+
+    def step(x: Column, _: Column) -> Column:
+        flat = F.abs(x) < 1e-9
+        value = F.when(flat, months * (1 - x * (months + 1) / 2)).otherwise(F.expm1(-months * x) / -F.expm1(x))
+        slope = F.when(flat, -(months + 1) / 2).otherwise(months / F.expm1(months * x) + 1 / F.expm1(-x))
+        return x - F.log(value / worth) / slope
+
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), 2 * F.log(months / worth) / (months + 1), step)
+    return F.when((loan_amount > 0) & (emi_amount > 0) & (tenure_months > 0), found)
+
+
 def months_elapsed(disbursed_date: Column, tenure_months: Column, as_of, period_days: int = PERIOD_DAYS) -> Column:
     """Thirty-day periods run by ``as_of``: ``max(1, min(tenure, floor(days / 30)))``."""
     periods = periods_between(disbursed_date, as_of, period_days)

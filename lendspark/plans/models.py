@@ -8,6 +8,7 @@ every row is scored.  Each fit logs its held-out area under the ROC curve.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -20,12 +21,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendspark.operators.current import current_records, known_loan_records
+from lendspark.operators.current import assigned_records, current_records, known_loan_records
 from lendspark.operators.streak import decaying_streak
 from lendspark.plans.approx import unit_hash
 from lendspark.plans.reports import loan_payment_features
 from lendspark.plans.rules import default_probability
-from lendspark.schema import MISSED
+from lendspark.schema import LATE, MISSED
 from lendspark.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -101,10 +102,10 @@ def _loan_frame(loans: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(numeric: list[str], categorical: list[str], seed: int, max_iter: int = 60) -> Pipeline:
+def _pipeline(numeric: list[str], categorical: list[str], seed: int, max_iter: int = 60, max_depth: int = 5, step: float = 0.1) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_ix" for c in categorical], outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=5, seed=seed, maxBins=64)
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, stepSize=step, seed=seed, maxBins=64)
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 
@@ -140,6 +141,61 @@ def default_classifier(customers: DataFrame, loans: DataFrame, payments: DataFra
     return fit_default_classifier(customers, loans, payments, seed).scores
 
 
+def early_payment_features(payments: DataFrame, instalments: int = 3) -> DataFrame:
+    """How each loan's first instalments were paid: one flag or number per instalment, and their totals."""
+    records = current_records(payments, ["loan_id", "month_number", "payment_status", "days_late"], canonical_status=True)
+    early = assigned_records(records.where(F.col("month_number") <= instalments))
+    missed, late = F.col("payment_status") == MISSED, F.col("payment_status") == LATE
+    columns = [
+        F.count(F.lit(1)).alias("early_records"),
+        F.count_if(missed).alias("early_missed"),
+        F.count_if(late).alias("early_late"),
+        F.sum(F.when(late, F.col("days_late"))).alias("early_late_days"),
+    ]
+    for number in range(1, instalments + 1):
+        here = F.col("month_number") == number
+        columns += [F.count_if(here & missed).alias(f"missed_{number}"), F.max(F.when(here & late, F.col("days_late"))).alias(f"late_days_{number}")]
+    return early.groupBy("loan_id").agg(*columns)
+
+
+def fit_early_default_forecast(
+    customers: DataFrame, loans: DataFrame, payments: DataFrame, cutoff: dt.date = dt.date(2024, 1, 1), seed: int = 42
+) -> FittedScores:
+    """Chance of default from the borrower, the loan's terms and its first three instalments.
+
+    Learns from loans disbursed before ``cutoff`` only, and is tested on the later
+    ones, as in use.  The disbursal date itself is no feature: a later date than
+    any it has seen would tell the model nothing.  Without both outcomes among
+    the earlier loans, each loan gets their share of defaults, 0 without any.
+    """
+    early = early_payment_features(payments)
+    history = [c for c in early.columns if c != "loan_id"]
+    frame = _loan_frame(loans, customers).join(early, "loan_id", "left").fillna(0, history)
+    frame = _stored(
+        frame.withColumn("label", (F.col("loan_status") == F.lit("Defaulted")).cast("double"))
+        .withColumn("held_out", F.coalesce(F.col("disbursed_date") >= F.lit(cutoff), F.lit(False)))
+        .withColumn("leverage", F.col("loan_amount") / F.greatest(F.col("monthly_income") * 12, F.lit(1)))
+        .withColumn("product", F.lower(F.trim("loan_category")))
+        .drop("loan_status", "loan_category")
+    )
+    rows = training_rows(frame, "loan_id", seed)
+    outcomes = rows.agg(F.min("label"), F.max("label"), F.avg("label")).first()
+    if outcomes[0] == outcomes[1]:
+        return FittedScores(frame.select("loan_id", F.lit(float(outcomes[2] or 0)).alias("default_score"), "held_out"), float("nan"))
+    numeric = [c for c in _LOAN_NUMERIC if c != "disbursed_days"] + _BORROWER_NUMERIC + ["leverage", *history]
+    model = _pipeline(numeric, ["product", "employment_type"], seed, max_iter=30, max_depth=3, step=0.1).fit(rows)
+    scored = model.transform(frame).withColumn("default_score", vector_to_array(F.col("probability"))[1])
+    later = scored.where(F.col("held_out"))
+    auc, baseline = _auc(later, "default_score"), _auc(later, "early_missed")
+    log.info("early default forecast held-out AUC %.4f (early misses alone %.4f)", auc, baseline)
+    return FittedScores(scored.select("loan_id", "default_score", "held_out"), auc, baseline)
+
+
+def early_default_forecast(customers: DataFrame, loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Early default score in [0, 1] per joined loan; ``held_out`` marks the later loans it was tested on."""
+    return fit_early_default_forecast(customers, loans, payments).scores
+
+
 def miss_history_features(records: DataFrame) -> DataFrame:
     """Per record, features from the same loan's earlier records only (smaller ``month_number``).
 

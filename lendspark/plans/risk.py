@@ -37,6 +37,15 @@ book AS (SELECT l.*, least(coalesce(p.months, 0), l.tenure_months) AS paid
          FROM loans l LEFT JOIN paid p ON p.loan_id = l.loan_id WHERE l.tenure_months >= 1)"""
 
 
+def active_exposure(
+    loans: DataFrame, customers: DataFrame, payments: DataFrame, scorecard: Scorecard = DEFAULT_SCORECARD
+) -> DataFrame:
+    """Active loans with ``loss``, their outstanding principal, and ``chance``, their scorecard probability (NULL if unscored)."""
+    active = _with_paid_share(loans.where(F.col("loan_status") == ACTIVE), payments)
+    scored = scored_loans(active, customers, scorecard, how="left")
+    return scored.withColumns({"loss": F.col("loan_amount") * F.col("_left"), "chance": F.col("_p").cast("double")})
+
+
 def expected_loss_provision(
     loans: DataFrame, customers: DataFrame, payments: DataFrame, scorecard: Scorecard = DEFAULT_SCORECARD
 ) -> DataFrame:
@@ -46,16 +55,13 @@ def expected_loss_provision(
     probability; nothing is recovered after default.  Loans that the scorecard
     can't score are counted with their principal, so that the gap shows.
     """
-    active = _with_paid_share(loans.where(F.col("loan_status") == ACTIVE), payments)
-    scored = scored_loans(active, customers, scorecard, how="left")
-    outstanding = F.col("loan_amount") * F.col("_left")
-    unscored = F.col("_p").isNull()
-    return scored.groupBy("loan_category").agg(
+    unscored = F.col("chance").isNull()
+    return active_exposure(loans, customers, payments, scorecard).groupBy("loan_category").agg(
         F.count(F.lit(1)).alias("active_loans"),
-        F.sum(outstanding).alias("principal_outstanding"),
-        F.coalesce(F.sum(outstanding * F.col("_p").cast("double")), F.lit(0.0)).alias("expected_loss"),
+        F.sum("loss").alias("principal_outstanding"),
+        F.coalesce(F.sum(F.col("loss") * F.col("chance")), F.lit(0.0)).alias("expected_loss"),
         F.count_if(unscored).alias("unscored_loans"),
-        F.sum(F.when(unscored, outstanding).otherwise(0.0)).alias("unscored_principal"),
+        F.sum(F.when(unscored, F.col("loss")).otherwise(0.0)).alias("unscored_principal"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.calendar import add_periods
 from lendspark.functions.lending import (
+    monthly_cost,
     DEFAULT_SCORECARD,
     Scorecard,
     derived_days_late,
@@ -105,6 +106,18 @@ FROM loans
 """
 
 
+def loan_effective_rate(loans: DataFrame) -> DataFrame:
+    """The yearly rate each loan really costs, as its principal is paid back month by month.
+
+    Flat interest is charged on the whole principal to the end, so the real
+    rate is well above the stored one.  It is negative when the instalments
+    add up to less than the principal, and NULL without a positive amount,
+    instalment and tenure.
+    """
+    cost = monthly_cost(F.col("loan_amount"), F.col("emi_amount"), F.col("tenure_months"))
+    return loans.select("loan_id", "interest_rate", (100 * F.expm1(12 * cost)).alias("effective_rate_pct"))
+
+
 def loan_seasoning(loans: DataFrame, as_of=DEFAULT_AS_OF, period_days: int = PERIOD_DAYS) -> DataFrame:
     """Thirty-day periods each loan has run by ``as_of``, at least 1 and at most its tenure."""
     return loans.select(

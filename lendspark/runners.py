@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lendspark.plans import analyses as A
 from lendspark.plans import approx as X
 from lendspark.plans import jobs as J
+from lendspark.plans import lifetimes as T
+from lendspark.plans import losses as O
 from lendspark.plans import models as M
 from lendspark.plans import quality as Q
 from lendspark.plans import relational as L
@@ -20,7 +22,7 @@ from lendspark.plans import risk as K
 from lendspark.plans import rules as R
 from lendspark.plans import statements as S
 from lendspark.sources import jdbc
-from lendspark.sources.portfolio import load_portfolio, register_views, scan_report, store_root
+from lendspark.sources.portfolio import load_portfolio, read_report, register_views, store_root
 
 
 def category_default_ranking(spark: SparkSession, location: str) -> DataFrame:
@@ -372,8 +374,8 @@ def _database_location(spark: SparkSession, database: str) -> str:
 
 
 def read_portfolio(spark: SparkSession, location: str) -> DataFrame:
-    """Schema-checked scan of the four tables: rows and columns read per table."""
-    return scan_report(load_portfolio(spark, location))
+    """Rows and columns read per table, once every file has its declared schema."""
+    return read_report(spark, location)
 
 
 def sql_view_registration(spark: SparkSession, location: str) -> DataFrame:
@@ -668,3 +670,32 @@ def standardised_portfolio(spark: SparkSession, location: str) -> DataFrame:
     p = load_portfolio(spark, location)
     database = "lendbook_clean"
     return S.standardised_portfolio(p.customers, p.loans, p.products, database, _database_location(spark, database))
+
+
+def early_default_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Chance of default of every loan from its first three instalments, tested on later loans."""
+    p = load_portfolio(spark, location)
+    return M.early_default_forecast(p.customers, p.loans, p.payments)
+
+
+def loan_effective_rate(spark: SparkSession, location: str) -> DataFrame:
+    """The yearly rate that each flat-rate loan really costs."""
+    return R.loan_effective_rate(load_portfolio(spark, location).loans)
+
+
+def default_survival_curve(spark: SparkSession, location: str) -> DataFrame:
+    """Chance to stay free of default by months on book, per loan category."""
+    p = load_portfolio(spark, location)
+    return T.default_survival_curve(p.loans, p.payments)
+
+
+def pre_default_patterns(spark: SparkSession, location: str) -> DataFrame:
+    """Payment sequences that are common before default, and how much rarer they are among other loans."""
+    p = load_portfolio(spark, location)
+    return T.pre_default_patterns(p.loans, p.payments)
+
+
+def portfolio_loss_distribution(spark: SparkSession, location: str) -> DataFrame:
+    """The loss that the running book stays at or below, per level of confidence."""
+    p = load_portfolio(spark, location)
+    return O.portfolio_loss_distribution(p.loans, p.customers, p.payments)

@@ -4,15 +4,22 @@ Tables are Parquet datasets named after the table under one location
 (``<location>/customers.parquet`` and so on).  Every read is checked against the
 declared schema: a missing column or a column of another type raises
 :class:`SchemaMismatch` before any data is scanned; nothing is cast silently.
+Opening a table looks at one file, as Spark does; ``check_files`` looks at all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from lendspark.schema import LENDING_TABLES, TABLE_SCHEMAS
 from lendspark.session import ensure_checkpoint_dir
@@ -23,9 +30,8 @@ class SchemaMismatch(ValueError):
     """A stored table does not have the declared columns and types."""
 
 
-def check_schema(actual: T.StructType, expected: T.StructType, table: str) -> None:
-    """Raise :class:`SchemaMismatch` unless every declared column exists with its declared type."""
-    found = {f.name: f.dataType for f in actual.fields}
+def schema_problems(found: dict[str, T.DataType], expected: T.StructType) -> list[str]:
+    """The declared columns that are missing or have another type."""
     problems = []
     for field in expected.fields:
         if field.name not in found:
@@ -35,6 +41,12 @@ def check_schema(actual: T.StructType, expected: T.StructType, table: str) -> No
                 f"column {field.name} is {found[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}"
             )
+    return problems
+
+
+def check_schema(actual: T.StructType, expected: T.StructType, table: str) -> None:
+    """Raise :class:`SchemaMismatch` unless every declared column exists with its declared type."""
+    problems = schema_problems({f.name: f.dataType for f in actual.fields}, expected)
     if problems:
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
@@ -51,6 +63,42 @@ def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     return df.select(*[f.name for f in expected.fields])
 
 
+def footer_types(path: str) -> dict[str, T.DataType]:
+    """Column types of one Parquet file, from its footer."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file" or not rest:
+        store, place = fs.LocalFileSystem(), "/" + (rest or scheme).lstrip("/")
+    else:
+        store, place = fs.FileSystem.from_uri(path)
+    with pq.ParquetFile(place, filesystem=store) as file:
+        # Only the old 96-bit timestamps are moments in time without saying so.
+        old = {file.schema.column(i).path for i in range(len(file.schema)) if file.schema.column(i).physical_type == "INT96"}
+        return {
+            field.name: T.TimestampType() if field.name in old else from_arrow_type(field.type, prefer_timestamp_ntz=True)
+            for field in file.schema_arrow
+        }
+
+
+def check_files(spark: SparkSession, location: str, table: str) -> None:
+    """Raise :class:`SchemaMismatch` if any file of a table departs from the declared schema.
+
+    Spark lists the files, and its tasks read their footers alone.  The error
+    names each problem once, with the number of files that have it and one of them.
+    """
+    expected = TABLE_SCHEMAS[table]
+
+    def problems(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(path, problem) for path in batch.column(0).to_pylist() for problem in schema_problems(footer_types(path), expected)]
+            yield pa.RecordBatch.from_pydict({"path": [p for p, _ in found], "problem": [x for _, x in found]}, pa.schema({"path": pa.string(), "problem": pa.string()}))
+
+    files = spark.read.format("binaryFile").load(table_path(location, table)).select("path")
+    found = files.mapInArrow(problems, "path string, problem string").groupBy("problem").agg(F.count(F.lit(1)).alias("files"), F.min("path").alias("path"))
+    rows = found.orderBy("problem").collect()
+    if rows:
+        raise SchemaMismatch(f"{table}: " + "; ".join(f"{row.problem} ({row.files} files, such as {row.path})" for row in rows))
+
+
 @dataclass
 class Portfolio:
     """The four tables of one snapshot of the book, as lazy DataFrames."""
@@ -61,22 +109,31 @@ class Portfolio:
     products: DataFrame
 
     def table(self, name: str) -> DataFrame:
-        return {
-            "customers": self.customers,
-            "loans": self.loans,
-            "emi_payments": self.payments,
-            "loan_products": self.products,
-        }[name]
+        return getattr(self, {"emi_payments": "payments", "loan_products": "products"}.get(name, name))
+
+
+class StoredPortfolio(Portfolio):
+    """The tables under one location, each opened when it is first asked for."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._open = lambda name: read_table(spark, location, name)
+
+    customers = cached_property(lambda self: self._open("customers"))
+    loans = cached_property(lambda self: self._open("loans"))
+    payments = cached_property(lambda self: self._open("emi_payments"))
+    products = cached_property(lambda self: self._open("loan_products"))
 
 
 def load_portfolio(spark: SparkSession, location: str) -> Portfolio:
-    """Open the four tables under ``location`` with schema checks."""
-    return Portfolio(
-        customers=read_table(spark, location, "customers"),
-        loans=read_table(spark, location, "loans"),
-        payments=read_table(spark, location, "emi_payments"),
-        products=read_table(spark, location, "loan_products"),
-    )
+    """The four tables under ``location``; a report opens, with a schema check, only those it reads."""
+    return StoredPortfolio(spark, location)
+
+
+def read_report(spark: SparkSession, location: str) -> DataFrame:
+    """``scan_report`` of the tables under ``location``, once every file of theirs has its declared schema."""
+    for table in TABLE_SCHEMAS:
+        check_files(spark, location, table)
+    return scan_report(load_portfolio(spark, location))
 
 
 def scan_report(portfolio: Portfolio, tables=("customers", "loans", "emi_payments", "loan_products")) -> DataFrame:

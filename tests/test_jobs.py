@@ -13,7 +13,7 @@ from lendspark.operators.current import current_records
 from lendspark.plans import analyses as A
 from lendspark.plans import jobs as J
 from lendspark.schema import PAYMENTS_SCHEMA
-from lendspark.sources.portfolio import SchemaMismatch, load_portfolio, read_table, register_views, scan_report
+from lendspark.sources.portfolio import SchemaMismatch, load_portfolio, read_report, read_table, register_views, scan_report
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +39,17 @@ def test_read_rejects_missing_columns_and_other_types(spark, scratch, small):
         read_table(spark, bad, "customers")
 
 
+def test_every_file_of_a_table_is_checked(spark, small, scratch):
+    location = f"{scratch}/files-{uuid.uuid4().hex}"
+    for name in ("customers", "loans", "emi_payments", "loan_products"):
+        small.table(name).write.parquet(f"{location}/{name}.parquet")
+    assert {r.table_name: r.column_count for r in read_report(spark, location).collect()}["customers"] == 6
+    more = small.customers.limit(3).coalesce(1)
+    more.withColumn("age", F.col("age").cast("smallint")).drop("city").write.mode("append").parquet(f"{location}/customers.parquet")
+    with pytest.raises(SchemaMismatch, match=r"column age is smallint, declared int \(1 files.*missing column city \(1 files"):
+        read_report(spark, location)
+
+
 def test_scan_report_counts_every_stored_row(small):
     got = {r.table_name: (r.row_count, r.column_count) for r in scan_report(small).collect()}
     assert got["emi_payments"] == (small.payments.count(), 9)
