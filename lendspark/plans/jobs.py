@@ -21,6 +21,7 @@ from lendspark.operators.current import current_records
 from lendspark.plans import analyses as A
 from lendspark.schema import PAYMENTS_SCHEMA, REQUIRED_COLUMNS, TABLE_SCHEMAS
 from lendspark.sources import versions
+from lendspark.sources.buckets import DEFAULT_BUCKETS, BucketedTable
 from lendspark.plans.sqltext import CURRENT_RECORDS_CTE
 from lendspark.sources.portfolio import Portfolio, ensure_database, replace_table, write_portfolio
 
@@ -220,12 +221,14 @@ def payments_upsert(
     payments: DataFrame,
     root: str,
     windows: Sequence[tuple[_dt.datetime | None, _dt.datetime]] | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge the feed into the payments table under ``root``, one ``loaded_at`` window at a time.
 
-    Each window is merged with the committed table by keeping, per
-    ``emi_id``, the row with the greatest ``loaded_at``, written to a fresh
-    folder and then committed with the window's bounds and a mark of its rows.
+    The table lies in hash buckets of ``emi_id``; a new one gets ``buckets`` of
+    them.  Each window is merged with those that it touches by keeping, per
+    ``emi_id``, the row with the greatest ``loaded_at``, and then committed with
+    its bounds and a mark of its rows; the other buckets keep their files.
     A rerun skips windows whose rows are unchanged (resume).  A window that
     has grown or changed, or that arrives after later ones, is merged again;
     as the merge keeps maxima, the order doesn't matter.  Returns the
@@ -234,23 +237,18 @@ def payments_upsert(
     windows = list(windows) if windows is not None else load_windows(payments)
     last = versions.latest_commit(spark, root)
     done = json.loads(last.extra or "{}").get("windows", {}) if last else {}
-    cols = [f.name for f in PAYMENTS_SCHEMA.fields]
+    table = BucketedTable.restored(PAYMENTS_SCHEMA, json.loads(last.extra)["table"] if last else None, "emi_id", buckets)
     marks = _window_marks(payments, windows) if windows else []
     for (lower, upper), mark in zip(windows, marks, strict=True):
         bounds = f"{lower.isoformat() if lower else ''}/{upper.isoformat()}"
         if done.get(bounds) == mark:
             continue
-        batch = payments.where(_in_window(lower, upper)).select(*cols)
-        if last is not None:
-            batch = spark.read.parquet(last.path).select(*cols).unionByName(batch)
-        merged = current_records(batch)
-        path = versions.new_version_path(root)
-        merged.write.parquet(path)
+        batch = payments.where(_in_window(lower, upper)).select(*table.schema.names)
+        touched = table.touched(batch)
+        table = table.rewritten(current_records(table.read(spark, touched).unionByName(batch)), touched, root)
         done = {**done, bounds: mark}
-        last = versions.commit(spark, root, path, upper=upper.isoformat(), extra={"windows": done})
-    if last is None:
-        return spark.createDataFrame([], PAYMENTS_SCHEMA)
-    return spark.read.parquet(last.path).select(*cols)
+        versions.commit(spark, root, root, upper=upper.isoformat(), extra={"windows": done, "table": table.record()})
+    return table.read(spark)
 
 
 PAYMENTS_UPSERT_SQL = f"""

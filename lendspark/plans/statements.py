@@ -4,10 +4,12 @@ parked payments, the history of every instalment record, and clean labels.
 
 from __future__ import annotations
 
+import json
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendspark.functions.calendar import month_key
 from lendspark.operators.current import assigned_records, current_records, known_loan_records, record_versions
@@ -15,6 +17,7 @@ from lendspark.plans.rules import REPAYMENT_SCHEDULE_SQL, repayment_schedule
 from lendspark.plans.sqltext import CURRENT_RECORDS_CTE
 from lendspark.schema import DEFAULT_AS_OF, MISSED, PAYMENTS_SCHEMA, SUSPENSE_LOAN_ID
 from lendspark.sources import versions
+from lendspark.sources.buckets import DEFAULT_BUCKETS, BucketedTable
 from lendspark.sources.portfolio import ensure_database, replace_table
 
 
@@ -143,31 +146,43 @@ WHERE e.loan_id = {SUSPENSE_LOAN_ID} AND e.payment_status <> 'Missed' GROUP BY e
 """
 
 
-def payment_version_history(spark: SparkSession, payments: DataFrame, root: str) -> DataFrame:
+_HISTORY_SCHEMA = T.StructType(
+    [
+        *PAYMENTS_SCHEMA.fields[:-1],
+        T.StructField("valid_from", T.TimestampNTZType()),
+        T.StructField("valid_to", T.TimestampNTZType()),
+        T.StructField("version", T.IntegerType()),
+    ]
+)
+
+
+def payment_version_history(spark: SparkSession, payments: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``payments`` to the history under ``root``: every version of each record and when it was valid.
 
-    Versions are told apart by ``emi_id`` and ``loaded_at``.  A load that
-    brings no new version changes nothing.  Otherwise the history is written
-    anew with the new versions in their places, closing those they replace,
-    and published at once; the order of loads makes no difference.
+    Versions are told apart by ``emi_id`` and ``loaded_at``.  The history lies in
+    hash buckets of ``emi_id``.  A load rewrites the buckets of the records that
+    it brings new versions of, closing those they replace, and publishes them at
+    once; one without new versions changes nothing.  The order of loads makes no
+    difference.
     """
     columns = [f.name for f in PAYMENTS_SCHEMA.fields]
-    rows = payments.select(*columns)
     last = versions.latest_commit(spark, root)
-    if last is not None:
-        stored = spark.read.parquet(last.path)
-        known = stored.withColumnRenamed("valid_from", "loaded_at").select(*columns)
-        if rows.join(known, ["emi_id", "loaded_at"], "left_anti").isEmpty():
-            return stored
-        rows = known.unionByName(rows)
-    number = F.row_number().over(Window.partitionBy("emi_id").orderBy("loaded_at"))
-    history = record_versions(rows).select(
-        *columns[:-1], F.col("loaded_at").alias("valid_from"), F.col("replaced_at").alias("valid_to"), number.alias("version")
-    )
-    path = versions.new_version_path(root)
-    history.write.parquet(path)
-    versions.commit(spark, root, path)
-    return spark.read.parquet(path)
+    history = BucketedTable.restored(_HISTORY_SCHEMA, json.loads(last.extra) if last else None, "emi_id", buckets)
+
+    def stored(numbers: list[int] | None = None) -> DataFrame:
+        return history.read(spark, numbers).withColumnRenamed("valid_from", "loaded_at").select(*columns)
+
+    rows = payments.select(*columns)
+    touched = history.touched(rows.join(stored(), ["emi_id", "loaded_at"], "left_anti") if last else rows)
+    if touched:
+        number = F.row_number().over(Window.partitionBy("emi_id").orderBy("loaded_at"))
+        brought = history.numbered(rows).where(F.col("_bucket").isin(touched)).drop("_bucket")
+        merged = record_versions(stored(touched).unionByName(brought)).select(
+            *columns[:-1], F.col("loaded_at").alias("valid_from"), F.col("replaced_at").alias("valid_to"), number.alias("version")
+        )
+        history = history.rewritten(merged, touched, root)
+        versions.commit(spark, root, root, extra=history.record())
+    return history.read(spark)
 
 
 PAYMENT_VERSION_HISTORY_SQL = """

@@ -9,6 +9,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendspark.plans import alerts as W
 from lendspark.plans import analyses as A
 from lendspark.plans import approx as X
 from lendspark.plans import jobs as J
@@ -699,3 +700,9 @@ def portfolio_loss_distribution(spark: SparkSession, location: str) -> DataFrame
     """The loss that the running book stays at or below, per level of confidence."""
     p = load_portfolio(spark, location)
     return O.portfolio_loss_distribution(p.loans, p.customers, p.payments)
+
+
+def miss_alert_backtest(spark: SparkSession, location: str) -> DataFrame:
+    """How many defaults each alert threshold announced, how long before, and whom it flagged in vain."""
+    p = load_portfolio(spark, location)
+    return W.miss_alert_backtest(p.loans, p.payments)

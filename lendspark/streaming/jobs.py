@@ -9,24 +9,28 @@ record carries the micro-batch id: a micro-batch replayed after a failure
 finds its commit and changes nothing, so no row is lost or written twice.
 
 Jobs that must see corrections (a later record of the same ``emi_id``
-replaces the earlier one) keep a store of current records and derive their
-result from it after every micro-batch; the category counts use Spark's own
-stateful aggregation.
+replaces the earlier one) keep a store of records in buckets
+(:mod:`lendspark.sources.buckets`) and update their result from what each
+micro-batch changes in it; the category counts use Spark's own stateful
+aggregation.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.functions.calendar import month_key
-from lendspark.operators.current import current_records
+from lendspark.operators.current import current_records, record_versions
 from lendspark.operators.streak import last_record_streak
 from lendspark.plans import analyses as A
+from lendspark.plans.alerts import miss_alert_log
 from lendspark.schema import LOANS_SCHEMA, MISSED, PAYMENTS_SCHEMA, SUSPENSE_LOAN_ID
 from lendspark.sources import versions
+from lendspark.sources.buckets import BucketedTable
 
 _PAYMENT_COLUMNS = [f.name for f in PAYMENTS_SCHEMA.fields]
 
@@ -73,42 +77,119 @@ def ingest_payment_history(spark: SparkSession, landing: str, root: str, checkpo
     return spark.read.schema(PAYMENTS_SCHEMA).parquet(history).select(*_PAYMENT_COLUMNS)
 
 
-Derivation = Callable[[DataFrame], DataFrame]
+def _stream_id(spark: SparkSession, checkpoint: str) -> str | None:
+    """The id that Spark gave the stream with this checkpoint; None before its first start."""
+    path = f"{checkpoint.rstrip('/')}/metadata"
+    return json.loads(spark.read.text(path).first()[0])["id"] if versions.path_exists(spark, path) else None
 
 
-def maintain_current_store(
-    spark: SparkSession,
-    landing: str,
-    root: str,
-    checkpoint: str,
-    derive: Derivation,
-    files_per_batch: int = 1,
-) -> DataFrame:
-    """Keep the current record of every ``emi_id`` under ``root`` and a result derived from it.
+def _publish_batches(stream: DataFrame, root: str, checkpoint: str, publish: Callable[[DataFrame, Row | None], dict], mode: str = "append") -> Row | None:
+    """Run ``publish(batch, last commit)`` once for each micro-batch and commit what it returns; the last commit.
 
-    After each micro-batch the store is merged (latest ``loaded_at`` wins),
-    ``derive(store)`` is recomputed, and both are published by one commit
-    carrying the micro-batch id.  Returns the latest published result.
+    A micro-batch that was committed before a failure is skipped when it comes
+    again.  That only works while output and checkpoint belong together, so an
+    output that another checkpoint wrote is refused: its batch numbers would
+    hide new data.
     """
+    spark = stream.sparkSession
+    last = versions.latest_commit(spark, root)
+    if last is not None and json.loads(last.extra).get("stream") != _stream_id(spark, checkpoint):
+        raise ValueError(f"{root} was written with another checkpoint than {checkpoint}; restore that one, or start with a new output")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         last = versions.latest_commit(spark, root)
         if last is not None and last.batch > batch_id:
             return
-        rows = batch.select(*_PAYMENT_COLUMNS)
-        if last is not None:
-            rows = spark.read.schema(PAYMENTS_SCHEMA).parquet(last.path).unionByName(rows)
-        store_path = versions.new_version_path(root, "store")
-        current_records(rows).write.parquet(store_path)
-        result_path = versions.new_version_path(root, "result")
-        derive(spark.read.schema(PAYMENTS_SCHEMA).parquet(store_path)).write.parquet(result_path)
-        versions.commit(spark, root, store_path, batch=batch_id + 1, extra={"result": result_path})
+        extra = publish(batch, last)
+        versions.commit(spark, root, root, batch=batch_id + 1, extra={**extra, "stream": _stream_id(spark, checkpoint)})
 
-    _run_until_caught_up(feed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(apply), checkpoint)
-    last = versions.latest_commit(spark, root)
-    if last is None:
-        return derive(spark.createDataFrame([], PAYMENTS_SCHEMA))
-    return spark.read.parquet(versions.extra_path(last, "result"))
+    _run_until_caught_up(stream.writeStream.outputMode(mode).foreachBatch(apply), checkpoint)
+    return versions.latest_commit(spark, root)
+
+
+def _part(last: Row | None, name: str) -> dict | None:
+    """What the last commit holds under ``name``."""
+    return json.loads(last.extra)[name] if last else None
+
+
+Derivation = Callable[[DataFrame], DataFrame]
+
+
+def maintain_totals(
+    spark: SparkSession, landing: str, root: str, checkpoint: str, total: Derivation, keys: list[str], rows: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Keep sums over the current records up to date; returns them.
+
+    ``total`` groups records by ``keys`` into sums, of which ``rows`` counts the
+    records.  A micro-batch adds the totals of the records it brings and takes
+    away those of the versions that these replace, so its cost follows its own
+    size and that of the store's buckets it touches, not the whole book.
+    """
+    empty = total(spark.createDataFrame([], PAYMENTS_SCHEMA))
+    sums = [c for c in empty.columns if c not in keys]
+
+    def publish(batch: DataFrame, last: Row | None) -> dict:
+        store = BucketedTable.restored(PAYMENTS_SCHEMA, _part(last, "store"), "emi_id")
+        brought = current_records(batch).persist()
+        touched = store.touched(brought)
+        before = store.read(spark, touched)
+        after = store.rewritten(current_records(before.unionByName(brought)), touched, root)
+        ids = brought.select("emi_id")
+        old = total(before.join(ids, "emi_id", "left_semi")).select(*keys, *[(-F.col(c)).alias(c) for c in sums])
+        new = total(after.read(spark, touched).join(ids, "emi_id", "left_semi"))
+        totals = spark.read.schema(empty.schema).parquet(_part(last, "result")) if last else empty
+        merged = totals.unionByName(new).unionByName(old).groupBy(*keys).agg(*[F.sum(c).cast(empty.schema[c].dataType).alias(c) for c in sums])
+        path = versions.new_version_path(root, "result")
+        merged.where(F.col(rows) > 0).write.parquet(path)
+        brought.unpersist()
+        return {"store": after.record(), "result": path}
+
+    last = _publish_batches(feed_stream(spark, landing, files_per_batch), root, checkpoint, publish)
+    return spark.read.schema(empty.schema).parquet(_part(last, "result")) if last else empty
+
+
+def maintain_loan_results(
+    spark: SparkSession, landing: str, root: str, checkpoint: str, derive: Derivation, files_per_batch: int = 1, keep: Derivation = current_records
+) -> DataFrame:
+    """Keep a result with rows per ``loan_id`` up to date; returns it.
+
+    ``derive`` works on all stored records of some loans.  ``keep`` says what is
+    stored: the current records, or for instance every version.  A micro-batch
+    derives anew only the loans of the records that it brings or replaces, and
+    rewrites only the buckets that hold them.  Its commit also names the folder
+    of ``changes``: the rows that entered the result, and those that left it.
+    """
+    empty = derive(spark.createDataFrame([], PAYMENTS_SCHEMA))
+
+    def publish(batch: DataFrame, last: Row | None) -> dict:
+        store = BucketedTable.restored(PAYMENTS_SCHEMA, _part(last, "store"), "emi_id")
+        result = BucketedTable.restored(empty.schema, _part(last, "result"), "loan_id")
+        brought = keep(batch).persist()
+        touched = store.touched(brought)
+        before = store.read(spark, touched)
+        after = store.rewritten(keep(before.unionByName(brought)), touched, root)
+        replaced = before.join(brought.select("emi_id"), "emi_id", "left_semi")
+        loans = brought.select("loan_id").unionByName(replaced.select("loan_id")).distinct().persist()
+        derived = derive(after.read(spark).join(loans, "loan_id", "left_semi"))
+
+        buckets = result.touched(loans)
+        stored = result.read(spark, buckets)
+        updated = result.rewritten(stored.join(loans, "loan_id", "left_anti").unionByName(derived), buckets, root)
+        now = updated.read(spark, buckets)
+        entered, gone = now.exceptAll(stored), stored.exceptAll(now)
+        changes = versions.new_version_path(root, "changes")
+        entered.withColumn("change", F.lit("entered")).unionByName(gone.withColumn("change", F.lit("left"))).write.parquet(changes)
+        loans.unpersist()
+        brought.unpersist()
+        return {"store": after.record(), "result": updated.record(), "changes": changes}
+
+    last = _publish_batches(feed_stream(spark, landing, files_per_batch), root, checkpoint, publish)
+    return BucketedTable.restored(empty.schema, _part(last, "result"), "loan_id").read(spark)
+
+
+def latest_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The rows that entered or left a loan result with its latest micro-batch, told apart by ``change``."""
+    return spark.read.parquet(_part(versions.latest_commit(spark, root), "changes"))
 
 
 def payment_status_counts(store: DataFrame) -> DataFrame:
@@ -141,9 +222,30 @@ def loan_miss_counter(store: DataFrame) -> DataFrame:
     return counts.join(streaks, "loan_id").select("loan_id", "records", "missed", "current_streak")
 
 
-def rolling_miss_alerts_from(loans: DataFrame) -> Derivation:
-    """The rolling six-record miss alerts of known loans, from the current store."""
-    return lambda store: A.rolling_miss_alerts(loans, store)
+def rolling_miss_alerts_stream(
+    spark: SparkSession, loans: DataFrame, landing: str, root: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Loans on alert, kept up to date: a miss may raise an alert, a correction may withdraw it."""
+    return maintain_loan_results(spark, landing, root, checkpoint, lambda store: A.rolling_miss_alerts(loans, store), files_per_batch)
+
+
+def miss_alert_log_stream(
+    spark: SparkSession, loans: DataFrame, landing: str, root: str, checkpoint: str, min_misses: int = 2, files_per_batch: int = 1
+) -> DataFrame:
+    """Every alert as it is raised or withdrawn, logged while records stream in.
+
+    Every version of a record is kept, so a loan's log can be replayed from its
+    records at any time: late files put their events where they belong, and no
+    restart loses or repeats one.  ``latest_changes`` has the newest events.
+    """
+
+    def every_version(rows: DataFrame) -> DataFrame:
+        return record_versions(rows).select(*_PAYMENT_COLUMNS)
+
+    def log(store: DataFrame) -> DataFrame:
+        return miss_alert_log(loans, store, min_misses)
+
+    return maintain_loan_results(spark, landing, root, checkpoint, log, files_per_batch, keep=every_version)
 
 
 def category_default_counts_stream(
@@ -159,16 +261,12 @@ def category_default_counts_stream(
         F.count(F.lit(1)).alias("total_loans"), F.count_if(F.col("loan_status") == F.lit("Defaulted")).alias("defaults")
     )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        last = versions.latest_commit(spark, root)
-        if last is not None and last.batch > batch_id:
-            return
+    def publish(batch: DataFrame, last: Row | None) -> dict:
         path = versions.new_version_path(root, "result")
         batch.write.parquet(path)
-        versions.commit(spark, root, path, batch=batch_id + 1)
+        return {"result": path}
 
-    _run_until_caught_up(totals.writeStream.outputMode("complete").foreachBatch(apply), checkpoint)
-    last = versions.latest_commit(spark, root)
+    last = _publish_batches(totals, root, checkpoint, publish, "complete")
     if last is None:
         return spark.createDataFrame([], "loan_category string, total_loans long, defaults long")
-    return spark.read.parquet(last.path)
+    return spark.read.parquet(_part(last, "result"))

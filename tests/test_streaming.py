@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from lendspark.operators.current import current_records
 from lendspark.plans import analyses as A
+from lendspark.plans.alerts import miss_alert_log
+from lendspark.schema import PAYMENTS_SCHEMA
 from lendspark.sources.portfolio import load_portfolio
 from lendspark.streaming import jobs as S
 
+from tests.helpers import history_rows
+
 
 @pytest.fixture(scope="module")
 def small(spark, data_root):
@@ -50,35 +56,70 @@ def test_history_ingest_survives_a_restart(spark, small, run):
     assert _same_rows(history.select("emi_id", "loaded_at"), expected.select("emi_id", "loaded_at"))
 
 
+def _status_counts(spark, run):
+    return S.maintain_totals(spark, f"{run}/landing", f"{run}/out", f"{run}/ck", S.payment_status_counts, ["due_month", "payment_status"], "records")
+
+
 def test_status_counts_retract_superseded_versions_across_a_restart(spark, small, run):
     years = _years(small.payments, "loaded_at")
     _land(small.payments, "loaded_at", f"{run}/landing", years[:2])
-    S.maintain_current_store(spark, f"{run}/landing", f"{run}/out", f"{run}/ck", S.payment_status_counts)
+    _status_counts(spark, run)
     _land(small.payments, "loaded_at", f"{run}/landing", years[2:])
-    got = S.maintain_current_store(spark, f"{run}/landing", f"{run}/out", f"{run}/ck", S.payment_status_counts)
+    got = _status_counts(spark, run)
     want = S.payment_status_counts(current_records(small.payments))
     assert _same_rows(got, want)
     assert got.agg(F.sum("records")).first()[0] == small.payments.select("emi_id").distinct().count()
 
 
+def test_output_of_another_checkpoint_is_refused(spark, small, run):
+    _land(small.payments, "loaded_at", f"{run}/landing", [2024])
+    _status_counts(spark, run)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        S.maintain_totals(spark, f"{run}/landing", f"{run}/out", f"{run}/lost", S.payment_status_counts, ["due_month", "payment_status"], "records")
+
+
 def test_loan_counter_and_alerts_equal_the_batch_results(spark, small, run):
     years = _years(small.payments, "loaded_at")
     _land(small.payments, "loaded_at", f"{run}/landing", years)
-    counter = S.maintain_current_store(spark, f"{run}/landing", f"{run}/out", f"{run}/ck", S.loan_miss_counter)
+    counter = S.maintain_loan_results(spark, f"{run}/landing", f"{run}/out", f"{run}/ck", S.loan_miss_counter)
     assert _same_rows(counter, S.loan_miss_counter(current_records(small.payments)))
-    alerts = S.maintain_current_store(
-        spark, f"{run}/landing", f"{run}/out2", f"{run}/ck2", S.rolling_miss_alerts_from(small.loans)
-    )
+    alerts = S.rolling_miss_alerts_stream(spark, small.loans, f"{run}/landing", f"{run}/out2", f"{run}/ck2")
     assert _same_rows(alerts, A.rolling_miss_alerts(small.loans, small.payments))
 
 
 def test_daily_collections_count_late_records(spark, small, run):
     _land(small.payments, "loaded_at", f"{run}/landing", _years(small.payments, "loaded_at"))
-    got = S.maintain_current_store(spark, f"{run}/landing", f"{run}/out", f"{run}/ck", S.daily_collections)
+    got = S.maintain_totals(spark, f"{run}/landing", f"{run}/out", f"{run}/ck", S.daily_collections, ["paid_date"], "payments")
     want = S.daily_collections(current_records(small.payments))
     assert _same_rows(got, want)
 
 
+def test_alert_log_is_the_same_however_the_stream_is_cut(spark, small, run):
+    years = _years(small.payments, "loaded_at")
+    _land(small.payments, "loaded_at", f"{run}/landing", years[:3])
+    S.miss_alert_log_stream(spark, small.loans, f"{run}/landing", f"{run}/out", f"{run}/ck")
+    _land(small.payments, "loaded_at", f"{run}/landing", years[3:])
+    log = S.miss_alert_log_stream(spark, small.loans, f"{run}/landing", f"{run}/out", f"{run}/ck")
+    assert _same_rows(log, miss_alert_log(small.loans, small.payments))
+
+
+def test_a_corrected_miss_withdraws_its_alert(spark, make_portfolio, run):
+    day, loan = dt.date(2024, 1, 1), (7, 1, "Auto", 100, Decimal("9.00"), 12, dt.date(2024, 1, 1), Decimal("1.00"), "Active")
+    rows = history_rows(7, day, Decimal("1.00"), "MOM")
+    late = (*rows[2][:5], "Late", dt.date(2024, 5, 1), 31, dt.datetime(2024, 5, 2))
+    loans = make_portfolio([], [loan], []).loans
+    for i, part in enumerate((rows, [late])):
+        spark.createDataFrame(part, PAYMENTS_SCHEMA).coalesce(1).write.parquet(f"{run}/landing/{i}")
+        log = S.miss_alert_log_stream(spark, loans, f"{run}/landing", f"{run}/out", f"{run}/ck")
+        S.rolling_miss_alerts_stream(spark, loans, f"{run}/landing", f"{run}/out2", f"{run}/ck2")
+        changes = [tuple(r) for r in S.latest_changes(spark, f"{run}/out2").collect()]
+        assert changes == [(1, 7, 2, "left" if i else "entered")]
+    assert [tuple(r) for r in log.orderBy("changed_at").collect()] == [
+        (7, rows[2][-1], "raised", 2),
+        (7, late[-1], "withdrawn", 1),
+    ]
+
+
 def test_category_counts_keep_state_across_a_restart(spark, small, run):
     years = _years(small.loans, "disbursed_date")
     _land(small.loans, "disbursed_date", f"{run}/landing", years[:1])
