@@ -175,10 +175,10 @@ def maintain_loan_results(
         buckets = result.touched(loans)
         stored = result.read(spark, buckets)
         updated = result.rewritten(stored.join(loans, "loan_id", "left_anti").unionByName(derived), buckets, root)
-        now = updated.read(spark, buckets)
-        entered, gone = now.exceptAll(stored), stored.exceptAll(now)
         changes = versions.new_version_path(root, "changes")
-        entered.withColumn("change", F.lit("entered")).unionByName(gone.withColumn("change", F.lit("left"))).write.parquet(changes)
+        both = updated.read(spark, buckets).withColumn("_rows", F.lit(1)).unionByName(stored.withColumn("_rows", F.lit(-1)))
+        changed = both.groupBy(*empty.columns).agg(F.sum("_rows").alias("_rows")).where("_rows <> 0")
+        changed.select(*empty.columns, F.when(F.col("_rows") > 0, "entered").otherwise("left").alias("change")).write.parquet(changes)
         loans.unpersist()
         brought.unpersist()
         return {"store": after.record(), "result": updated.record(), "changes": changes}
