@@ -302,12 +302,6 @@ RISK_ANALYSES: tuple[tuple[str, Callable[[Portfolio], DataFrame]], ...] = (
 )
 
 
-RISK_REPORT_RUN_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS analysis, COUNT(*) AS row_count FROM ({getattr(A, name.upper() + '_SQL')}) AS r{i}"
-    for i, (name, _) in enumerate(RISK_ANALYSES)
-)
-
-
 def risk_report_run(spark: SparkSession, portfolio: Portfolio, database: str, location: str | None = None) -> DataFrame:
     """Run the ten risk analyses on one snapshot and replace one result table per analysis.
 

@@ -118,14 +118,8 @@ def _outside(col: Column, lo, hi) -> Column:
     return F.coalesce(~col.between(lo, hi), F.lit(False))
 
 
-def domain_violations(
-    customers: DataFrame, loans: DataFrame, payments: DataFrame, products: DataFrame, max_products: int = 10_000
-) -> DataFrame:
-    """Rows breaking the book's value ranges and product rules, one count per rule, zeros included.
-
-    The product table is broadcast only after a count shows it is small
-    (``max_products``); beyond that it joins like any other table.
-    """
+def domain_violations(customers: DataFrame, loans: DataFrame, payments: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows breaking the book's value ranges and product rules, one count per rule, zeros included."""
     c = customers.agg(
         F.count_if(_outside(F.col("age"), *AGE_RANGE)).alias("age_range"),
         F.count_if(F.coalesce(F.col("monthly_income") < INCOME_FLOOR, F.lit(False))).alias("income_floor"),
@@ -135,8 +129,6 @@ def domain_violations(
     prod = products.select(
         F.col("loan_category").alias("_cat"), "min_amount", "max_amount", "tenure_options"
     )
-    if prod.count() <= max_products:
-        prod = F.broadcast(prod)
     lp = loans.join(prod, loans["loan_category"] == prod["_cat"], "left")
     known = F.col("_cat").isNotNull()
     lo, hi = INTEREST_RATE_RANGE

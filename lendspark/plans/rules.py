@@ -5,6 +5,7 @@ the decaying miss streak, the per-instalment miss model and its projection.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -178,23 +179,25 @@ FROM b
 
 
 def repayment_schedule(
-    loans: DataFrame, as_of=DEFAULT_AS_OF, count_col: str | None = None, period_days: int = PERIOD_DAYS
+    loans: DataFrame, as_of=DEFAULT_AS_OF, count_col: str | None = None, period_days: int = PERIOD_DAYS, carried: Sequence[str] = ()
 ) -> DataFrame:
     """Expand each loan into instalments 1..n due every thirty days after disbursal.
 
     ``n`` is the loan's seasoning at ``as_of`` unless ``count_col`` names
-    another count column.  Rows are generated inside each task; nothing shuffles.
+    another count column.  Columns named in ``carried`` are repeated with each
+    instalment.  Rows are generated inside each task; nothing shuffles.
     """
     n = F.col(count_col) if count_col else months_elapsed(F.col("disbursed_date"), F.col("tenure_months"), as_of, period_days)
-    base = loans.select("loan_id", "disbursed_date", "emi_amount", n.alias("_n")).where(F.col("_n") >= 1)
+    base = loans.select("loan_id", "disbursed_date", "emi_amount", *carried, n.alias("_n")).where(F.col("_n") >= 1)
     exploded = base.select(
-        "loan_id", "disbursed_date", "emi_amount", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("month_number")
+        "loan_id", "disbursed_date", "emi_amount", *carried, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("month_number")
     )
     return exploded.select(
         "loan_id",
         F.col("month_number").cast("int"),
         add_periods(F.col("disbursed_date"), F.col("month_number"), period_days).alias("due_date"),
         "emi_amount",
+        *carried,
     )
 
 
@@ -341,8 +344,7 @@ def projected_missed_instalments(
     Per active loan with records: ``remaining = tenure − last instalment number``
     (no row when not positive) and the streak after its last record; the
     expectation is looked up in :func:`expected_miss_table`, whose size is
-    bounded by the model and the longest remaining tenure and is checked
-    before it is broadcast.  The per-loan frame is checkpointed once, since
+    bounded by the model and the longest remaining tenure.  The per-loan frame is checkpointed once, since
     both the table size and the result are computed from it.
     """
     active = loans.where(F.col("loan_status") == F.lit(ACTIVE)).select("loan_id", "tenure_months")
@@ -360,8 +362,6 @@ def projected_missed_instalments(
     table = expected_miss_table(int(max_steps), base_rate, streak_weight)
     s_sat = len(table) // (int(max_steps) + 1) if table else 0
     lookup = per_loan.sparkSession.createDataFrame(table, "_s int, remaining_instalments int, _e double")
-    if len(table) <= 1_000_000:
-        lookup = F.broadcast(lookup)
     keyed = per_loan.withColumn("_s", F.least(F.col("current_streak"), F.lit(max(s_sat - 1, 0))))
     joined = keyed.join(lookup, ["_s", "remaining_instalments"], "left")
     saturated = F.col("current_streak") >= F.lit(s_sat)

@@ -24,9 +24,9 @@ from lendspark.sources.portfolio import ensure_database, replace_table
 def loan_account_statement(loans: DataFrame, payments: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """What fell due with each instalment of each loan, what was paid for it, and the arrears carried forward.
 
-    A loan's payments are summed per instalment and travel as one short map,
-    so the schedule is laid out after the join by loan and the running arrears
-    need no further shuffle.
+    A loan's payments are summed per instalment and travel as one short map.
+    They meet the loan first, and its schedule is laid out after that, so only
+    one row for each loan is shuffled.
     """
     records = assigned_records(current_records(payments, ["loan_id", "month_number", "emi_amount", "payment_status"], canonical_status=True))
     paid = (
@@ -36,7 +36,7 @@ def loan_account_statement(loans: DataFrame, payments: DataFrame, as_of=DEFAULT_
         .groupBy("loan_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("month_number", "paid"))).alias("_paid"))
     )
-    due = repayment_schedule(loans, as_of).join(paid, "loan_id", "left")
+    due = repayment_schedule(loans.join(paid, "loan_id", "left"), as_of, carried=["_paid"])
     amount_paid = F.coalesce(F.try_element_at("_paid", F.col("month_number")), F.lit(Decimal("0.00"))).cast("decimal(22,2)")
     so_far = Window.partitionBy("loan_id").orderBy("month_number").rowsBetween(Window.unboundedPreceding, 0)
     return due.select("loan_id", "month_number", "due_date", F.col("emi_amount").alias("amount_due"), amount_paid.alias("amount_paid")).withColumn(
@@ -90,46 +90,59 @@ FROM r GROUP BY m
 """
 
 
-def suspense_match_proposals(
-    loans: DataFrame, payments: DataFrame, as_of=DEFAULT_AS_OF, max_days: int = 15, max_difference: Decimal = Decimal("1.00")
-) -> DataFrame:
-    """For each payment parked in the suspense account, the open instalments that it fits.
+def parked_and_open(loans: DataFrame, payments: DataFrame, as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Payments in the suspense account, and the instalments due by ``as_of`` that nobody has paid.
 
-    Payments and instalments first shrink to their different (due date,
-    amount) cells.  A cell fits a bounded number of others, at most every cent
-    within ``max_difference`` on every day within ``max_days``, so the work for
-    a payment doesn't grow with the book.  Cells meet by bins as wide as the
-    allowed difference: those that fit lie in the same or in adjacent bins.
+    Both have ``day`` (as a number) and ``cents``, by which they are compared.
     """
     records = current_records(payments, ["loan_id", "month_number", "due_date", "emi_amount", "payment_status"], canonical_status=True)
     records = records.where(F.col("payment_status") != MISSED)
     settled = assigned_records(records).select("loan_id", "month_number")
     instalments = repayment_schedule(loans, as_of).join(settled, ["loan_id", "month_number"], "left_anti")
+    place = {"day": F.unix_date("due_date"), "cents": (F.col("emi_amount") * 100).cast("long")}
     parked = records.where(F.col("loan_id") == SUSPENSE_LOAN_ID).select("emi_id", "due_date", "emi_amount")
+    return parked.withColumns(place), instalments.select("loan_id", "month_number", "due_date", "emi_amount").withColumns(place)
+
 
-    widths = {"day": max(1, max_days), "cents": max(1, int(max_difference * 100))}
+def cells_nearby(cells: DataFrame, open_cells: DataFrame, max_days: int, max_cents: int) -> DataFrame:
+    """Pairs of a (``day``, ``cents``) cell and one of ``open_cells`` (``open_day``, ``open_cents``) that are near enough.
 
-    def measured(cells: DataFrame) -> DataFrame:
-        cells = cells.withColumns({"day": F.unix_date("due_date"), "cents": (F.col("emi_amount") * 100).cast("long")})
-        return cells.withColumns({f"{c}_bin": F.floor(F.col(c) / width) for c, width in widths.items()})
+    Cells meet by bins as wide as the allowed difference: those that fit lie in
+    the same or in adjacent bins.
+    """
+    widths = {"day": max(1, max_days), "cents": max(1, max_cents)}
 
     def neighbours(column: str) -> Column:
-        return F.explode(F.sequence(F.col(column) - 1, F.col(column) + 1))
-
-    open_cells = measured(
-        instalments.groupBy("due_date", "emi_amount").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("loan_id", "month_number")).alias("one"))
-    ).select(F.col("day").alias("open_day"), F.col("cents").alias("open_cents"), "day_bin", "cents_bin", "n", "one")
-    cells = measured(parked.select("due_date", "emi_amount").distinct())
-    cells = cells.withColumn("day_bin", neighbours("day_bin")).withColumn("cents_bin", neighbours("cents_bin"))
-    near = (F.abs(F.col("day") - F.col("open_day")) <= max_days) & (F.abs(F.col("cents") - F.col("open_cents")) <= int(max_difference * 100))
+        bin_number = F.floor(F.col(column) / widths[column])
+        return F.explode(F.sequence(bin_number - 1, bin_number + 1))
+
+    cells = cells.withColumn("day_bin", neighbours("day")).withColumn("cents_bin", neighbours("cents"))
+    open_cells = open_cells.withColumns({f"{c}_bin": F.floor(F.col(f"open_{c}") / width) for c, width in widths.items()})
+    near = (F.abs(F.col("day") - F.col("open_day")) <= max_days) & (F.abs(F.col("cents") - F.col("open_cents")) <= max_cents)
+    return cells.join(open_cells, ["day_bin", "cents_bin"]).where(near).drop("day_bin", "cents_bin")
+
+
+def suspense_match_proposals(
+    loans: DataFrame, payments: DataFrame, as_of=DEFAULT_AS_OF, max_days: int = 15, max_difference: Decimal = Decimal("1.00")
+) -> DataFrame:
+    """For each payment parked in the suspense account, the open instalments that it fits.
+
+    Payments and instalments first shrink to their different (due date,
+    amount) cells.  A cell fits a bounded number of others, at most every cent
+    within ``max_difference`` on every day within ``max_days``, so the work for
+    a payment doesn't grow with the book.
+    """
+    parked, instalments = parked_and_open(loans, payments, as_of)
+    open_cells = instalments.groupBy(F.col("day").alias("open_day"), F.col("cents").alias("open_cents")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("loan_id", "month_number")).alias("one")
+    )
     fits = (
-        cells.join(open_cells, ["day_bin", "cents_bin"])
-        .where(near)
-        .groupBy("due_date", "emi_amount")
+        cells_nearby(parked.select("day", "cents").distinct(), open_cells, max_days, int(max_difference * 100))
+        .groupBy("day", "cents")
         .agg(F.sum("n").alias("fitting_instalments"), F.min("one").alias("one"))
     )
     only = F.when(F.col("fitting_instalments") == 1, F.col("one"))
-    return parked.join(fits, ["due_date", "emi_amount"]).select(
+    return parked.join(fits, ["day", "cents"]).select(
         "emi_id", "fitting_instalments", only["loan_id"].alias("loan_id"), only["month_number"].alias("month_number")
     )
 

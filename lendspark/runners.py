@@ -22,6 +22,7 @@ from lendspark.plans import reports as P
 from lendspark.plans import risk as K
 from lendspark.plans import rules as R
 from lendspark.plans import statements as S
+from lendspark.plans import suspense as B
 from lendspark.sources import jdbc
 from lendspark.sources.portfolio import load_portfolio, read_report, register_views, store_root
 
@@ -706,3 +707,9 @@ def miss_alert_backtest(spark: SparkSession, location: str) -> DataFrame:
     """How many defaults each alert threshold announced, how long before, and whom it flagged in vain."""
     p = load_portfolio(spark, location)
     return W.miss_alert_backtest(p.loans, p.payments)
+
+
+def suspense_assignment(spark: SparkSession, location: str) -> DataFrame:
+    """Parked payments booked to open instalments one to one, closest fits first."""
+    p = load_portfolio(spark, location)
+    return B.suspense_assignment(p.loans, p.payments)
