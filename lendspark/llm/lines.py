@@ -89,7 +89,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words
     ``min_lines`` lines.  Suffixes whose name nobody shares drop out on the
     way, so later rounds are small.  Suffixes with one name in the end share a
     prefix of at least that depth.  The first of them, by doc_id and then by
-    line, keeps its lines; those of all others go.  As every suffix of a
+    line, keeps its lines, but for those that a copy overlapping it takes; those of
+    all others go.  As every suffix of a
     longer run is treated like this, each later copy goes at its full length.
     Names of one and two lines serve for short runs of many words, such as
     paragraphs that stand on a line of their own.
@@ -109,7 +110,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words
         # Stored counts let Spark split the join where one name is very common.
         shared = suffixes.groupBy("name").count().where("count > 1").select("name").checkpoint()
         suffixes = suffixes.join(shared, "name")
-        behind = suffixes.select("doc", "mark", (F.col("at") - step).alias("at"), F.col("name").alias("next"), F.col("words").alias("more"))
+        # Rows that repeat id and text give each suffix several times; one of them tells what follows.
+        behind = suffixes.groupBy("doc", "mark", (F.col("at") - step).alias("at")).agg(F.first("name").alias("next"), F.first("words").alias("more"))
         suffixes = suffixes.join(behind, ["doc", "mark", "at"]).select("doc", "mark", "at", F.xxhash64("name", "next").alias("name"), (F.col("words") + F.col("more")).alias("words")).checkpoint()
         size += step
     runs = reduce(DataFrame.unionAll, [*later, _later_copies(suffixes, size)]).groupBy("doc", "mark").agg(F.collect_list("run").alias("runs"))

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from lendspark.llm.lines import remove_repeated_lines
 from tests.llm.helpers import documents, prose
 
@@ -46,3 +48,10 @@ def test_later_copies_of_long_paragraphs_on_one_or_two_lines_go(spark):
     texts = [whole, f"a\n{whole}\nb", whole, short, short, f"c\n{halves}\nd", halves, f"{halves}\r\ne"]
     found = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts)).collect()}
     assert found == dict(enumerate([whole, "a\nb", "", short, short, texts[5], "", "e"]))
+
+
+def test_a_row_stored_many_times_is_no_more_work(spark):
+    docs = spark.createDataFrame([(7, "one\ntwo\nthree\nfour")], "doc_id long, text string")
+    many = docs.join(spark.range(3000).select(F.lit(7).alias("doc_id")), "doc_id")
+    found = remove_repeated_lines(many).groupBy("n_removed").count().collect()
+    assert [tuple(r) for r in found] == [(0, 3000)]
