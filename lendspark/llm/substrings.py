@@ -15,8 +15,8 @@ from lendspark.llm.text import SLICE_BYTES, RollingHash, read_table, slices, sli
 from lendspark.session import ensure_checkpoint_dir
 
 LENGTH = 400
-# Stretches sent to all executors at most; more are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
+# Bytes of stretch lists sent to all executors at most, at 40 a stretch; longer lists are joined by a shuffle.
+BROADCAST_BYTES = 40_000_000
 # Different stretches with one anchor that a task compares at most; more are compared suffix by suffix in a shuffle.
 TASK_ROWS = 20_000
 _PLACE = np.uint64((1 << 30) - 1)
@@ -160,30 +160,33 @@ def _report(length: int):
             for k, stretches in enumerate(batch.column("stretches")):
                 text = data[offsets[k] : offsets[k + 1]]
                 change = np.zeros(len(text) + 1, np.int32)
-                for stretch in stretches.values or ():
-                    start, repeated = stretch["start"].as_py(), stretch["repeated"]
-                    if not repeated.is_valid:  # all suffixes of the stretch
-                        change[start] += 1
-                        change[start + stretch["count"].as_py() - 1 + length] -= 1
-                        continue
-                    at = start + np.flatnonzero(repeated.values.to_numpy(zero_copy_only=False))
-                    np.add.at(change, at, 1)
-                    np.add.at(change, at + length, -1)
+                if stretches.is_valid:
+                    begin, count, repeated = (stretches.values.field(c) for c in ("start", "count", "repeated"))
+                    begin, count, solved = begin.to_numpy(), count.to_numpy(), repeated.is_valid().to_numpy(zero_copy_only=False)
+                    # All suffixes of a stretch, unless it was compared suffix by suffix.
+                    all_of = ~solved & ~np.isin(begin, begin[solved])
+                    np.add.at(change, begin[all_of], 1)
+                    np.add.at(change, begin[all_of] + count[all_of] - 1 + length, -1)
+                    for number in np.flatnonzero(solved).tolist():
+                        at = begin[number] + np.flatnonzero(repeated[number].values.to_numpy(zero_copy_only=False))
+                        np.add.at(change, at, 1)
+                        np.add.at(change, at + length, -1)
                 covered = np.cumsum(change[:-1]) > 0
                 edges = np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2)
-                digest = hashlib.sha256(text[~covered].tobytes()).hexdigest()
-                rows.append((len(text), int(covered.sum()), len(edges), digest, [{"start": a, "end": b} for a, b in edges.tolist()]))
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))]
+                kept = text[~covered].tobytes()
+                spans = [{"start": a, "end": b} for a, b in edges.tolist()]
+                rows.append((len(text), int(covered.sum()), len(edges), hashlib.sha256(kept).hexdigest(), spans, kept))
+            columns = list(zip(*rows, strict=True)) or [[]] * 6
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.binary()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True))],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans", "kept"],
             )
 
     return find
 
 
-def repeated_bytes(docs: DataFrame, length: int = LENGTH, task_rows: int = TASK_ROWS, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def repeated_bytes(docs: DataFrame, length: int = LENGTH, task_rows: int = TASK_ROWS, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """For each text, the bytes that lie in any ``length``-byte string found at two or more places of the corpus.
 
     These are the strings under the intervals of depth ``length`` and more in
@@ -196,7 +199,7 @@ def repeated_bytes(docs: DataFrame, length: int = LENGTH, task_rows: int = TASK_
     Matches may overlap, lie in one text, and are judged on the input; they
     never reach from one text into the next.  Null texts are empty.  Rows that
     repeat an id and its text count as separate places.  Returns doc_id,
-    n_bytes, n_removed, n_spans, kept_sha256 and the spans taken out.
+    n_bytes, n_removed, n_spans, kept_sha256, the spans taken out and the bytes kept.
     """
     spark = docs.sparkSession
     folder = f"{ensure_checkpoint_dir(spark)}/repeats-{uuid.uuid4().hex}"
@@ -220,7 +223,7 @@ def repeated_bytes(docs: DataFrame, length: int = LENGTH, task_rows: int = TASK_
     wanted = kinds.groupBy("doc", "mark").agg(
         F.collect_list(F.struct("anchor", "whole", "copies", "start", (F.col("count") - 1 + length).alias("size"))).alias("stretches")
     )
-    if kinds.count() <= broadcast_rows:
+    if 40 * kinds.count() <= broadcast_bytes:
         wanted = F.broadcast(wanted)
     cut = texts.join(wanted, ["doc", "mark"]).select("text", "stretches").mapInArrow(_cut_out, "anchor long, whole long, copies long, bytes binary")
     # A row that is there twice gives its stretches twice.
@@ -234,19 +237,16 @@ def repeated_bytes(docs: DataFrame, length: int = LENGTH, task_rows: int = TASK_
     solved = solved.unionAll(
         counted.agg(F.array_sort(F.collect_list(F.struct("at", (F.col("places") > 1).alias("hit")))).alias("r")).select("whole", F.col("r.hit").alias("repeated"))
     )
-    # Only stretches that occur once depend on this; of the others every suffix repeats.
-    solved = solved.join(kinds.where("copies = 1").select("whole"), "whole", "left_semi")
-    spots = (
-        shared.join(solved, "whole", "left")
-        .where(F.col("repeated").isNull() | F.exists("repeated", lambda hit: hit))
-        .groupBy("doc", "mark")
-        .agg(F.collect_list(F.struct("start", "count", "repeated")).alias("stretches"))
-    )
+    # Only stretches that occur once depend on this; of the others every suffix repeats.  As ``kinds``
+    # has the place of each that occurs once, no join has to bring all copies of a stretch together.
+    once = kinds.where("copies = 1").join(solved, "whole").select("doc", "mark", "start", "count", "repeated")
+    every = shared.select("doc", "mark", "start", "count", F.lit(None).cast("array<boolean>").alias("repeated"))
+    spots = every.unionAll(once).groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "count", "repeated")).alias("stretches"))
     return (
         texts.join(spots, ["doc", "mark"], "left")
         .select("doc_id", "text", "stretches")
         .mapInArrow(
-            _report(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<start:bigint,end:bigint>>"
+            _report(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<start:bigint,end:bigint>>, kept binary"
         )
     )
 

@@ -34,10 +34,11 @@ def texts():
     return out + ["ab" * 300, "abc" * 47, prose(60, 20) * 6, "é" * 200, shared[:99], shared[:100]]
 
 
-@pytest.mark.parametrize("limits", [{}, {"task_rows": 3, "broadcast_rows": 1}])
+@pytest.mark.parametrize("limits", [{}, {"task_rows": 3, "broadcast_bytes": 1}])
 def test_removed_bytes_equal_brute_force(spark, limits):
-    found = repeated_bytes(documents(spark, texts()), length=100, **limits).drop("spans")
-    assert {tuple(r) for r in found.collect()} == expected(texts(), 100)
+    found = repeated_bytes(documents(spark, texts()), length=100, **limits).collect()
+    assert {tuple(r)[:5] for r in found} == expected(texts(), 100)
+    assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in found)
 
 
 def test_repeated_rows_missing_ids_and_empty_table(spark):
