@@ -14,9 +14,9 @@ from lendspark.llm.text import read_table, slices, utf8
 WIDTH, FILTERS, HIDDEN = 6, 16, 16
 # A chunk is two neighbouring blocks, so chunks overlap by half.
 BLOCK = 128
-# Labelled texts of each class that the network learns from, and the text of one class that may come to the driver.
+# Labelled texts of each class that the network learns from, and how many characters these may have in all.
 ROWS_PER_CLASS = 700
-BYTES_PER_CLASS = 16_000_000
+CHARACTERS_PER_CLASS = 16_000_000
 EPOCHS, BATCH, RATE = 14, 32, 0.01
 ACCEPT = 0.7
 
@@ -133,11 +133,13 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> ByteNetwork:
+def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS, characters_per_class: int = CHARACTERS_PER_CLASS) -> ByteNetwork:
     """Learn quality from at most ``rows_per_class`` labelled texts of each class.
 
     The texts are those with the smallest hash of their id, which makes the
-    choice the same for any partitioning.  All labels outside the held-out
+    choice the same for any partitioning.  Once those of a class have
+    ``characters_per_class`` characters, its other texts are left out, as the
+    sample comes to the driver.  All labels outside the held-out
     quarter set how common each class is.  Without labels of both classes the
     network answers with the share of good texts seen, or one if there are none.
     """
@@ -156,7 +158,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_P
     taken = [0, 0]
     for row in texts.orderBy(rank, "doc_id", "text").toLocalIterator():
         quality = ids[row.doc_id]
-        if taken[quality] < BYTES_PER_CLASS:
+        if taken[quality] < characters_per_class:
             taken[quality] += len(row.text)
             sample.append((row.text, quality))
     labels_array = np.array([q for _, q in sample], np.float32)
