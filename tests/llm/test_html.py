@@ -19,6 +19,22 @@ def test_page_without_an_article_keeps_the_largest_stretch():
     assert main_text(page) == f"{LONG}Short. {LONG}".strip()
 
 
+def test_headings_and_sections_stay_whatever_they_are_called():
+    page = f"""<article><h2 id="search-methods">Search</h2><section id="related-work"><p>{LONG}</p></section>
+    <p class="notice-board">Board</p><section class="related"><p>Read on</p></section><section id="comments">Great!</section></article>"""
+    assert main_text(page) == f"Search {LONG}Board"
+
+
+def test_short_text_behind_an_advert_stays():
+    page = f"<div>Login</div><nav>Menu</nav><div><p>{LONG}</p><div class='ad'>Buy</div><p>The end.</p><ul><li>One</ul></div><footer>x</footer><div>Imprint</div>"
+    assert main_text(page) == f"{LONG}The end. One"
+    assert main_text(f"<p>{LONG}</p><div class='ad'>Buy</div><p>The end.</p><footer>x</footer><div>Imprint</div>") == f"{LONG}The end."
+
+
+def test_formulas_are_text():
+    assert main_text("<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>") == "So x=2 holds."
+
+
 def test_broken_markup():
     assert main_text('<div class="ad">open ad <article><p>Text</p>') == "Text"
     assert main_text("<article><p>a < b and c > d</p><p>cut off <b") == "a < b and c > d cut off"
