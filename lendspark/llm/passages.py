@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,11 @@ SHINGLE = 5
 PASSAGE = 46
 SIMILARITY = 0.8
 HASHES = 3
-# Places of one group that are compared with each other at a time.
+# Shingles in which one of two alike passages may differ: 41 in common of 51 in all are 0.8.
+DIFFERENT = 5
+# Counters that tell common shingles from rare ones.
+SLOTS = 1 << 20
+# Stretches of one group that are compared with each other at a time.
 BLOCK = 128
 
 
@@ -113,13 +118,49 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), doc, np.int64)), pa.array(hashes)], ["doc", "passage"])
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles around each single place of the stretches."""
+def _slot(shingles: np.ndarray) -> np.ndarray:
+    return mix(shingles.astype(np.uint64) + np.uint64(1)) & np.uint64(SLOTS - 1)
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many stretches hold each shingle, with the counters of all shingles in ``SLOTS`` places."""
+    counts = np.zeros(SLOTS, np.int64)
     for batch in batches:
-        for row in batch.to_pylist():
-            shingles = np.frombuffer(row["shingles"], np.uint32)
-            near = [shingles[max(0, at - row["low"] - PASSAGE + 1) : at - row["low"] + PASSAGE].tobytes() for at in row["places"]]
-            yield pa.RecordBatch.from_arrays([pa.array([row["doc"]] * len(near), pa.int64()), pa.array(row["places"], pa.int32()), pa.array(near, pa.binary())], ["doc", "at", "near"])
+        for stretch in batch.column("shingles").to_pylist():
+            counts += np.bincount(_slot(np.unique(np.frombuffer(stretch, np.uint32))).astype(np.int64), minlength=SLOTS)
+    parts = counts.reshape(64, -1)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(64), pa.int32()), pa.array([p.tobytes() for p in parts])], ["part", "counts"])
+
+
+def _sum_counts(rows: pa.Table) -> pa.Table:
+    total = np.sum([np.frombuffer(c, np.int64) for c in rows.column("counts").to_pylist()], axis=0)
+    return pa.table({"part": rows.column("part")[:1], "counts": pa.array([total.tobytes()])})
+
+
+def rare_shingles(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The rarest few shingles of every passage in a stretch.
+
+    Alike passages differ in five shingles at most on either side.  So with all
+    shingles in one order, some shingle is among the first six of both.
+    """
+    distinct = np.unique(shingles)
+    if len(distinct) < len(shingles):  # text that repeats itself has few
+        return distinct
+    order = (counts[_slot(shingles)].astype(np.uint64) << np.uint64(32)) | shingles
+    windows = np.lib.stride_tricks.sliding_window_view(order, PASSAGE)
+    return np.unique(np.partition(windows, DIFFERENT, axis=1)[:, : DIFFERENT + 1]).astype(np.uint32)
+
+
+def _rare(counts: Broadcast):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, low, stretch in zip(*(batch.column(c).to_pylist() for c in ("doc", "low", "shingles")), strict=True):
+                stretch = np.frombuffer(stretch, np.uint32)
+                if len(stretch) >= PASSAGE:
+                    keys = rare_shingles(stretch, counts.value).view(np.int32)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), doc, np.int64)), pa.array(np.full(len(keys), low, np.int32)), pa.array(keys)], ["doc", "low", "key"])
+
+    return find
 
 
 def matching_places(near: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
@@ -190,16 +231,18 @@ def near_duplicate_passages(docs: DataFrame) -> DataFrame:
 
     Places that meet are compared in three steps, each only where documents
     of a group are not in one class yet: first by a hash of all text up to a
-    passage away, then by hashes of every passage in it, and last each with
-    each, where 0.8 of the runs of two passages must agree.  The first two
-    link equal text to its first document, so their work doesn't grow with
-    the square of a group.  No place is left out because another one of its
-    document or group was compared before and failed.
-
-    Returns one row for each document with such a passage: doc_id, class_id
-    (the smallest doc_id reached over links) and n_links (its verified links).
+    passage away, then by hashes of every passage in it.  These two link equal
+    text to its first document, so their work doesn't grow with the square of a
+    group.  Last, stretches of text meet again by the rarest runs of their
+    passages, one of which any two alike passages share, and 0.8 of the runs of
+    two passages must agree.  So texts that only have a common phrase are never
+    compared with each other, however many there are.
+
+    Returns one row for each document: doc_id, class_id (the smallest doc_id
+    reached over links, its own without any) and n_links (its verified links).
     Texts under 50 words, null ones too, have no passage.  Texts without an id
-    are left out, as no result could name them.
+    are left out, as no result could name them; rows that repeat an id count as
+    one document.
     """
     spark = docs.sparkSession
     folder = f"{ensure_checkpoint_dir(spark)}/passages-{uuid.uuid4().hex}"
@@ -222,22 +265,29 @@ def near_duplicate_passages(docs: DataFrame) -> DataFrame:
     stretches = spark.read.parquet(f"{folder}/stretches")
 
     links = links.unionAll(_links_to_first(stretches.select("doc", "shingles").mapInArrow(_passages, "doc long, passage long"), "passage"))
-    near = stretches.mapInArrow(_surroundings, "doc long, at int, near binary").dropDuplicates(["doc", "at"])
+    counts = stretches.mapInArrow(_counts, "part int, counts binary").groupBy("part").applyInArrow(_sum_counts, "part int, counts binary")
+    counts = spark.sparkContext.broadcast(np.concatenate([np.frombuffer(r.counts, np.int64) for r in counts.orderBy("part").collect()]))
+    stretches.mapInArrow(_rare(counts), "doc long, low int, key int").write.parquet(f"{folder}/rare")
+    rare = spark.read.parquet(f"{folder}/rare")
     # Large groups are cut into blocks, and each pair of blocks is compared on its own.
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    parts = _unsettled(members, links).withColumn("block", F.pmod(F.xxhash64("doc", "at"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    parts = _unsettled(rare, links).withColumn("block", F.pmod(F.xxhash64("doc", "low"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    near = stretches.select("doc", "low", F.col("shingles").alias("near")).dropDuplicates(["doc", "low"])
     groups = (
-        parts.join(near, ["doc", "at"])
-        .groupBy("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        parts.join(near, ["doc", "low"])
+        .groupBy("key", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("last"))
         .agg(F.collect_list(F.struct("doc", "class", "block", "near")).alias("members"))
-        .select((F.col("low") < F.col("high")).alias("across"), "members")
+        .select((F.col("first") < F.col("last")).alias("across"), "members")
     )
     checked = links.unionAll(groups.mapInArrow(_near_links, "a long, b long")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     counts = checked.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n_links"))
     roots = component_roots(checked).select(F.col("node").alias("doc_id"), F.col("root"))
-    return counts.join(roots, "doc_id", "left").select("doc_id", F.coalesce("root", "doc_id").alias("class_id"), "n_links")
+    every = texts.select(F.col("doc").alias("doc_id")).distinct()
+    return every.join(counts.join(roots, "doc_id", "left"), "doc_id", "left").select(
+        "doc_id", F.coalesce("root", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    )
 
 
 def documents_with_shared_passages(spark: SparkSession, location: str) -> DataFrame:
-    """The documents that have a near-duplicate passage in another one."""
+    """Every document with its class of documents that share near-duplicate passages."""
     return near_duplicate_passages(read_table(spark, location, "documents"))

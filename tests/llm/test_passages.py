@@ -1,6 +1,9 @@
+import random
+import re
+
 import numpy as np
 
-from lendspark.llm.passages import compact_windows, near_duplicate_passages
+from lendspark.llm.passages import DIFFERENT, PASSAGE, SLOTS, compact_windows, near_duplicate_passages, rare_shingles
 from tests.llm.helpers import documents, prose
 
 
@@ -27,18 +30,54 @@ def test_shared_passages_link_and_other_texts_stay_out(spark):
     texts += [own(17)] * 40  # 8 to 47
     texts += [own(18, 49), own(19) + own(18, 49)[:150] + own(20), own(21)]
     found = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicate_passages(documents(spark, texts)).collect()}
-    assert found == {4: (4, 1), 5: (4, 1), 6: (6, 1), 7: (6, 1), 8: (8, 39)} | {i: (8, 1) for i in range(9, 48)}
+    assert {i: row for i, row in found.items() if not row[1]} == {i: (i, 0) for i in (0, 1, 2, 3, 48, 49, 50)}
+    assert {i: row for i, row in found.items() if row[1]} == {4: (4, 1), 5: (4, 1), 6: (6, 1), 7: (6, 1), 8: (8, 39)} | {i: (8, 1) for i in range(9, 48)}
 
 
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     text = prose(3, 100)
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (5, None)], "doc_id long, text string")
-    assert near_duplicate_passages(docs).count() == 0
+    assert sorted(tuple(r) for r in near_duplicate_passages(docs).collect()) == [(1, 1, 0), (5, 5, 0)]
     assert near_duplicate_passages(docs.limit(0)).count() == 0
 
 
 def classes(spark, texts):
-    return {r.doc_id: r.class_id for r in near_duplicate_passages(documents(spark, texts)).collect()}
+    return {r.doc_id: r.class_id for r in near_duplicate_passages(documents(spark, texts)).where("n_links > 0").collect()}
+
+
+def test_rare_shingles_of_alike_passages_meet():
+    rng = np.random.default_rng(7)
+    counts = rng.integers(0, 50, SLOTS)
+    for _ in range(300):
+        one = rng.choice(10_000, PASSAGE, replace=False).astype(np.uint32)
+        other = one.copy()
+        other[rng.choice(PASSAGE, DIFFERENT, replace=False)] += 20_000
+        assert np.intersect1d(rare_shingles(one, counts), rare_shingles(rng.permutation(other), counts)).size
+
+
+def test_links_equal_comparing_all_passages(spark):
+    rng = random.Random(4)
+    texts = []
+    for k in range(40):
+        words = prose(k, 110, vocabulary=1700).split()
+        texts.append(" ".join(words))
+        for _ in range(rng.randrange(3)):
+            part = words[(low := rng.randrange(40)) : low + rng.randrange(30, 70)]
+            for _ in range(rng.randrange(3)):
+                part[rng.randrange(len(part))] = f"new{rng.random()}"
+            texts.append(" ".join([*prose(1000 + len(texts), 40, vocabulary=1700).split(), *part]))
+    runs = []
+    for text in texts:
+        words = [w.lower() for w in re.findall(r"\w+", text)]
+        shingles = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+        runs.append([set(shingles[i : i + PASSAGE]) for i in range(len(shingles) - PASSAGE + 1)])
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if any(len(a & b) >= 0.8 * len(a | b) for a in runs[i] for b in runs[j]):
+                group = [group[j] if g == group[i] else g for g in group]
+    linked = {i: min(k for k in range(len(texts)) if group[k] == g) for i, g in enumerate(group) if group.count(g) > 1}
+    assert len(linked) > 15 and classes(spark, texts) == linked
 
 
 def test_a_passage_behind_a_common_head_or_edited_text_is_found(spark):
