@@ -126,8 +126,9 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many stretches hold each shingle, with the counters of all shingles in ``SLOTS`` places."""
     counts = np.zeros(SLOTS, np.int64)
     for batch in batches:
-        for stretch in batch.column("shingles").to_pylist():
-            counts += np.bincount(_slot(np.unique(np.frombuffer(stretch, np.uint32))).astype(np.int64), minlength=SLOTS)
+        found = [np.unique(np.frombuffer(stretch, np.uint32)) for stretch in batch.column("shingles").to_pylist()]
+        if found:
+            counts += np.bincount(_slot(np.concatenate(found)).astype(np.int64), minlength=SLOTS)
     parts = counts.reshape(64, -1)
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(64), pa.int32()), pa.array([p.tobytes() for p in parts])], ["part", "counts"])
 
