@@ -25,8 +25,8 @@ HASHES = 3
 DIFFERENT = 5
 # Counters that tell common shingles from rare ones.
 SLOTS = 1 << 20
-# Stretches of one group that are compared with each other at a time.
-BLOCK = 128
+# Places of one group that are compared with each other at a time.
+BLOCK = 512
 
 
 def shingle_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,10 +164,24 @@ def _rare(counts: Broadcast):
     return find
 
 
-def matching_places(near: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
-    """Whether some passage of one place and some passage of another have nearly the same shingles, for all pairs.
+def _around_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What lies up to a passage away from a key in its stretch: all passages that hold the key, and no more."""
+    for batch in batches:
+        rows = []
+        for key, doc, own, stretch in zip(*(batch.column(c).to_pylist() for c in ("key", "doc", "class", "shingles")), strict=True):
+            stretch = np.frombuffer(stretch, np.uint32)
+            places = np.flatnonzero(stretch.view(np.int32) == key)
+            rows += [(key, doc, own, near) for near in {stretch[max(at - PASSAGE + 1, 0) : at + PASSAGE].tobytes() for at in places.tolist()}]
+        columns = list(zip(*rows, strict=True)) or [()] * 4
+        kinds = [pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["key", "doc", "class", "near"])
+
+
+def matching_places(near: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """Whether some passage of one place and some passage of another have nearly the same shingles, for the ``wanted`` pairs.
 
-    Only places in ``rows`` are compared with others.  Every place has a passage's length of shingles at least.
+    Every place has a passage's length of shingles at least.  Each wanted pair
+    is looked at from one side first, and from the other only if it may match.
     """
     sizes = np.array([len(x) for x in near])
     names, shingles = np.unique(np.concatenate(near), return_inverse=True)
@@ -175,15 +189,25 @@ def matching_places(near: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
     firsts = np.cumsum(passages) - passages
     begins = np.repeat(starts - firsts, passages) + np.arange(passages.sum())
     inside, known = np.zeros(len(shingles) + 1, np.int32), np.zeros(len(names), bool)
-    best = np.zeros((len(near), len(near)), np.int32)
-    for k in rows:
+
+    def alike(k: int) -> np.ndarray:
         own = shingles[starts[k] : starts[k] + sizes[k]]
         known[own] = True
         np.cumsum(known[shingles], out=inside[1:])
-        best[k] = np.maximum.reduceat(inside[begins + PASSAGE] - inside[begins], firsts)
         known[own] = False
-    common = np.minimum(best, best.T)
-    return common >= SIMILARITY * (2 * PASSAGE - common)
+        common = np.maximum.reduceat(inside[begins + PASSAGE] - inside[begins], firsts)
+        return common >= SIMILARITY * (2 * PASSAGE - common)
+
+    match, open_pairs = np.zeros(wanted.shape, bool), wanted.copy()
+    # Those with the most partners go first, which leaves little to look at for members of a large class.
+    for k in np.argsort(wanted.sum(axis=1), kind="stable")[::-1]:
+        if open_pairs[k].any():
+            match[k] = open_pairs[k] & alike(k)
+            open_pairs[k] = open_pairs[:, k] = False
+    back = np.zeros(wanted.shape, bool)
+    for k in np.flatnonzero(match.any(axis=0)):
+        back[:, k] = match[:, k] & alike(k)
+    return back | back.T
 
 
 def _near_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,15 +215,14 @@ def _near_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         links = []
         for across, members in zip(batch.column("across").to_pylist(), batch.column("members").to_pylist(), strict=True):
-            members = [m for m in members if len(m["near"]) >= 4 * PASSAGE]
             docs, classes, blocks = (np.array([m[c] for m in members], np.int64) for c in ("doc", "class", "block"))
             wanted = classes[:, None] != classes
             if across:
                 wanted &= blocks[:, None] != blocks
             if not wanted.any():
                 continue
-            match = matching_places([np.frombuffer(m["near"], np.uint32) for m in members], np.flatnonzero(wanted.any(axis=1)))
-            for k, other in np.argwhere(np.triu(match & wanted)):
+            match = matching_places([np.frombuffer(m["near"], np.uint32) for m in members], wanted)
+            for k, other in np.argwhere(np.triu(match)):
                 if classes[k] != classes[other]:
                     links.append((docs[k], docs[other]))
                     classes[classes == classes[other]] = classes[k]
@@ -214,11 +237,11 @@ def _links_to_first(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The members of groups whose documents are not all in one class yet, with their class and the group's size."""
+    """The members of groups whose documents are not all in one class yet, with their class."""
     roots = component_roots(links)
     members = members.join(roots, members["doc"] == roots["node"], "left").drop("node").withColumn("class", F.coalesce("root", "doc")).drop("root")
-    groups = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("size"))
-    return members.join(groups.where("low < high").select("key", "size").checkpoint(), "key")
+    groups = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    return members.join(groups.where("low < high").select("key").checkpoint(), "key")
 
 
 def near_duplicate_passages(docs: DataFrame) -> DataFrame:
@@ -270,13 +293,16 @@ def near_duplicate_passages(docs: DataFrame) -> DataFrame:
     counts = spark.sparkContext.broadcast(np.concatenate([np.frombuffer(r.counts, np.int64) for r in counts.orderBy("part").collect()]))
     stretches.mapInArrow(_rare(counts), "doc long, low int, key int").write.parquet(f"{folder}/rare")
     rare = spark.read.parquet(f"{folder}/rare")
+    # Equal places are in one class, so one of each is enough.
+    text = stretches.select("doc", "low", "shingles").dropDuplicates(["doc", "low"])
+    near = _unsettled(rare, links).join(text, ["doc", "low"]).select("key", "doc", "class", "shingles").mapInArrow(_around_key, "key int, doc long, class long, near binary")
+    near.where(F.length("near") >= 4 * PASSAGE).groupBy("key", "near").agg(F.min("doc").alias("doc"), F.min("class").alias("class")).write.parquet(f"{folder}/near")
+    near = spark.read.parquet(f"{folder}/near")
     # Large groups are cut into blocks, and each pair of blocks is compared on its own.
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    parts = _unsettled(rare, links).withColumn("block", F.pmod(F.xxhash64("doc", "low"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    near = stretches.select("doc", "low", F.col("shingles").alias("near")).dropDuplicates(["doc", "low"])
+    sizes = near.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("least < most")
+    parts = near.join(sizes.select("key", "blocks"), "key").withColumn("block", F.pmod(F.xxhash64("near"), "blocks").cast("int")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     groups = (
-        parts.join(near, ["doc", "low"])
-        .groupBy("key", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("last"))
+        parts.groupBy("key", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("last"))
         .agg(F.collect_list(F.struct("doc", "class", "block", "near")).alias("members"))
         .select((F.col("first") < F.col("last")).alias("across"), "members")
     )
