@@ -7,15 +7,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.llm.text import IS_BLANK, RollingHash, read_table, slices, utf8
+from lendspark.llm.text import IS_BLANK, read_table, slices, utf8
 from lendspark.session import ensure_checkpoint_dir
 
 MIN_LINES = 3
 # Shorter runs go, too, if they have this many words.
 MIN_WORDS = 50
+# The two halves of a 128-bit name, as numbers that Spark can group without sorting.
+NAME = ["name", "surname"]
 
 
 def _line_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -27,7 +30,7 @@ def _line_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _named_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each line: its place, and a hash of it without blanks at its end as its name, and how many words it has."""
+    """One row for each line: its place, and a 128-bit hash of it without its line end as its name, and how many words it has."""
     for batch in batches:
         data, offsets = utf8(batch.column("text"))
         keys = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "mark")]
@@ -42,13 +45,14 @@ def _named_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ends -= (ends > starts) & (part[np.maximum(ends - 1, 0)] == blank)
             text = np.searchsorted(bounds, starts, "right") - 1
             at = np.arange(len(starts)) - np.searchsorted(starts, bounds)[text]
-            names = RollingHash(part).of(starts, ends)
+            view = memoryview(np.ascontiguousarray(part))
+            names = [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
             begins = ~IS_BLANK[part]
             begins[1:] &= IS_BLANK[part[:-1]]
             begins[starts] = ~IS_BLANK[part[starts]]
             words = np.add.reduceat(begins, starts, dtype=np.int64)
-            columns = [*(k[first + text] for k in keys), at, names.view(np.int64), words]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "mark", "at", "name", "words"])
+            columns = [*(k[first + text] for k in keys), at, words, *np.frombuffer(b"".join(names), np.int64).reshape(-1, 2).T]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "mark", "at", "words", *NAME])
 
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,8 +79,8 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _later_copies(suffixes: DataFrame, size: int) -> DataFrame:
     """The runs of ``size`` lines that have the name of an earlier one."""
-    first = suffixes.groupBy("name").agg(F.min(F.struct("doc", "mark", "at")).alias("first"), F.count("*").alias("places")).where("places > 1").checkpoint()
-    later = suffixes.join(first, "name").where(F.struct("doc", "mark", "at") != F.col("first"))
+    first = suffixes.groupBy(*NAME).agg(F.min(F.struct("doc", "mark", "at")).alias("first"), F.count("*").alias("places")).where("places > 1").checkpoint()
+    later = suffixes.join(first, NAME).where(F.struct("doc", "mark", "at") != F.col("first"))
     return later.select("doc", "mark", F.struct("at", F.lit(size).cast("long").alias("size")).alias("run"))
 
 
@@ -95,24 +99,27 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words
     Names of one and two lines serve for short runs of many words, such as
     paragraphs that stand on a line of their own.
 
-    Lines compare without the line end.  Null and empty texts have no lines.
+    Names have 128 bits, so different lines don't share one by chance.  Lines
+    compare without the line end.  Null and empty texts have no lines.
     Of rows that repeat id and text, either both keep a run or both lose it.
     Returns doc_id, n_lines, n_removed, n_runs and the text that is left.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(-1)).cast("long").alias("doc"), F.xxhash64("doc_id", "text").alias("mark"), "text")
-    suffixes = texts.select("doc", "mark", "text").mapInArrow(_named_lines, "doc long, mark long, at long, name long, words long").checkpoint()
+    suffixes = texts.select("doc", "mark", "text").mapInArrow(_named_lines, "doc long, mark long, at long, words long, name long, surname long").checkpoint()
     size, later = 1, []
     while size < min_lines:
         if size <= 2:
             later.append(_later_copies(suffixes.where(F.col("words") >= min_words), size))
         step = min(size, min_lines - size)
         # Stored counts let Spark split the join where one name is very common.
-        shared = suffixes.groupBy("name").count().where("count > 1").select("name").checkpoint()
-        suffixes = suffixes.join(shared, "name")
+        shared = suffixes.groupBy(*NAME).count().where("count > 1").select(*NAME).checkpoint()
+        suffixes = suffixes.join(shared, NAME)
         # Rows that repeat id and text give each suffix several times; one of them tells what follows.
-        behind = suffixes.groupBy("doc", "mark", (F.col("at") - step).alias("at")).agg(F.first("name").alias("next"), F.first("words").alias("more"))
-        suffixes = suffixes.join(behind, ["doc", "mark", "at"]).select("doc", "mark", "at", F.xxhash64("name", "next").alias("name"), (F.col("words") + F.col("more")).alias("words")).checkpoint()
+        behind = suffixes.groupBy("doc", "mark", (F.col("at") - step).alias("at")).agg(*(F.min(c).alias(f"next_{c}") for c in [*NAME, "words"]))
+        both = [*NAME, *(f"next_{c}" for c in NAME)]
+        names = [F.xxhash64(F.lit(half), *both).alias(half) for half in NAME]
+        suffixes = suffixes.join(behind, ["doc", "mark", "at"]).select("doc", "mark", "at", (F.col("words") + F.col("next_words")).alias("words"), *names).checkpoint()
         size += step
     runs = reduce(DataFrame.unionAll, [*later, _later_copies(suffixes, size)]).groupBy("doc", "mark").agg(F.collect_list("run").alias("runs"))
     return (
