@@ -19,6 +19,8 @@ _TEXT_BYTES = 4_000_000
 _IDS = 400_000
 _NEVER = float("inf")
 _AHEAD = 6
+# Longer parts, such as texts without spaces, hardly come again, so their paths are not kept.
+_LONGEST = 40
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -210,7 +212,7 @@ class PieceTransducer:
         cut[offsets[:-1][filled]] = True
         starts = np.flatnonzero(cut)
         parts, which = distinct_parts(data, starts)
-        paths = list(map(self.path, parts))
+        paths = [self.path(part) if len(part) <= _LONGEST else self._path(part) for part in parts]
         sizes = np.fromiter(map(len, paths), np.int64, len(paths)) // 4
         ids, count = spread(np.frombuffer(b"".join(paths), np.int32), sizes, which)
         return ids, np.diff(np.concatenate([[0], np.cumsum(count)])[np.searchsorted(starts, offsets)])

@@ -38,6 +38,8 @@ class WordEncoder:
     """
 
     KEEP = 300_000
+    # Longer parts, such as texts without spaces, hardly come again and are not remembered.
+    LONGEST = 40
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -78,6 +80,9 @@ class WordEncoder:
             self.known.clear()
         self._learn([p for p in parts if p not in self.known])
         found = [self.known[p] for p in parts]
+        for part in parts:
+            if len(part) > self.LONGEST:
+                del self.known[part]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         ids, count = spread(np.frombuffer(b"".join(found), np.uint32), sizes, which)
         ends = np.concatenate([[0], np.cumsum(count)])[np.searchsorted(starts, offsets)]

@@ -50,6 +50,19 @@ def test_words_encode_as_whole_texts_do(word_file, texts):
     assert lists(encoder.encode(pa.array(texts), 2)) == [[*ids, 2] for ids in want]
 
 
+def test_long_parts_are_not_kept(word_file):
+    with open(word_file, encoding="utf-8") as file:
+        encoder = word_encoder(file.read())
+    pieces = load_transducer(default_model())
+    encoder.encode(pa.array(["short"]))
+    pieces.encode(pa.array(["short"]))
+    words, paths = len(encoder.known), pieces.path.cache_info().currsize
+    unspaced = pa.array([chr(0x4E00 + k) * 1500 for k in range(50)])
+    encoder.encode(unspaced)
+    pieces.encode(unspaced)
+    assert (len(encoder.known), pieces.path.cache_info().currsize) == (words, paths)
+
+
 def test_id_file_round_trip_and_single_chunks():
     rng = np.random.default_rng(1)
     ids = rng.integers(0, 1 << 32, 2 * BLOCK_IDS + 77, dtype=np.uint32)
