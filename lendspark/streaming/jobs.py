@@ -3,7 +3,8 @@
 Sources are folders where the servicing system lands files; Spark's file
 stream source picks them up oldest first (``files_per_batch`` per
 micro-batch) and records its progress in the checkpoint folder, so a stopped
-job resumes where it left off.  Results are written with ``foreachBatch``
+job resumes where it left off.  Every micro-batch looks up earlier records, so
+a backlog of many files is best taken in at once (``files_per_batch=None``).  Results are written with ``foreachBatch``
 into versioned outputs (:mod:`lendspark.sources.versions`) whose commit
 record carries the micro-batch id: a micro-batch replayed after a failure
 finds its commit and changes nothing, so no row is lost or written twice.
@@ -22,6 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendspark.functions.calendar import month_key
 from lendspark.operators.current import current_records, record_versions
@@ -35,14 +37,15 @@ from lendspark.sources.buckets import BucketedTable
 _PAYMENT_COLUMNS = [f.name for f in PAYMENTS_SCHEMA.fields]
 
 
-def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1, schema=PAYMENTS_SCHEMA) -> DataFrame:
-    """The files landing under ``landing`` as a stream, read with the declared schema, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", str(files_per_batch))
-        .option("recursiveFileLookup", "true")
-        .parquet(landing)
-    )
+def feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1, schema=PAYMENTS_SCHEMA) -> DataFrame:
+    """The files landing under ``landing`` as a stream, read with the declared schema, oldest first.
+
+    Without ``files_per_batch`` a micro-batch takes in all that has landed since the last one.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(landing)
 
 
 def _run_until_caught_up(writer, checkpoint: str) -> None:
@@ -53,7 +56,7 @@ def _run_until_caught_up(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def ingest_payment_history(spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def ingest_payment_history(spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
     """Append the feed to a history table under ``root``, keeping each ``(emi_id, loaded_at)`` once.
 
     Corrections (same ``emi_id``, later ``loaded_at``) stay as their own rows,
@@ -62,13 +65,15 @@ def ingest_payment_history(spark: SparkSession, landing: str, root: str, checkpo
     micro-batch checks only the load months it contains.  Returns the history.
     """
     history = f"{root.rstrip('/')}/history"
+    # Files without rows leave a history without months, from which Spark can't tell the columns.
+    stored = T.StructType([*PAYMENTS_SCHEMA.fields, T.StructField("load_month", T.StringType())])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["emi_id", "loaded_at"]).withColumn("load_month", month_key(F.col("loaded_at")))
         rows = rows.persist()
         months = [r[0] for r in rows.select("load_month").distinct().collect()]
         if versions.path_exists(spark, history):
-            seen = spark.read.parquet(history).where(F.col("load_month").isin(months)).select("emi_id", "loaded_at")
+            seen = spark.read.schema(stored).parquet(history).where(F.col("load_month").isin(months)).select("emi_id", "loaded_at")
             rows = rows.join(seen, ["emi_id", "loaded_at"], "left_anti")
         rows.select(*_PAYMENT_COLUMNS, "load_month").write.mode("append").partitionBy("load_month").parquet(history)
         rows.unpersist()
@@ -116,7 +121,7 @@ Derivation = Callable[[DataFrame], DataFrame]
 
 
 def maintain_totals(
-    spark: SparkSession, landing: str, root: str, checkpoint: str, total: Derivation, keys: list[str], rows: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, root: str, checkpoint: str, total: Derivation, keys: list[str], rows: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Keep sums over the current records up to date; returns them.
 
@@ -149,7 +154,7 @@ def maintain_totals(
 
 
 def maintain_loan_results(
-    spark: SparkSession, landing: str, root: str, checkpoint: str, derive: Derivation, files_per_batch: int = 1, keep: Derivation = current_records
+    spark: SparkSession, landing: str, root: str, checkpoint: str, derive: Derivation, files_per_batch: int | None = 1, keep: Derivation = current_records
 ) -> DataFrame:
     """Keep a result with rows per ``loan_id`` up to date; returns it.
 
@@ -223,14 +228,14 @@ def loan_miss_counter(store: DataFrame) -> DataFrame:
 
 
 def rolling_miss_alerts_stream(
-    spark: SparkSession, loans: DataFrame, landing: str, root: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, loans: DataFrame, landing: str, root: str, checkpoint: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Loans on alert, kept up to date: a miss may raise an alert, a correction may withdraw it."""
     return maintain_loan_results(spark, landing, root, checkpoint, lambda store: A.rolling_miss_alerts(loans, store), files_per_batch)
 
 
 def miss_alert_log_stream(
-    spark: SparkSession, loans: DataFrame, landing: str, root: str, checkpoint: str, min_misses: int = 2, files_per_batch: int = 1
+    spark: SparkSession, loans: DataFrame, landing: str, root: str, checkpoint: str, min_misses: int = 2, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Every alert as it is raised or withdrawn, logged while records stream in.
 
@@ -249,7 +254,7 @@ def miss_alert_log_stream(
 
 
 def category_default_counts_stream(
-    spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Running loans and defaults per category as loan rows land, with Spark's stateful aggregation.
 

@@ -56,6 +56,14 @@ def test_history_ingest_survives_a_restart(spark, small, run):
     assert _same_rows(history.select("emi_id", "loaded_at"), expected.select("emi_id", "loaded_at"))
 
 
+def test_history_ingest_takes_files_without_rows(spark, small, run):
+    small.payments.limit(0).write.parquet(f"{run}/landing/part=0")
+    time.sleep(0.05)
+    small.payments.coalesce(1).write.parquet(f"{run}/landing/part=1")
+    history = S.ingest_payment_history(spark, f"{run}/landing", f"{run}/out", f"{run}/ck")
+    assert _same_rows(history, small.payments.dropDuplicates(["emi_id", "loaded_at"]))
+
+
 def _status_counts(spark, run):
     return S.maintain_totals(spark, f"{run}/landing", f"{run}/out", f"{run}/ck", S.payment_status_counts, ["due_month", "payment_status"], "records")
 
