@@ -9,9 +9,9 @@ Opening a table looks at one file, as Spark does; ``check_files`` looks at all.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -113,20 +113,25 @@ class Portfolio:
 
 
 class StoredPortfolio(Portfolio):
-    """The tables under one location, each opened when it is first asked for."""
+    """A portfolio given as functions that open its tables, or as tables; each is opened when it is first asked for."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._open = lambda name: read_table(spark, location, name)
+    def __init__(self, *tables: DataFrame | Callable[[], DataFrame]):
+        self._tables = dict(zip(("customers", "loans", "payments", "products"), tables, strict=True))
+
+    def _open(self, name: str) -> DataFrame:
+        table = self._tables[name]
+        return table() if callable(table) else table
 
     customers = cached_property(lambda self: self._open("customers"))
     loans = cached_property(lambda self: self._open("loans"))
-    payments = cached_property(lambda self: self._open("emi_payments"))
-    products = cached_property(lambda self: self._open("loan_products"))
+    payments = cached_property(lambda self: self._open("payments"))
+    products = cached_property(lambda self: self._open("products"))
 
 
 def load_portfolio(spark: SparkSession, location: str) -> Portfolio:
     """The four tables under ``location``; a report opens, with a schema check, only those it reads."""
-    return StoredPortfolio(spark, location)
+    names = ("customers", "loans", "emi_payments", "loan_products")
+    return StoredPortfolio(*[partial(read_table, spark, location, name) for name in names])
 
 
 def read_report(spark: SparkSession, location: str) -> DataFrame:
