@@ -277,7 +277,8 @@ def miss_probability(
         F.when(is_defaulted(), F.col("_p") / F.lit(2)).otherwise(F.lit(base_rate)).alias("_base"),
     )
     records = current_records(payments, ["loan_id", "month_number", "payment_status"], canonical_status=True)
-    known = assigned_records(records).join(scored, "loan_id")
+    # A hash join leaves the records unsorted, so that each task sorts them once, for the streak, and not twice.
+    known = assigned_records(records).join(scored.hint("shuffle_hash"), "loan_id")
     streaks = decaying_streak(known)
     p = F.col("_base") + F.lit(streak_weight) * F.col("prior_streak")
     capped = F.when(p > F.lit(1), F.lit(Decimal(1))).otherwise(p)

@@ -290,3 +290,13 @@ def test_defaulted_loan_exposure_of_a_borrower_with_many_loans(spark):
     loans = [(1, 7, 100, "Defaulted"), (2, 7, 50, "Defaulted"), (3, 7, 30, "Active"), (4, 7, 20, "Closed"), (5, 8, 10, "Defaulted"), (6, 9, 5, "Active")]
     found = defaulted_loan_exposure(spark.createDataFrame(loans, "loan_id long, customer_id long, loan_amount long, loan_status string"))
     assert {tuple(r) for r in found.collect()} == {(1, 7, 3, 1, 1, 1, 100, 30), (2, 7, 3, 1, 1, 1, 150, 30), (5, 8, 0, 0, 0, 0, 0, 0)}
+
+
+def test_miss_probability_sorts_each_record_once(spark, book):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = R.miss_probability(book.loans, book.customers, book.payments)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Sort [loan_id") == 1
