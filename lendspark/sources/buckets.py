@@ -25,24 +25,30 @@ _NUMBER = "_bucket"
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """A table dealt into ``count`` buckets by ``key``; ``folders`` has the folder of each bucket in use."""
+    """A table dealt into ``count`` buckets by ``key``; ``folders`` has the folder of each bucket in use.
+
+    ``hashed`` names the function that numbers the buckets.  New tables use the
+    one by which Spark deals out rows grouped by ``key``, so each task that
+    grouped them holds few buckets and can write them without another shuffle.
+    """
 
     schema: T.StructType
     key: str
     count: int = DEFAULT_BUCKETS
     folders: dict[str, str] = field(default_factory=dict)
+    hashed: str = "xxhash64"
 
     @classmethod
     def restored(cls, schema: T.StructType, record: dict | None, key: str, count: int = DEFAULT_BUCKETS) -> BucketedTable:
         """The table that ``record`` describes, or an empty one before the first record."""
-        return cls(schema, key, **(record or {"count": count}))
+        return cls(schema, key, **(record or {"count": count, "hashed": "hash"}))
 
     def record(self) -> dict:
         """What ``restored`` needs, ready for JSON."""
-        return {"count": self.count, "folders": self.folders}
+        return {"count": self.count, "folders": self.folders, "hashed": self.hashed}
 
     def numbered(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_NUMBER, F.pmod(F.xxhash64(self.key), F.lit(self.count)).cast("int"))
+        return rows.withColumn(_NUMBER, F.pmod(getattr(F, self.hashed)(self.key), F.lit(self.count)).cast("int"))
 
     def touched(self, rows: DataFrame) -> list[int]:
         """The buckets that ``rows`` fall into."""
@@ -56,10 +62,15 @@ class BucketedTable:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(*folders)
 
-    def rewritten(self, rows: DataFrame, buckets: Iterable[int], root: str) -> BucketedTable:
-        """The table with ``rows`` as the whole content of ``buckets``; the other buckets keep their files."""
+    def rewritten(self, rows: DataFrame, buckets: Iterable[int], root: str, grouped: bool = False) -> BucketedTable:
+        """The table with ``rows`` as the whole content of ``buckets``; the other buckets keep their files.
+
+        ``grouped`` rows come from a grouping by the table's key and are written where they are.
+        """
         spark, path = rows.sparkSession, versions.new_version_path(root, "buckets")
-        laid_out = self.numbered(rows.select(*self.schema.names)).repartition(_NUMBER)
+        laid_out = self.numbered(rows.select(*self.schema.names))
+        if not (grouped and self.hashed == "hash"):
+            laid_out = laid_out.repartition(_NUMBER)
         laid_out.write.partitionBy(_NUMBER).parquet(path)
         written = spark.read.schema(T.StructType([*self.schema.fields, T.StructField(_NUMBER, T.IntegerType())])).parquet(path)
         filled = {str(row[0]): f"{path}/{_NUMBER}={row[0]}" for row in written.select(_NUMBER).distinct().collect()}

@@ -19,14 +19,14 @@ aggregation.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendspark.functions.calendar import month_key
-from lendspark.operators.current import current_records, record_versions
+from lendspark.operators.current import current_records
 from lendspark.operators.streak import last_record_streak
 from lendspark.plans import analyses as A
 from lendspark.plans.alerts import miss_alert_log
@@ -120,33 +120,45 @@ def _part(last: Row | None, name: str) -> dict | None:
 Derivation = Callable[[DataFrame], DataFrame]
 
 
+def _stored_schema(columns: Sequence[str] | None) -> T.StructType:
+    """The schema of a store of records that keeps only some of their columns."""
+    return T.StructType([f for f in PAYMENTS_SCHEMA.fields if columns is None or f.name in ("emi_id", "loaded_at", *columns)])
+
+
 def maintain_totals(
-    spark: SparkSession, landing: str, root: str, checkpoint: str, total: Derivation, keys: list[str], rows: str, files_per_batch: int | None = 1
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    checkpoint: str,
+    total: Derivation,
+    keys: list[str],
+    rows: str,
+    files_per_batch: int | None = 1,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Keep sums over the current records up to date; returns them.
 
     ``total`` groups records by ``keys`` into sums, of which ``rows`` counts the
-    records.  A micro-batch adds the totals of the records it brings and takes
-    away those of the versions that these replace, so its cost follows its own
-    size and that of the store's buckets it touches, not the whole book.
+    records.  ``columns`` are those it reads, if not all; no others are stored.
+    A micro-batch takes away the totals of the store's buckets it touches and
+    adds those that they have with it, so its cost follows these buckets, not
+    the whole book.
     """
-    empty = total(spark.createDataFrame([], PAYMENTS_SCHEMA))
+    schema = _stored_schema(columns)
+    empty = total(spark.createDataFrame([], schema))
     sums = [c for c in empty.columns if c not in keys]
 
     def publish(batch: DataFrame, last: Row | None) -> dict:
-        store = BucketedTable.restored(PAYMENTS_SCHEMA, _part(last, "store"), "emi_id")
-        brought = current_records(batch).persist()
-        touched = store.touched(brought)
+        store = BucketedTable.restored(schema, _part(last, "store"), "emi_id")
+        touched = store.touched(batch)
         before = store.read(spark, touched)
-        after = store.rewritten(current_records(before.unionByName(brought)), touched, root)
-        ids = brought.select("emi_id")
-        old = total(before.join(ids, "emi_id", "left_semi")).select(*keys, *[(-F.col(c)).alias(c) for c in sums])
-        new = total(after.read(spark, touched).join(ids, "emi_id", "left_semi"))
+        after = store.rewritten(current_records(before.unionByName(batch.select(*schema.names)), schema.names), touched, root, grouped=True)
+        old = total(before).select(*keys, *[(-F.col(c)).alias(c) for c in sums])
+        new = total(after.read(spark, touched))
         totals = spark.read.schema(empty.schema).parquet(_part(last, "result")) if last else empty
         merged = totals.unionByName(new).unionByName(old).groupBy(*keys).agg(*[F.sum(c).cast(empty.schema[c].dataType).alias(c) for c in sums])
         path = versions.new_version_path(root, "result")
         merged.where(F.col(rows) > 0).write.parquet(path)
-        brought.unpersist()
         return {"store": after.record(), "result": path}
 
     last = _publish_batches(feed_stream(spark, landing, files_per_batch), root, checkpoint, publish)
@@ -154,27 +166,42 @@ def maintain_totals(
 
 
 def maintain_loan_results(
-    spark: SparkSession, landing: str, root: str, checkpoint: str, derive: Derivation, files_per_batch: int | None = 1, keep: Derivation = current_records
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    checkpoint: str,
+    derive: Derivation,
+    files_per_batch: int | None = 1,
+    every_version: bool = False,
+    columns: Sequence[str] | None = ("loan_id", "month_number", "payment_status"),
 ) -> DataFrame:
     """Keep a result with rows per ``loan_id`` up to date; returns it.
 
-    ``derive`` works on all stored records of some loans.  ``keep`` says what is
-    stored: the current records, or for instance every version.  A micro-batch
-    derives anew only the loans of the records that it brings or replaces, and
-    rewrites only the buckets that hold them.  Its commit also names the folder
-    of ``changes``: the rows that entered the result, and those that left it.
+    ``derive`` works on all stored records of some loans: the current ones, or
+    ``every_version``.  ``columns`` are those it reads; no others are stored.
+    A micro-batch derives anew only the loans of the records that it brings or
+    replaces, and rewrites only the buckets that hold them.  Its commit also
+    names the folder of ``changes``: the rows that entered the result, and
+    those that left it.
     """
-    empty = derive(spark.createDataFrame([], PAYMENTS_SCHEMA))
+    schema = _stored_schema(columns)
+    empty = derive(spark.createDataFrame([], schema))
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(["emi_id", "loaded_at"]) if every_version else current_records(rows, schema.names)
 
     def publish(batch: DataFrame, last: Row | None) -> dict:
-        store = BucketedTable.restored(PAYMENTS_SCHEMA, _part(last, "store"), "emi_id")
+        store = BucketedTable.restored(schema, _part(last, "store"), "emi_id")
         result = BucketedTable.restored(empty.schema, _part(last, "result"), "loan_id")
-        brought = keep(batch).persist()
+        brought = batch.select(*schema.names)
         touched = store.touched(brought)
         before = store.read(spark, touched)
-        after = store.rewritten(keep(before.unionByName(brought)), touched, root)
-        replaced = before.join(brought.select("emi_id"), "emi_id", "left_semi")
-        loans = brought.select("loan_id").unionByName(replaced.select("loan_id")).distinct().persist()
+        after = store.rewritten(keep(before.unionByName(brought)), touched, root, grouped=not every_version)
+        loans = brought.select("loan_id").distinct()
+        if store.folders:
+            replaced = before.select("emi_id", "loan_id").join(brought.select("emi_id"), "emi_id", "left_semi")
+            loans = replaced.select("loan_id").unionByName(loans).distinct()
+        loans = loans.persist()
         derived = derive(after.read(spark).join(loans, "loan_id", "left_semi"))
 
         buckets = result.touched(loans)
@@ -185,7 +212,6 @@ def maintain_loan_results(
         changed = both.groupBy(*empty.columns).agg(F.sum("_rows").alias("_rows")).where("_rows <> 0")
         changed.select(*empty.columns, F.when(F.col("_rows") > 0, "entered").otherwise("left").alias("change")).write.parquet(changes)
         loans.unpersist()
-        brought.unpersist()
         return {"store": after.record(), "result": updated.record(), "changes": changes}
 
     last = _publish_batches(feed_stream(spark, landing, files_per_batch), root, checkpoint, publish)
@@ -244,13 +270,10 @@ def miss_alert_log_stream(
     restart loses or repeats one.  ``latest_changes`` has the newest events.
     """
 
-    def every_version(rows: DataFrame) -> DataFrame:
-        return record_versions(rows).select(*_PAYMENT_COLUMNS)
-
     def log(store: DataFrame) -> DataFrame:
         return miss_alert_log(loans, store, min_misses)
 
-    return maintain_loan_results(spark, landing, root, checkpoint, log, files_per_batch, keep=every_version)
+    return maintain_loan_results(spark, landing, root, checkpoint, log, files_per_batch, every_version=True)
 
 
 def category_default_counts_stream(
