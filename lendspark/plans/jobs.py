@@ -223,31 +223,44 @@ def payments_upsert(
     windows: Sequence[tuple[_dt.datetime | None, _dt.datetime]] | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Merge the feed into the payments table under ``root``, one ``loaded_at`` window at a time.
-
-    The table lies in hash buckets of ``emi_id``; a new one gets ``buckets`` of
-    them.  Each window is merged with those that it touches by keeping, per
-    ``emi_id``, the row with the greatest ``loaded_at``, and then committed with
-    its bounds and a mark of its rows; the other buckets keep their files.
-    A rerun skips windows whose rows are unchanged (resume).  A window that
-    has grown or changed, or that arrives after later ones, is merged again;
-    as the merge keeps maxima, the order doesn't matter.  Returns the
-    committed table.
+    """Merge the feed into the payments table under ``root``, taking in one ``loaded_at`` window at a time.
+
+    A window's rows first arrive as they are beside the table, committed with
+    the window's bounds and a mark of its rows.  What has arrived is then merged
+    in one go, by keeping, per ``emi_id``, the row with the greatest
+    ``loaded_at``, so that a long feed doesn't rewrite the table for each of its
+    windows.  The table lies in hash buckets of ``emi_id`` (a new one gets
+    ``buckets`` of them), of which those without new rows keep their files.
+    A rerun skips windows whose rows are unchanged and merges what had arrived
+    before a stop (resume).  A window that has grown or changed, or that arrives
+    after later ones, is taken in again; as the merge keeps maxima, the order
+    doesn't matter.  Returns the committed table.
     """
     windows = list(windows) if windows is not None else load_windows(payments)
     last = versions.latest_commit(spark, root)
-    done = json.loads(last.extra or "{}").get("windows", {}) if last else {}
-    table = BucketedTable.restored(PAYMENTS_SCHEMA, json.loads(last.extra)["table"] if last else None, "emi_id", buckets)
+    state = json.loads(last.extra or "{}") if last else {}
+    done, arrived = state.get("windows", {}), state.get("arrived", [])
+    table = BucketedTable.restored(PAYMENTS_SCHEMA, state.get("table"), "emi_id", buckets)
     marks = _window_marks(payments, windows) if windows else []
+
+    def publish(upper: str | None) -> None:
+        versions.commit(spark, root, root, upper=upper, extra={"windows": done, "arrived": arrived, "table": table.record()})
+
+    upper_bound = last.upper if last else None
     for (lower, upper), mark in zip(windows, marks, strict=True):
         bounds = f"{lower.isoformat() if lower else ''}/{upper.isoformat()}"
         if done.get(bounds) == mark:
             continue
-        batch = payments.where(_in_window(lower, upper)).select(*table.schema.names)
-        touched = table.touched(batch)
-        table = table.rewritten(current_records(table.read(spark, touched).unionByName(batch)), touched, root)
-        done = {**done, bounds: mark}
-        versions.commit(spark, root, root, upper=upper.isoformat(), extra={"windows": done, "table": table.record()})
+        path, upper_bound = versions.new_version_path(root, "arrived"), upper.isoformat()
+        payments.where(_in_window(lower, upper)).select(*table.schema.names).write.parquet(path)
+        done, arrived = {**done, bounds: mark}, [*arrived, path]
+        publish(upper_bound)
+    if arrived:
+        rows = spark.read.schema(table.schema).parquet(*arrived)
+        touched = table.touched(rows)
+        table = table.rewritten(current_records(table.read(spark, touched).unionByName(rows)), touched, root, grouped=True)
+        arrived = []
+        publish(upper_bound)
     return table.read(spark)
 
 

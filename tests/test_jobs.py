@@ -13,6 +13,7 @@ from lendspark.operators.current import current_records
 from lendspark.plans import analyses as A
 from lendspark.plans import jobs as J
 from lendspark.schema import PAYMENTS_SCHEMA
+from lendspark.sources import versions
 from lendspark.sources.portfolio import SchemaMismatch, load_portfolio, read_report, read_table, register_views, scan_report
 
 
@@ -157,3 +158,15 @@ def test_bounds_query_quotes_as_the_database_does():
 
     assert bounds_query("jdbc:mysql://h/db", "loans", "loan_id") == "SELECT MIN(`loan_id`) AS LO, MAX(`loan_id`) AS HI FROM loans"
     assert bounds_query("jdbc:postgresql://h/db", "loans", "loan_id") == 'SELECT MIN("loan_id") AS LO, MAX("loan_id") AS HI FROM loans'
+
+
+def test_upsert_merges_a_long_feed_once_even_after_a_stop(spark, small, scratch, monkeypatch):
+    root = _fresh(scratch, "upsert")
+    with monkeypatch.context() as broken:
+        broken.setattr(J, "current_records", None)
+        with pytest.raises(TypeError):
+            J.payments_upsert(spark, small.payments, root)
+    arrived = versions.latest_commit(spark, root).seq
+    assert arrived == len(J.load_windows(small.payments)) > 1
+    assert _same_rows(J.payments_upsert(spark, small.payments, root), current_records(small.payments))
+    assert versions.latest_commit(spark, root).seq == arrived + 1
