@@ -14,6 +14,7 @@ from lendspark.operators.current import current_records
 from lendspark.plans import analyses as A
 from lendspark.plans.alerts import miss_alert_log
 from lendspark.schema import PAYMENTS_SCHEMA
+from lendspark.sources import versions
 from lendspark.sources.portfolio import load_portfolio
 from lendspark.streaming import jobs as S
 
@@ -61,7 +62,7 @@ def test_history_ingest_takes_files_without_rows(spark, small, run):
     time.sleep(0.05)
     small.payments.coalesce(1).write.parquet(f"{run}/landing/part=1")
     history = S.ingest_payment_history(spark, f"{run}/landing", f"{run}/out", f"{run}/ck")
-    assert _same_rows(history, small.payments.dropDuplicates(["emi_id", "loaded_at"]))
+    assert _same_rows(history, small.payments.distinct())
 
 
 def _status_counts(spark, run):
@@ -79,6 +80,13 @@ def test_status_counts_retract_superseded_versions_across_a_restart(spark, small
     assert got.agg(F.sum("records")).first()[0] == small.payments.select("emi_id").distinct().count()
 
 
+def test_a_backlog_of_many_files_is_one_micro_batch(spark, small, run):
+    small.payments.repartition(5).write.parquet(f"{run}/landing")
+    want = A.rolling_miss_alerts(small.loans, small.payments)
+    assert _same_rows(S.rolling_miss_alerts_stream(spark, small.loans, f"{run}/landing", f"{run}/out", f"{run}/ck", None), want)
+    assert versions.latest_commit(spark, f"{run}/out").seq == 1
+
+
 def test_output_of_another_checkpoint_is_refused(spark, small, run):
     _land(small.payments, "loaded_at", f"{run}/landing", [2024])
     _status_counts(spark, run)
