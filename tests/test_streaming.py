@@ -119,6 +119,13 @@ def test_alert_log_is_the_same_however_the_stream_is_cut(spark, small, run):
     assert _same_rows(log, miss_alert_log(small.loans, small.payments))
 
 
+def test_alert_log_takes_in_a_backlog_at_once(spark, small, run):
+    small.payments.repartition(5).write.parquet(f"{run}/landing")
+    log = S.miss_alert_log_stream(spark, small.loans, f"{run}/landing", f"{run}/out", f"{run}/ck", files_per_batch=None)
+    assert _same_rows(log, miss_alert_log(small.loans, small.payments))
+    assert versions.latest_commit(spark, f"{run}/out").seq == 1
+
+
 def test_a_corrected_miss_withdraws_its_alert(spark, make_portfolio, run):
     day, loan = dt.date(2024, 1, 1), (7, 1, "Auto", 100, Decimal("9.00"), 12, dt.date(2024, 1, 1), Decimal("1.00"), "Active")
     rows = history_rows(7, day, Decimal("1.00"), "MOM")
