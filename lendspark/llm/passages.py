@@ -141,12 +141,10 @@ def _sum_counts(rows: pa.Table) -> pa.Table:
 def rare_shingles(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The rarest few shingles of every passage in a stretch.
 
-    Alike passages differ in five shingles at most on either side.  So with all
-    shingles in one order, some shingle is among the first six of both.
+    Alike passages differ in five places at most on either side.  So with all
+    shingles in one order, the first one that both have is among the first six
+    places of both, also where text repeats itself.
     """
-    distinct = np.unique(shingles)
-    if len(distinct) < len(shingles):  # text that repeats itself has few
-        return distinct
     order = (counts[_slot(shingles)].astype(np.uint64) << np.uint64(32)) | shingles
     windows = np.lib.stride_tricks.sliding_window_view(order, PASSAGE)
     return np.unique(np.partition(windows, DIFFERENT, axis=1)[:, : DIFFERENT + 1]).astype(np.uint32)
@@ -177,59 +175,91 @@ def _around_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["key", "doc", "class", "near"])
 
 
-def matching_places(near: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
-    """Whether some passage of one place and some passage of another have nearly the same shingles, for the ``wanted`` pairs.
+def links_between_classes(near: list[np.ndarray], classes: np.ndarray, asking: np.ndarray, asked: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of places with nearly the same shingles in some passage of either, as many as it takes to join their classes.
 
-    Every place has a passage's length of shingles at least.  Each wanted pair
-    is looked at from one side first, and from the other only if it may match.
+    Only pairs of an ``asking`` and an ``asked`` place count.  A place is never
+    compared with its own class, which grows with every link.
     """
     sizes = np.array([len(x) for x in near])
-    names, shingles = np.unique(np.concatenate(near), return_inverse=True)
-    starts, passages = np.cumsum(sizes) - sizes, sizes - PASSAGE + 1
-    firsts = np.cumsum(passages) - passages
-    begins = np.repeat(starts - firsts, passages) + np.arange(passages.sum())
-    inside, known = np.zeros(len(shingles) + 1, np.int32), np.zeros(len(names), bool)
-
-    def alike(k: int) -> np.ndarray:
-        own = shingles[starts[k] : starts[k] + sizes[k]]
-        known[own] = True
-        np.cumsum(known[shingles], out=inside[1:])
-        known[own] = False
-        common = np.maximum.reduceat(inside[begins + PASSAGE] - inside[begins], firsts)
+    names, found = np.unique(np.concatenate(near), return_inverse=True)
+    # One row for each place; what is missing at its end is a name that nobody has.
+    shingles = np.full((len(near), sizes.max()), len(names), np.int32)
+    shingles[np.arange(shingles.shape[1]) < sizes[:, None]] = found
+    place = np.zeros(len(names) + 1, np.int32)
+
+    def nearly_all(inside: np.ndarray) -> np.ndarray:
+        """Whether some passage of each row has nearly all of its shingles marked."""
+        total = np.cumsum(inside, axis=1, dtype=np.int16)
+        common = total[:, PASSAGE - 1 :].copy()
+        common[:, 1:] -= total[:, :-PASSAGE]
+        common = common.max(axis=1)
         return common >= SIMILARITY * (2 * PASSAGE - common)
 
-    match, open_pairs = np.zeros(wanted.shape, bool), wanted.copy()
-    # Those with the most partners go first, which leaves little to look at for members of a large class.
-    for k in np.argsort(wanted.sum(axis=1), kind="stable")[::-1]:
-        if open_pairs[k].any():
-            match[k] = open_pairs[k] & alike(k)
-            open_pairs[k] = open_pairs[:, k] = False
-    back = np.zeros(wanted.shape, bool)
-    for k in np.flatnonzero(match.any(axis=0)):
-        back[:, k] = match[:, k] & alike(k)
-    return back | back.T
+    def alike(own: int, others: np.ndarray) -> np.ndarray:
+        """Those of the others that have a passage nearly all in one place, which has one nearly all in them."""
+        mine, order = np.unique(shingles[own, : sizes[own]], return_inverse=True)
+        place[mine] = np.arange(1, len(mine) + 1)
+        common = place[shingles[others]]
+        place[mine] = 0
+        match = nearly_all(common > 0)
+        others, common = others[match], common[match]
+        held = np.zeros((len(others), len(mine) + 1), bool)
+        held[np.arange(len(others))[:, None], common] = True
+        return others[nearly_all(held[:, order + 1])]
+
+    links, classes = [], classes.copy()
+    for k in range(len(near) - 1):
+        partners = (asked[k + 1 :] & asking[k]) | (asking[k + 1 :] & asked[k])
+        others = np.flatnonzero(partners & (classes[k + 1 :] != classes[k])) + k + 1
+        others = alike(k, others) if len(others) else others
+        while len(others):
+            links.append((k, int(others[0])))
+            classes[classes == classes[others[0]]] = classes[k]
+            others = others[classes[others] != classes[k]]
+    return links
 
 
 def _near_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the places of each group, unless their documents are already in one class."""
     for batch in batches:
         links = []
-        for across, members in zip(batch.column("across").to_pylist(), batch.column("members").to_pylist(), strict=True):
-            docs, classes, blocks = (np.array([m[c] for m in members], np.int64) for c in ("doc", "class", "block"))
-            wanted = classes[:, None] != classes
-            if across:
-                wanted &= blocks[:, None] != blocks
-            if not wanted.any():
-                continue
-            match = matching_places([np.frombuffer(m["near"], np.uint32) for m in members], wanted)
-            for k, other in np.argwhere(np.triu(match)):
-                if classes[k] != classes[other]:
-                    links.append((docs[k], docs[other]))
-                    classes[classes == classes[other]] = classes[k]
+        for members in batch.column("members").to_pylist():
+            docs, classes = (np.array([m[c] for m in members], np.int64) for c in ("doc", "class"))
+            asking, asked = (np.array([m[c] for m in members], bool) for c in ("asking", "asked"))
+            if (classes != classes[0]).any():
+                near = [np.frombuffer(m["near"], np.uint32) for m in members]
+                links += [(docs[k], docs[other]) for k, other in links_between_classes(near, classes, asking, asked)]
         a, b = zip(*links, strict=True) if links else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def _groups_to_compare(near: DataFrame) -> DataFrame:
+    """The places of each key that hold more than one class, as lists of a bounded length.
+
+    Places of a key's largest class need no comparison with each other, so only
+    those of other classes ask, and all are asked.  Both sides are cut into
+    blocks, and every block that asks meets every block that is asked.
+    """
+    classes = near.groupBy("key", "class").agg(F.count("*").alias("n"))
+    sizes = classes.groupBy("key").agg(F.max(F.struct("n", "class")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("classes")).where("classes > 1")
+    sizes = sizes.select(
+        "key", F.col("largest.class").alias("largest"), F.ceil(F.col("n") / BLOCK).cast("int").alias("asked"), F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).cast("int").alias("asking")
+    )
+    places = near.join(sizes, "key").withColumns({"block": F.pmod(F.xxhash64("near"), "asked").cast("int"), "own": F.pmod(F.xxhash64("near"), "asking").cast("int")})
+    met = F.expr("transform(sequence(0, asking - 1), x -> struct(block as first, x as second))")
+    meets = F.expr("transform(sequence(0, asked - 1), x -> struct(x as first, own as second))")
+    parts = places.withColumn("cell", F.explode(F.when(F.col("class") == F.col("largest"), met).otherwise(F.array_union(met, meets))))
+    member = F.struct(
+        "doc",
+        "class",
+        "near",
+        ((F.col("class") != F.col("largest")) & (F.col("own") == F.col("cell.second"))).alias("asking"),
+        (F.col("block") == F.col("cell.first")).alias("asked"),
+    )
+    return parts.groupBy("key", "cell").agg(F.collect_list(member).alias("members")).select("members")
+
+
 def _links_to_first(rows: DataFrame, key: str) -> DataFrame:
     """A link from each document to the first one with the same ``key``."""
     firsts = rows.groupBy(key).agg(F.min("doc").alias("b"), F.max("doc").alias("last")).where("b < last").select(key, "b").checkpoint()
@@ -298,15 +328,7 @@ def near_duplicate_passages(docs: DataFrame) -> DataFrame:
     near = _unsettled(rare, links).join(text, ["doc", "low"]).select("key", "doc", "class", "shingles").mapInArrow(_around_key, "key int, doc long, class long, near binary")
     near.where(F.length("near") >= 4 * PASSAGE).groupBy("key", "near").agg(F.min("doc").alias("doc"), F.min("class").alias("class")).write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
-    # Large groups are cut into blocks, and each pair of blocks is compared on its own.
-    sizes = near.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("least < most")
-    parts = near.join(sizes.select("key", "blocks"), "key").withColumn("block", F.pmod(F.xxhash64("near"), "blocks").cast("int")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    groups = (
-        parts.groupBy("key", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("last"))
-        .agg(F.collect_list(F.struct("doc", "class", "block", "near")).alias("members"))
-        .select((F.col("first") < F.col("last")).alias("across"), "members")
-    )
-    checked = links.unionAll(groups.mapInArrow(_near_links, "a long, b long")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    checked = links.unionAll(_groups_to_compare(near).mapInArrow(_near_links, "a long, b long")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     counts = checked.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n_links"))
     roots = component_roots(checked).select(F.col("node").alias("doc_id"), F.col("root"))
     every = texts.select(F.col("doc").alias("doc_id")).distinct()

@@ -55,6 +55,17 @@ def test_rare_shingles_of_alike_passages_meet():
         assert np.intersect1d(rare_shingles(one, counts), rare_shingles(rng.permutation(other), counts)).size
 
 
+def test_rare_shingles_of_text_that_repeats_itself_are_few_and_meet():
+    counts = np.zeros(SLOTS, np.int64)
+    phrase = np.arange(100, 120, dtype=np.uint32)
+    text = np.tile(phrase, 4)
+    edited = text.copy()
+    edited[30 : 30 + DIFFERENT] = np.arange(DIFFERENT)
+    first, second = rare_shingles(text, counts), rare_shingles(edited, counts)
+    assert len(first) < len(phrase) / 2
+    assert set(first) & set(second)
+
+
 def test_links_equal_comparing_all_passages(spark):
     rng = random.Random(4)
     texts = []
