@@ -21,7 +21,7 @@ one-byte code and is decoded after the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,6 +54,7 @@ def current_records(
     payments: DataFrame,
     columns: Sequence[str] | None = None,
     canonical_status: bool = False,
+    also: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per ``emi_id``: its latest record.
 
@@ -65,6 +66,8 @@ def current_records(
     Equality and inequality tests against the canonical labels give the same
     answers as on the raw label, and the reduction stays a hash aggregate.
     Reports that show or validate the raw label leave it off.
+
+    ``also`` names further aggregates over all rows of an ``emi_id``.
     """
     wanted = list(columns) if columns else [c for c in _PAYMENT_COLUMNS]
     carried = [c for c in wanted if c not in ("emi_id", "loaded_at")]
@@ -76,22 +79,36 @@ def current_records(
     latest = payments.groupBy("emi_id").agg(
         F.max("loaded_at").alias("loaded_at"),
         *[F.max_by(value(c), F.col("loaded_at")).alias(c) for c in carried],
+        *[column.alias(name) for name, column in (also or {}).items()],
     )
     keep = [c for c in _PAYMENT_COLUMNS if c == "emi_id" or c == "loaded_at" or c in carried]
     return latest.select(
-        *[status_label(F.col(c)).alias(c) if coded and c == "payment_status" else F.col(c) for c in keep]
+        *[status_label(F.col(c)).alias(c) if coded and c == "payment_status" else F.col(c) for c in keep], *(also or {})
     )
 
 
-def record_versions(payments: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def record_versions(
+    payments: DataFrame,
+    columns: Sequence[str] | None = None,
+    canonical_status: bool = False,
+    also: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Every version of each instalment record, with ``replaced_at``: when the next one was loaded.
 
     Copies of a version are reduced map-side before the window, so the window
     sees one row per version however often a file was loaded.  ``replaced_at``
-    is NULL for the current record.
+    is NULL for the current record.  ``canonical_status`` works as in
+    :func:`current_records`, and ``also`` names further aggregates over the copies.
     """
     carried = [c for c in (columns or _PAYMENT_COLUMNS) if c not in ("emi_id", "loaded_at")]
-    once = payments.groupBy("emi_id", "loaded_at").agg(*[F.max(c).alias(c) for c in carried])
+    coded = canonical_status and "payment_status" in carried
+    if coded:
+        payments = payments.withColumn("payment_status", status_code(F.col("payment_status")))
+    once = payments.groupBy("emi_id", "loaded_at").agg(
+        *[F.max(c).alias(c) for c in carried], *[column.alias(name) for name, column in (also or {}).items()]
+    )
+    if coded:
+        once = once.withColumn("payment_status", status_label(F.col("payment_status")))
     return once.withColumn("replaced_at", F.lead("loaded_at").over(Window.partitionBy("emi_id").orderBy("loaded_at")))
 
 

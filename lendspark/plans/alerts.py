@@ -15,15 +15,46 @@ from lendspark.operators.summary import is_defaulted
 from lendspark.schema import MISSED
 
 
+_NEVER = np.iinfo(np.int64).max
+# Cells of the table of moments and versions that are looked at together.
+_CELLS = 1_000_000
+
+
+def worst_counts(since: np.ndarray, until: np.ndarray, missed: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """When the worst count of misses in ``window`` consecutive records of one loan changes, and what it is then.
+
+    A version of a record, in the order of the loan's records, counts from
+    ``since`` until before ``until``.
+    """
+    times = np.unique(np.concatenate([since, until[until != _NEVER]]))
+    worst = np.zeros(len(times) + 1, np.int64)
+    step = max(1, _CELLS // max(1, len(since)))
+    for first in range(0, len(times), step):
+        now = times[first : first + step, None]
+        valid = (since <= now) & (now < until)
+        # Misses up to each place among the valid records, after as many zeros as the window is wide.
+        misses = np.zeros((len(now), window + len(since) + 1), np.int64)
+        misses[np.arange(len(now))[:, None], window + np.cumsum(valid, axis=1)] = np.cumsum(valid & missed, axis=1)
+        worst[first + 1 : first + 1 + len(now)] = (misses[:, window:] - misses[:, :-window]).max(axis=1)
+    changed = np.flatnonzero(np.diff(worst))
+    return times[changed], worst[changed + 1]
+
+
 def worst_count_history(loans: DataFrame, payments: DataFrame, window: int = 6, least: int = 1) -> DataFrame:
     """Each loan's worst count of misses in ``window`` consecutive records, whenever it changes.
 
     ``payments`` may hold any versions of the records.  A version counts from the
     moment it was loaded until the next one replaces it, so every row tells what
     was known at ``changed_at``.  Loans that never had ``least`` misses drop first.
+    """
+    return replayed_worst_counts(loans, record_versions(payments, ["loan_id", "month_number", "payment_status"]), window, least)
+
+
+def replayed_worst_counts(loans: DataFrame, versions: DataFrame, window: int = 6, least: int = 1) -> DataFrame:
+    """``worst_count_history`` from the versions of records, each with the time when it was replaced.
+
     A loan's versions, a few per instalment, travel as one row.
     """
-    versions = record_versions(payments, ["loan_id", "month_number", "payment_status"])
     known = known_loan_records(versions, loans).select(
         "loan_id", "month_number", "emi_id", (F.col("payment_status") == MISSED).alias("missed"), "loaded_at", "replaced_at"
     )
@@ -33,21 +64,14 @@ def worst_count_history(loans: DataFrame, payments: DataFrame, window: int = 6,
     def replay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("loan_id", pa.int64()), ("changed_at", pa.timestamp("us")), ("worst_6mo_missed_count", pa.int64())])
         for batch in batches:
-            rows = []
-            for loan, versions in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                times = sorted({v["loaded_at"] for v in versions} | {v["replaced_at"] for v in versions if v["replaced_at"]})
-                number = {time: i for i, time in enumerate(times)} | {None: len(times)}
-                since, until = (np.array([number[v[name]] for v in versions]) for name in ("loaded_at", "replaced_at"))
-                misses, last = np.array([bool(v["missed"]) for v in versions], dtype=np.int64), 0
-                for i, time in enumerate(times):
-                    total = np.cumsum(misses[(since <= i) & (i < until)])
-                    total[window:] -= total[:-window].copy()
-                    worst = int(total.max(initial=0))
-                    if worst != last:
-                        rows.append((loan, time, worst))
-                        last = worst
-            columns = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+            versions = batch.column(1).flatten()
+            since, until = (versions.field(name).cast(pa.int64()).fill_null(_NEVER).to_numpy() for name in ("loaded_at", "replaced_at"))
+            missed = versions.field("missed").fill_null(False).to_numpy(zero_copy_only=False)
+            bounds = np.cumsum([0, *batch.column(1).value_lengths().to_pylist()])
+            found = [worst_counts(since[a:b], until[a:b], missed[a:b], window) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            loans = np.repeat(batch.column(0).to_numpy(), [len(times) for times, _ in found])
+            times, worst = (np.concatenate([np.zeros(0, np.int64), *(f[k] for f in found)]) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(loans, pa.int64()), pa.array(times).cast(pa.timestamp("us")), pa.array(worst)], schema=schema)
 
     numbers = histories.where(F.col("misses") >= least).select("loan_id", "versions")
     return numbers.mapInArrow(replay, "loan_id long, changed_at timestamp_ntz, worst_6mo_missed_count long")
@@ -59,7 +83,12 @@ def miss_alert_log(loans: DataFrame, payments: DataFrame, min_misses: int = 2) -
     A loan is on alert while at least ``min_misses`` of some six consecutive
     records are missed, as far as was known at the time.
     """
-    history = worst_count_history(loans, payments, least=min_misses).withColumn("_on", F.col("worst_6mo_missed_count") >= min_misses)
+    return alert_changes(worst_count_history(loans, payments, least=min_misses), min_misses)
+
+
+def alert_changes(history: DataFrame, min_misses: int) -> DataFrame:
+    """Where a history of worst counts reaches ``min_misses``, and where it falls below again."""
+    history = history.withColumn("_on", F.col("worst_6mo_missed_count") >= min_misses)
     before = F.lag("_on", 1, False).over(Window.partitionBy("loan_id").orderBy("changed_at"))
     changes = history.withColumn("_before", before).where(F.col("_on") != F.col("_before"))
     event = F.when(F.col("_on"), "raised").otherwise("withdrawn")

@@ -20,6 +20,9 @@ from lendspark.sources import versions
 # Enough for some ten million records; a bucket should fit one task.
 DEFAULT_BUCKETS = 16
 
+# Few enough for a task to group in memory, whatever the size of the table.
+PARTITION_ROWS = 250_000
+
 _NUMBER = "_bucket"
 
 
@@ -62,6 +65,16 @@ class BucketedTable:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(*folders)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with all of one key in one partition, so that grouping them by it needs no other shuffle.
+
+        Where nearly every row has a key of its own, grouping before the shuffle
+        saves nothing, and its memory grows with the files that a task reads.
+        Here the number of partitions follows the rows.  It is a multiple of the
+        number of buckets, so a partition lies in one bucket.
+        """
+        return rows.repartition(self.count * (rows.count() // (self.count * PARTITION_ROWS) + 1), self.key)
+
     def rewritten(self, rows: DataFrame, buckets: Iterable[int], root: str, grouped: bool = False) -> BucketedTable:
         """The table with ``rows`` as the whole content of ``buckets``; the other buckets keep their files.
 

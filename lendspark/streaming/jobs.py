@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendspark.functions.calendar import month_key
-from lendspark.operators.current import current_records
+from lendspark.operators.current import current_records, record_versions
 from lendspark.operators.streak import last_record_streak
 from lendspark.plans import analyses as A
-from lendspark.plans.alerts import miss_alert_log
+from lendspark.plans.alerts import alert_changes, replayed_worst_counts
 from lendspark.schema import LOANS_SCHEMA, MISSED, PAYMENTS_SCHEMA, SUSPENSE_LOAN_ID
 from lendspark.sources import versions
 from lendspark.sources.buckets import BucketedTable
@@ -178,30 +178,39 @@ def maintain_loan_results(
     """Keep a result with rows per ``loan_id`` up to date; returns it.
 
     ``derive`` works on all stored records of some loans: the current ones, or
-    ``every_version``.  ``columns`` are those it reads; no others are stored.
+    ``every_version`` with its ``replaced_at``.  ``columns`` are those it reads;
+    no others are stored, and of payment statuses only the canonical labels.
     A micro-batch derives anew only the loans of the records that it brings or
     replaces, and rewrites only the buckets that hold them.  Its commit also
     names the folder of ``changes``: the rows that entered the result, and
     those that left it.
     """
-    schema = _stored_schema(columns)
+    landed = _stored_schema(columns)
+    # ``left_loan`` is the loan that lost a record, or a version of one, when its bucket was last written.
+    derived_fields = [T.StructField("replaced_at", T.TimestampNTZType())] * every_version + [T.StructField("left_loan", T.LongType())]
+    schema = T.StructType([*landed.fields, *derived_fields])
     empty = derive(spark.createDataFrame([], schema))
 
-    def keep(rows: DataFrame) -> DataFrame:
-        return rows.dropDuplicates(["emi_id", "loaded_at"]) if every_version else current_records(rows, schema.names)
+    def merged(store: BucketedTable, before: DataFrame, brought: DataFrame) -> DataFrame:
+        if every_version:
+            rows = store.gathered(before.drop("left_loan").unionByName(brought, allowMissingColumns=True))
+            rows = record_versions(rows, landed.names, canonical_status=True, also={"_was": F.max("replaced_at")})
+            return rows.withColumn("left_loan", F.when(~F.col("replaced_at").eqNullSafe(F.col("_was")), F.col("loan_id")))
+        rows = store.gathered(before.withColumn("left_loan", F.col("loan_id")).unionByName(brought, allowMissingColumns=True))
+        rows = current_records(rows, landed.names, canonical_status=True, also={"left_loan": F.max("left_loan")})
+        return rows.withColumn("left_loan", F.when(~F.col("left_loan").eqNullSafe(F.col("loan_id")), F.col("left_loan")))
 
     def publish(batch: DataFrame, last: Row | None) -> dict:
         store = BucketedTable.restored(schema, _part(last, "store"), "emi_id")
         result = BucketedTable.restored(empty.schema, _part(last, "result"), "loan_id")
-        brought = batch.select(*schema.names)
+        brought = batch.select(*landed.names)
         touched = store.touched(brought)
-        before = store.read(spark, touched)
-        after = store.rewritten(keep(before.unionByName(brought)), touched, root, grouped=not every_version)
-        loans = brought.select("loan_id").distinct()
-        if store.folders:
-            replaced = before.select("emi_id", "loan_id").join(brought.select("emi_id"), "emi_id", "left_semi")
-            loans = replaced.select("loan_id").unionByName(loans).distinct()
-        loans = loans.persist()
+        if last and json.loads(last.extra).get("columns") != schema.names:
+            # A store from before these columns were kept is written anew as a whole.
+            touched = sorted({*touched, *map(int, store.folders)})
+        after = store.rewritten(merged(store, store.read(spark, touched), brought), touched, root, grouped=True)
+        left = after.read(spark, touched).where("left_loan IS NOT NULL").select(F.col("left_loan").alias("loan_id"))
+        loans = brought.select("loan_id").unionByName(left).distinct().persist()
         derived = derive(after.read(spark).join(loans, "loan_id", "left_semi"))
 
         buckets = result.touched(loans)
@@ -212,7 +221,7 @@ def maintain_loan_results(
         changed = both.groupBy(*empty.columns).agg(F.sum("_rows").alias("_rows")).where("_rows <> 0")
         changed.select(*empty.columns, F.when(F.col("_rows") > 0, "entered").otherwise("left").alias("change")).write.parquet(changes)
         loans.unpersist()
-        return {"store": after.record(), "result": updated.record(), "changes": changes}
+        return {"store": after.record(), "columns": schema.names, "result": updated.record(), "changes": changes}
 
     last = _publish_batches(feed_stream(spark, landing, files_per_batch), root, checkpoint, publish)
     return BucketedTable.restored(empty.schema, _part(last, "result"), "loan_id").read(spark)
@@ -270,8 +279,8 @@ def miss_alert_log_stream(
     restart loses or repeats one.  ``latest_changes`` has the newest events.
     """
 
-    def log(store: DataFrame) -> DataFrame:
-        return miss_alert_log(loans, store, min_misses)
+    def log(versions: DataFrame) -> DataFrame:
+        return alert_changes(replayed_worst_counts(loans, versions, least=min_misses), min_misses)
 
     return maintain_loan_results(spark, landing, root, checkpoint, log, files_per_batch, every_version=True)
 

@@ -7,9 +7,10 @@ import random
 import uuid
 from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from lendspark.plans.alerts import miss_alert_backtest, miss_alert_log
+from lendspark.plans.alerts import miss_alert_backtest, miss_alert_log, worst_counts
 from lendspark.plans.analyses import rolling_miss_alerts
 from lendspark.plans.jobs import payments_upsert
 from lendspark.plans.statements import payment_version_history
@@ -95,3 +96,18 @@ def test_emptied_buckets_leave_the_table(spark, scratch):
     less = full.rewritten(rows.limit(0), gone, f"{scratch}/{uuid.uuid4().hex}")
     assert set(full.folders) - set(less.folders) == {str(number) for number in gone}
     assert less.read(spark).count() == full.read(spark).count() - full.read(spark, gone).count()
+
+
+def test_worst_counts_equal_a_plain_replay():
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        n = int(rng.integers(1, 15))
+        since, missed = rng.integers(0, 12, n), rng.random(n) < 0.5
+        until = np.where(rng.random(n) < 0.3, since + rng.integers(1, 5, n), np.iinfo(np.int64).max)
+        want, last = [], 0
+        for time in sorted({*since.tolist(), *until[until < 100].tolist()}):
+            known = missed[(since <= time) & (time < until)]
+            worst = max((int(known[i : i + 6].sum()) for i in range(len(known))), default=0)
+            want += [(time, worst)] * (worst != last)
+            last = worst
+        assert list(zip(*(x.tolist() for x in worst_counts(since, until, missed, 6)), strict=True)) == want

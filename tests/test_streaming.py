@@ -143,6 +143,22 @@ def test_a_corrected_miss_withdraws_its_alert(spark, make_portfolio, run):
     ]
 
 
+def test_a_record_that_moved_to_another_loan_stays_out_of_the_log_of_its_first(spark, make_portfolio, run):
+    day = dt.date(2024, 1, 1)
+    loans = make_portfolio([], [(i, 1, "Auto", 100, Decimal("9.00"), 12, day, Decimal("1.00"), "Active") for i in (7, 8)], []).loans
+    rows = history_rows(7, day, Decimal("1.00"), "MM")
+    moved = (rows[1][0], 8, *rows[1][2:8], dt.datetime(2024, 6, 1))
+    later = (99, 7, 3, *rows[0][3:8], dt.datetime(2024, 7, 1))
+    on_time = (*later[:5], "On Time", later[3], 0, later[8])
+    parts = (rows, [moved], [on_time])
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, PAYMENTS_SCHEMA).coalesce(1).write.parquet(f"{run}/landing/{i}")
+        log = S.miss_alert_log_stream(spark, loans, f"{run}/landing", f"{run}/out", f"{run}/ck")
+        alerts = S.rolling_miss_alerts_stream(spark, loans, f"{run}/landing", f"{run}/out2", f"{run}/ck2")
+    assert alerts.count() == 0
+    assert [tuple(r) for r in log.orderBy("changed_at").collect()] == [(7, rows[1][-1], "raised", 2), (7, moved[-1], "withdrawn", 1)]
+
+
 def test_category_counts_keep_state_across_a_restart(spark, small, run):
     years = _years(small.loans, "disbursed_date")
     _land(small.loans, "disbursed_date", f"{run}/landing", years[:1])
