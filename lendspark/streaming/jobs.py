@@ -266,7 +266,7 @@ def rolling_miss_alerts_stream(
     spark: SparkSession, loans: DataFrame, landing: str, root: str, checkpoint: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Loans on alert, kept up to date: a miss may raise an alert, a correction may withdraw it."""
-    return maintain_loan_results(spark, landing, root, checkpoint, lambda store: A.rolling_miss_alerts(loans, store), files_per_batch)
+    return maintain_loan_results(spark, landing, root, checkpoint, lambda store: A.current_miss_alerts(loans, store), files_per_batch)
 
 
 def miss_alert_log_stream(
