@@ -152,7 +152,7 @@ def maintain_totals(
         store = BucketedTable.restored(schema, _part(last, "store"), "emi_id")
         touched = store.touched(batch)
         before = store.read(spark, touched)
-        after = store.rewritten(current_records(before.unionByName(batch.select(*schema.names)), schema.names), touched, root, grouped=True)
+        after = store.rewritten(current_records(store.gathered(before.unionByName(batch.select(*schema.names))), schema.names), touched, root, grouped=True)
         old = total(before).select(*keys, *[(-F.col(c)).alias(c) for c in sums])
         new = total(after.read(spark, touched))
         totals = spark.read.schema(empty.schema).parquet(_part(last, "result")) if last else empty
