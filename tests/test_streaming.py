@@ -14,7 +14,7 @@ from lendspark.operators.current import current_records
 from lendspark.plans import analyses as A
 from lendspark.plans.alerts import miss_alert_log
 from lendspark.schema import PAYMENTS_SCHEMA
-from lendspark.sources import versions
+from lendspark.sources import buckets, versions
 from lendspark.sources.portfolio import load_portfolio
 from lendspark.streaming import jobs as S
 
@@ -159,6 +159,18 @@ def test_a_record_that_moved_to_another_loan_stays_out_of_the_log_of_its_first(s
     assert [tuple(r) for r in log.orderBy("changed_at").collect()] == [(7, rows[1][-1], "raised", 2), (7, moved[-1], "withdrawn", 1)]
 
 
+def test_stored_records_are_grouped_in_partitions_that_follow_their_number(spark, small, monkeypatch):
+    monkeypatch.setattr(buckets, "PARTITION_ROWS", 100)
+    table = buckets.BucketedTable.restored(PAYMENTS_SCHEMA, None, "emi_id", 4)
+    rows = table.gathered(small.payments)
+    assert rows.rdd.getNumPartitions() == 4 * (small.payments.count() // 400 + 1)
+    plan = current_records(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange") :]
+    held = table.numbered(rows).groupBy(F.spark_partition_id()).agg(F.count_distinct("_bucket").alias("n"))
+    assert held.agg(F.max("n")).first()[0] == 1
+
+
 def test_category_counts_keep_state_across_a_restart(spark, small, run):
     years = _years(small.loans, "disbursed_date")
     _land(small.loans, "disbursed_date", f"{run}/landing", years[:1])
