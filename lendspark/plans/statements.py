@@ -90,15 +90,22 @@ FROM r GROUP BY m
 """
 
 
-def parked_and_open(loans: DataFrame, payments: DataFrame, as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
-    """Payments in the suspense account, and the instalments due by ``as_of`` that nobody has paid.
+def paid_records(payments: DataFrame) -> DataFrame:
+    """Current records of money that came in, for :func:`parked_and_open`."""
+    records = current_records(payments, ["loan_id", "month_number", "due_date", "emi_amount", "payment_status"], canonical_status=True)
+    return records.where(F.col("payment_status") != MISSED).drop("loaded_at", "payment_status")
+
+
+def parked_and_open(loans: DataFrame, records: DataFrame, as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Of ``records`` (:func:`paid_records`) those in the suspense account, and the instalments due by ``as_of`` that nobody has paid.
 
     Both have ``day`` (as a number) and ``cents``, by which they are compared.
+    The months that a loan has paid meet it before its schedule is laid out, so
+    the schedule itself isn't shuffled.
     """
-    records = current_records(payments, ["loan_id", "month_number", "due_date", "emi_amount", "payment_status"], canonical_status=True)
-    records = records.where(F.col("payment_status") != MISSED)
-    settled = assigned_records(records).select("loan_id", "month_number")
-    instalments = repayment_schedule(loans, as_of).join(settled, ["loan_id", "month_number"], "left_anti")
+    settled = assigned_records(records).groupBy("loan_id").agg(F.collect_set("month_number").alias("_settled"))
+    schedule = repayment_schedule(loans.join(settled, "loan_id", "left"), as_of, carried=["_settled"])
+    instalments = schedule.where(~F.coalesce(F.array_contains("_settled", F.col("month_number")), F.lit(False)))
     place = {"day": F.unix_date("due_date"), "cents": (F.col("emi_amount") * 100).cast("long")}
     parked = records.where(F.col("loan_id") == SUSPENSE_LOAN_ID).select("emi_id", "due_date", "emi_amount")
     return parked.withColumns(place), instalments.select("loan_id", "month_number", "due_date", "emi_amount").withColumns(place)
@@ -107,17 +114,17 @@ def parked_and_open(loans: DataFrame, payments: DataFrame, as_of=DEFAULT_AS_OF)
 def cells_nearby(cells: DataFrame, open_cells: DataFrame, max_days: int, max_cents: int) -> DataFrame:
     """Pairs of a (``day``, ``cents``) cell and one of ``open_cells`` (``open_day``, ``open_cents``) that are near enough.
 
-    Cells meet by bins as wide as the allowed difference: those that fit lie in
-    the same or in adjacent bins.
+    Cells meet by bins four times as wide as the allowed difference.  A cell
+    goes to each bin that it can reach, so most go to one or two.
     """
-    widths = {"day": max(1, max_days), "cents": max(1, max_cents)}
+    reach = {"day": max_days, "cents": max_cents}
 
-    def neighbours(column: str) -> Column:
-        bin_number = F.floor(F.col(column) / widths[column])
-        return F.explode(F.sequence(bin_number - 1, bin_number + 1))
+    def reached(column: str) -> Column:
+        first, last = (F.floor((F.col(column) + F.lit(far)) / max(1, 4 * reach[column])) for far in (-reach[column], reach[column]))
+        return F.explode(F.sequence(first, last))
 
-    cells = cells.withColumn("day_bin", neighbours("day")).withColumn("cents_bin", neighbours("cents"))
-    open_cells = open_cells.withColumns({f"{c}_bin": F.floor(F.col(f"open_{c}") / width) for c, width in widths.items()})
+    cells = cells.withColumn("day_bin", reached("day")).withColumn("cents_bin", reached("cents"))
+    open_cells = open_cells.withColumns({f"{c}_bin": F.floor(F.col(f"open_{c}") / max(1, 4 * far)) for c, far in reach.items()})
     near = (F.abs(F.col("day") - F.col("open_day")) <= max_days) & (F.abs(F.col("cents") - F.col("open_cents")) <= max_cents)
     return cells.join(open_cells, ["day_bin", "cents_bin"]).where(near).drop("day_bin", "cents_bin")
 
@@ -132,7 +139,7 @@ def suspense_match_proposals(
     within ``max_difference`` on every day within ``max_days``, so the work for
     a payment doesn't grow with the book.
     """
-    parked, instalments = parked_and_open(loans, payments, as_of)
+    parked, instalments = parked_and_open(loans, paid_records(payments), as_of)
     open_cells = instalments.groupBy(F.col("day").alias("open_day"), F.col("cents").alias("open_cents")).agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("loan_id", "month_number")).alias("one")
     )

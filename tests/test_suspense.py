@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from lendspark.plans import suspense
 from lendspark.plans.suspense import suspense_assignment
 from lendspark.schema import SUSPENSE_LOAN_ID
 from tests.helpers import history_rows
@@ -58,3 +59,24 @@ def test_nothing_parked_or_nothing_open(make_portfolio):
     for loans, payments in (([loan], []), ([], [parked])):
         p = make_portfolio([], loans, payments)
         assert suspense_assignment(p.loans, p.payments).collect() == []
+
+
+def test_pairs_of_a_dense_book_follow_its_payments(make_portfolio, monkeypatch):
+    rng = random.Random(5)
+    due = [DAY + dt.timedelta(days=30 + rng.randrange(8)) for _ in range(700)]
+    amounts = [Decimal(rng.randrange(100_500, 120_500)) / 100 for _ in due]
+    loans = [(i, 1, "Auto", 100, Decimal("9.00"), 1, due[i] - dt.timedelta(days=30), amounts[i], "Active") for i in range(400)]
+    payments = [(i, SUSPENSE_LOAN_ID, 1, due[i], amounts[i], "Late", due[i], 0, dt.datetime(2025, 1, 1)) for i in range(400, 700)]
+    found, near = [], suspense.cells_nearby
+
+    def counted(*args):
+        pairs = near(*args)
+        found.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(suspense, "cells_nearby", counted)
+    p = make_portfolio([], loans, payments)
+    got = suspense_assignment(p.loans, p.payments, dt.date(2025, 1, 1))
+    want = greedy([(i, due[i], amounts[i]) for i in range(400, 700)], [(i, 1, due[i], amounts[i]) for i in range(400)])
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+    assert len(found) > 1 and max(found) < 2 * len(payments)
