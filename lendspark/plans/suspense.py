@@ -115,9 +115,11 @@ def _certain_pairs(parked: DataFrame, instalments: DataFrame, near: DataFrame) -
 
     # All that needs the links of a payment cell together comes first, so that they are shuffled once for it.
     links = near.withColumn("chosen", F.col("apart") == F.min("apart").over(payment))
-    links = links.withColumns({"choices": times("chosen", payment), "wanted": F.min(F.when(F.col("chosen"), F.col("first_instalment"))).over(payment)})
+    wanted = F.min(F.when(F.col("chosen"), F.col("first_instalment"))).over(payment)
+    links = links.withColumns({"choices": times("chosen", payment), "wanted": F.col("first_instalment") == wanted})
     links = links.withColumn("choosing", F.col("apart") == F.min("apart").over(instalment))
-    links = links.withColumns({"choosers": times("choosing", instalment), "wanting": F.min(F.when(F.col("choosing"), F.col("first_payment"))).over(instalment)})
+    wanting = F.min(F.when(F.col("choosing"), F.col("first_payment"))).over(instalment)
+    links = links.withColumns({"choosers": times("choosing", instalment), "wanting": F.col("first_payment") == wanting})
     # A payment cell whose choices all choose it alone is the middle of a star, and so is an instalment cell.
     links = links.withColumn("instalment_star", times("chosen AND choosing AND choices = 1", instalment) == F.col("choosers"))
     links = links.where("chosen AND choosing").withColumn("payment_star", times("choosers = 1", payment) == F.col("choices"))
@@ -126,13 +128,13 @@ def _certain_pairs(parked: DataFrame, instalments: DataFrame, near: DataFrame) -
         F.when(F.col("payment_star"), F.struct(F.lit(0).alias("side"), F.col("day").alias("day"), F.col("cents").alias("cents"))).when(
             F.col("instalment_star"), F.struct(F.lit(1).alias("side"), F.col("open_day").alias("day"), F.col("open_cents").alias("cents"))
         ),
-    )
+    ).checkpoint()
     stars = links.where("star IS NOT NULL")
     left = parked.join(stars.select(*PAYMENT, "star").distinct(), PAYMENT).withColumn("place", F.row_number().over(Window.partitionBy("star").orderBy("emi_id")))
     right = instalments.join(stars.select(*INSTALMENT, "star").distinct(), INSTALMENT)
     right = right.withColumn("place", F.row_number().over(Window.partitionBy("star").orderBy("loan_id", "month_number")))
 
-    firsts = links.where("star IS NULL AND first_payment = wanting AND first_instalment = wanted").select(
+    firsts = links.where("star IS NULL AND wanted AND wanting").select(
         F.col("first_payment").alias("emi_id"), "first_instalment.loan_id", "first_instalment.month_number"
     )
     chained = firsts.join(parked, "emi_id").join(instalments, ["loan_id", "month_number"])
